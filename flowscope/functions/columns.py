@@ -23,15 +23,19 @@ def is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (FloatType, DoubleType))
 
 
-def is_usable(field: StructField) -> Column:
-    """True where the field is neither null, NaN nor infinite; never null."""
-    return F.expr(_usable_sql(field))
+def usable_sql(field: StructField) -> str:
+    """The condition that a field is neither null, NaN nor infinite; it is never null itself."""
+    name = quoted(field.name)
+    if not is_floating(field):
+        return f"({name} IS NOT NULL)"
+    # Spark orders NaN above infinity. Plain comparisons can be pushed into a Parquet scan.
+    return f"({name} IS NOT NULL AND {name} > double('-inf') AND {name} < double('inf'))"
 
 
 def all_usable(rows: DataFrame, names: Sequence[str]) -> Column:
     """True where none of the named columns is null, NaN or infinite; never null."""
-    fields = rows.select(*map(quoted, names)).schema
-    return _all_of(map(_usable_sql, fields))
+    fields = rows.selectExpr(*map(quoted, names)).schema
+    return _all_of(map(usable_sql, fields))
 
 
 def all_present(names: Iterable[str]) -> Column:
@@ -71,13 +75,5 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _usable_sql(field: StructField) -> str:
-    name = quoted(field.name)
-    if not is_floating(field):
-        return f"{name} IS NOT NULL"
-    # Spark orders NaN above infinity. Plain comparisons can be pushed into a Parquet scan.
-    return f"{name} IS NOT NULL AND {name} > double('-inf') AND {name} < double('inf')"
-
-
 def _all_of(conditions: Iterable[str]) -> Column:
     return F.expr(" AND ".join(conditions) or "true")

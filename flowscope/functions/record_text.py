@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from flowscope.functions.columns import quoted
+
 FORMATS = ("csv", "json")
 
 _TIME_OPTIONS = {
@@ -22,10 +24,9 @@ _CSV_OPTIONS = {
 }
 _JSON_OPTIONS = {**_TIME_OPTIONS, "allowSingleQuotes": "false"}
 
-# Spark's CSV function takes U+FFFF for the end of a line and hands the rest of the text to the
-# next record. These substitutions, in order, hide that character while the text is split.
-_CSV_LINE_END = "\uffff"
-_CSV_SUBSTITUTIONS = (("\ufffe", "\ufffe0"), (_CSV_LINE_END, "\ufffe1"))
+# Spark's CSV function takes U+FFFF for a line end, handing the rest of the text to the next record,
+# and can lose a NUL. These substitutions, in order, hide both while the text is split.
+_CSV_SUBSTITUTIONS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\0", "\ufffe2"))
 
 
 def check_format(text_format: str) -> None:
@@ -65,22 +66,23 @@ def parse_time(text: Column) -> Column:
 
 
 def _parse_csv(text: Column, schema: StructType) -> Column:
+    substitutions = [tuple(map(F.lit, pair)) for pair in _CSV_SUBSTITUTIONS]
+
     def restore(record: Column) -> Column:
-        fields = []
-        for field in schema:
-            value = record[field.name]
-            if isinstance(field.dataType, StringType):
-                for original, substitute in reversed(_CSV_SUBSTITUTIONS):
-                    value = F.replace(value, F.lit(substitute), F.lit(original))
-            fields.append(value.alias(field.name))
-        return F.struct(*fields)
+        restored = record
+        for name in (field.name for field in schema if isinstance(field.dataType, StringType)):
+            value = record[name]
+            for original, substitute in reversed(substitutions):
+                value = F.replace(value, substitute, original)
+            restored = restored.withField(quoted(name), value)
+        return restored
 
     layout = schema.toDDL()
     masked = text
-    for original, substitute in _CSV_SUBSTITUTIONS:
-        masked = F.replace(masked, F.lit(original), F.lit(substitute))
+    for original, substitute in substitutions:
+        masked = F.replace(masked, original, substitute)
     return F.when(
-        text.contains(_CSV_LINE_END),
+        text.contains("\uffff") | text.contains("\0"),
         F.transform(F.array(F.from_csv(masked, layout, _CSV_OPTIONS)), restore)[0],
     ).otherwise(F.from_csv(text, layout, _CSV_OPTIONS))
 

@@ -25,7 +25,7 @@ class Classifier(ABC):
 
     @abstractmethod
     def importances(self, rows: DataFrame) -> DataFrame | None:
-        """The ``importance`` of each ``feature`` made from these rows; None if the model has none."""
+        """The ``importance`` of each ``feature`` made from these rows, if the model knows it."""
 
     @abstractmethod
     def _score_usable(self, rows: DataFrame) -> DataFrame:
@@ -64,11 +64,13 @@ class Classifier(ABC):
         return rows.where(known).withColumn("label", label.cast("int"))
 
 
-def score_side_by_side(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
-    """Add ``<name>_prediction`` and ``<name>_probability`` per model; null where it cannot score."""
+def score_side_by_side(
+    rows: DataFrame, models: Mapping[str, Classifier], unusable: UnusablePolicy = "keep"
+) -> DataFrame:
+    """Add ``<name>_prediction`` and ``<name>_probability`` for each model, in one pass."""
     for name, model in models.items():
         verdict = {field: f"{name}_{field}" for field in ("prediction", "probability")}
-        rows = model.score(rows, "keep").withColumnsRenamed(verdict).drop(*SCORE_COLUMNS)
+        rows = model.score(rows, unusable).withColumnsRenamed(verdict).drop(*SCORE_COLUMNS)
     return rows
 
 

@@ -98,9 +98,9 @@ def _binned(rows: DataFrame, features: Sequence[str], fold: Column) -> DataFrame
     """Shrink each feature to one byte: the smallest exponent k with feature < 2^k."""
 
     def exponent(name: str) -> str:
-        whole = f"floor(least(greatest(double({quoted(name)}), 0D), pow(2, {MAX_EXPONENT})))"
-        # Half a unit keeps the logarithm clear of rounding at the powers of two.
-        return f"tinyint(floor(log2({whole} + 0.5D)) + 1)"
+        value = quoted(name)
+        n_bits = f"length(bin(bigint(least({value}, {2**MAX_EXPONENT}L))))"
+        return f"tinyint(if({value} < 1, 0, {n_bits}))"
 
     bins = (F.expr(f"{exponent(name)} AS bin_{no}") for no, name in enumerate(features))
     return rows.select(fold.cast("int").alias("fold"), "label", *bins)
@@ -134,6 +134,7 @@ def _best_candidates(rows: DataFrame, n_features: int) -> DataFrame:
     bins = F.array(*(f"bin_{no}" for no in range(n_features)))
     cost = F.col("cost")
     is_cheapest = ties_with(cost, F.min(cost).over(node))
+    best_first = node.orderBy(F.desc("is_cheapest"), "feature_no", "bin")
     own_cost = gini_cost(F.col("total_rows"), F.col("total_attacks"))
     return (
         rows.select("fold", "node_no", "label", F.posexplode(bins).alias("feature_no", "bin"))
@@ -151,7 +152,7 @@ def _best_candidates(rows: DataFrame, n_features: int) -> DataFrame:
         # The cost is null at a feature's last bin, which would leave the right side empty.
         .withColumn("cost", split_cost())
         .withColumn("is_cheapest", is_cheapest)
-        .withColumn("rank", F.row_number().over(node.orderBy(F.desc("is_cheapest"), "feature_no", "bin")))
+        .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") == 1)
         .withColumn("improves", ~ties_with(own_cost, cost))
     )

@@ -39,8 +39,9 @@ def tree_importances(models: DataFrame, nodes: DataFrame) -> DataFrame:
         )
         .withColumn("gain", F.expr(_GAIN))
     )
+    tree_gain = F.sum("gain").over(Window.partitionBy(*tree))
     shares = (
-        splits.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy(tree))))
+        splits.withColumn("share", F.try_divide("gain", tree_gain))
         .groupBy("model_name", "feature_no")
         .agg(F.sum("share").alias("share"), F.count("*").alias("n_splits"))
     )

@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import OneVsRestModel
+from pyspark.ml.feature import RFormulaModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,8 @@ class PipelineClassifier(Classifier):
         self.pipeline = pipeline
         self.classifier = pipeline.stages[-1]
         self.label_col = stages.label_column(pipeline.stages)
-        indexer = stages.label_indexer(pipeline.stages)
-        self.class_names = indexer.labels if indexer else [str(no) for no in range(self._n_classes)]
-        # Scoring needs no label, and must not fail on one that training never saw.
-        self._scorer = PipelineModel([stage for stage in pipeline.stages if stage is not indexer])
+        names = stages.learned_class_names(pipeline.stages)
+        self.class_names = names or [str(no) for no in range(self._n_classes)]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PipelineClassifier":
@@ -40,10 +39,11 @@ class PipelineClassifier(Classifier):
 
     def feature_names(self, rows: DataFrame) -> list[str]:
         """A name for each entry of the classifier's feature vector, when it scores these rows."""
-        vector = self._scorer.transform(rows).schema[self.classifier.getFeaturesCol()]
+        vector = self._transform(rows).schema[self.classifier.getFeaturesCol()]
         kinds = vector.metadata.get("ml_attr", {}).get("attrs", {}).values()
         names = {entry["idx"]: entry.get("name") for entries in kinds for entry in entries}
-        return [names.get(no) or f"{vector.name}[{no}]" for no in range(self.classifier.numFeatures)]
+        positions = range(self.classifier.numFeatures)
+        return [names.get(no) or f"{vector.name}[{no}]" for no in positions]
 
     def importances(self, rows: DataFrame) -> DataFrame | None:
         if not hasattr(self.classifier, "featureImportances"):
@@ -73,8 +73,19 @@ class PipelineClassifier(Classifier):
             return len(self.classifier.models)
         return self.classifier.numClasses
 
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        """Apply the stages without numbering text labels, which fails on null and unseen ones."""
+        indexer = stages.label_indexer(self.pipeline.stages)
+        for stage in self.pipeline.stages:
+            if isinstance(stage, RFormulaModel):
+                unlabelled = rows.withColumnRenamed(self.label_col, "_label")
+                rows = stage.transform(unlabelled).withColumnRenamed("_label", self.label_col)
+            elif stage is not indexer:
+                rows = stage.transform(rows)
+        return rows
+
     def _score_usable(self, rows: DataFrame) -> DataFrame:
-        scored = self._scorer.transform(rows)
+        scored = self._transform(rows)
 
         def as_array(param: str) -> Column:
             names = set(stages.param_values(self.classifier, param)) & set(scored.columns)

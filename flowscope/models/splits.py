@@ -19,7 +19,7 @@ def gini_cost(n_rows: Column, n_attacks: Column) -> Column:
 
 
 def split_cost() -> Column:
-    """The cost of both sides, where the running counts are left and the rest of the totals right."""
+    """The cost of both sides: the running counts go left, the rest of the totals right."""
     rows, attacks = F.col("running_rows"), F.col("running_attacks")
     return gini_cost(rows, attacks) + gini_cost(
         F.col("total_rows") - rows, F.col("total_attacks") - attacks
@@ -44,11 +44,10 @@ def best_splits(
         .groupBy("feature_no", "cut")
         .agg(F.count("*").alias("rows"), F.sum("label").alias("attacks"))
     )
-    candidates = (
-        running_totals(values, ["feature_no"], "cut", ["rows", "attacks"], rows_per_range=rows_per_range)
-        .where(F.col("running_rows") < F.col("total_rows"))
-        .withColumn("split_cost", split_cost())
+    sides = running_totals(
+        values, ["feature_no"], "cut", ["rows", "attacks"], rows_per_range=rows_per_range
     )
+    candidates = sides.where("running_rows < total_rows").withColumn("split_cost", split_cost())
     # One cost per feature.
     lowest = dict(candidates.groupBy("feature_no").min("split_cost").collect())
     lowest_by_no = array_literal([lowest.get(no) for no in range(len(features))], "double")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import (
     Imputer,
     ImputerModel,
+    RFormulaModel,
     StringIndexer,
     StringIndexerModel,
     VectorAssembler,
@@ -41,8 +42,26 @@ def label_indexer(stages: Sequence[Params]) -> StringIndexer | StringIndexerMode
 
 def label_column(stages: Sequence[Params]) -> str:
     """The column of the data that holds the label."""
-    indexer = label_indexer(stages)
-    return indexer.getInputCol() if indexer else stages[-1].getLabelCol()
+    if indexer := label_indexer(stages):
+        return indexer.getInputCol()
+    for stage in stages:
+        for formula in param_values(stage, "formula"):
+            if target := formula.partition("~")[0].strip():
+                return target
+    return stages[-1].getLabelCol()
+
+
+def learned_class_names(stages: Sequence[Params]) -> list[str] | None:
+    """The text labels that fitted stages have numbered, if the label is text."""
+    if indexer := label_indexer(stages):
+        return indexer.labels
+    for stage in stages:
+        if isinstance(stage, RFormulaModel):
+            # A formula ends in an indexer of its own, which its Python class does not expose.
+            last = stage._java_obj.pipelineModel().stages()[-1]
+            if last.getClass().getSimpleName() == StringIndexerModel.__name__:
+                return list(last.labels())
+    return None
 
 
 def input_columns(stages: Sequence[Params], available: Sequence[str]) -> list[str]:

@@ -1,16 +1,18 @@
 """Fitting setups with MLlib."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, TrainValidationSplitModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import all_usable, column, quoted
 from flowscope.models import stages
 from flowscope.models.pipelines import PipelineClassifier
 from flowscope.models.setups import Search, Setup, pipeline_of
+from flowscope.sources.reports import report_table
 from flowscope.sources.scratch import cached
 
 _TRAINING_PARAMS = ("featuresCol", "labelCol", "weightCol", "validationIndicatorCol", "foldCol")
@@ -20,8 +22,7 @@ class NothingToLearn(ValueError):
     """No row has both a label and usable inputs."""
 
 
-@dataclass(frozen=True)
-class Candidate:
+class Candidate(NamedTuple):
     """One combination of parameters in a search, with its mean metric on held-out rows."""
 
     params: dict[str, object]
@@ -37,6 +38,15 @@ class Fit:
     n_rows: int
     candidates: list[Candidate]
 
+    def search_report(self, spark: SparkSession) -> DataFrame:
+        """A row per candidate: its ``params`` as text, ``n_rows``, ``mean_metric``, ``is_best``."""
+        rows = (
+            ({name: str(value) for name, value in params.items()}, self.n_rows, metric, is_best)
+            for params, metric, is_best in self.candidates
+        )
+        columns = "params map<string, string>, n_rows bigint, mean_metric double, is_best boolean"
+        return report_table(spark, rows, columns)
+
 
 def with_search_settings(setup: Setup, folds: int = 2, parallelism: int = 1) -> Setup:
     """Give a search its number of folds and of simultaneous fits. A pipeline stays as it is."""
@@ -56,11 +66,20 @@ def usable_rows(setup: Setup, rows: DataFrame, n_classes: int | None = None) ->
     Numeric classes count from 0, and stay below ``n_classes`` if that is given.
     """
     steps = pipeline_of(setup).getStages()
+    rows = rows.where(all_usable(rows, stages.strict_input_columns(steps, rows.columns)))
     label = stages.label_column(steps)
-    rows = rows.where(all_usable(rows, [label, *stages.strict_input_columns(steps, rows.columns)]))
-    if stages.label_indexer(steps):
+    label_type = dict(rows.dtypes).get(label)
+    if label_type is None:
+        # One of the stages derives the label.
+        return rows
+    rows = rows.where(all_usable(rows, [label]))
+    if label_type == "string" or stages.label_indexer(steps):
         return rows
-    return rows.where(column(label).isin(*range(n_classes)) if n_classes else column(label) >= 0)
+    if n_classes is None:
+        return rows.where(column(label) >= 0)
+    # Declared classes save MLlib a pass, and stay in the model even if no row has them.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    return rows.where(column(label).isin(*range(n_classes))).withMetadata(label, classes)
 
 
 def fit(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> Fit:
@@ -69,10 +88,6 @@ def fit(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> Fit:
     rows = usable_rows(setup, rows, n_classes)
     if rows.isEmpty():
         raise NothingToLearn("No row has both a label and usable inputs")
-    if n_classes and not stages.label_indexer(steps):
-        # Declared classes save MLlib a pass, and stay in the model even if no row has them.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-        rows = rows.withMetadata(stages.label_column(steps), classes)
 
     if _must_search_whole_pipeline(setup):
         prepared_stages, estimator = [], setup

@@ -4,16 +4,17 @@ Models of ordinary size become nested ``if`` expressions that Spark compiles. La
 take too long to compile, so they are broadcast as arrays and walked over Arrow batches.
 """
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.functions.columns import array_literal, quoted
+from flowscope.functions.columns import quoted
 from flowscope.operators.validation import feature_array
 
 MAX_COMPILED_NODES = 10_000
@@ -86,20 +87,22 @@ def _compiled(rows: DataFrame, inputs: Sequence[str], trees: Sequence[Tree]) ->
     # compiles the projection as many small methods.
     leaves_sql = f"if(exists(array(true), always -> always), array({', '.join(leaves)}), NULL)"
 
-    def raw_score(class_no: int) -> Column:
-        return sum(
-            F.get(array_literal([vote[class_no] for vote in votes], "double"), F.get("_leaves", no))
-            for no, votes in enumerate(leaf_votes)
+    def raw_score_sql(class_no: int) -> str:
+        by_leaf = (json.dumps([vote[class_no] for vote in votes]) for votes in leaf_votes)
+        return " + ".join(
+            f"get(from_json('{votes}', 'array<double>'), get(_leaves, {tree_no}))"
+            for tree_no, votes in enumerate(by_leaf)
         )
 
-    own = [quoted(name) for name in rows.columns]
-    raw_scores = F.array(*map(raw_score, range(len(trees[0].nodes[0].class_counts))))
+    doubles = {f"_x{no}": f"double({quoted(name)})" for no, name in enumerate(inputs)}
+    classes = range(len(trees[0].nodes[0].class_counts))
     return (
-        rows.selectExpr("*", *(f"double({quoted(name)}) AS _x{no}" for no, name in enumerate(inputs)))
-        .selectExpr(*own, f"{leaves_sql} AS _leaves")
+        rows.selectExpr("*", *(f"{value} AS {alias}" for alias, value in doubles.items()))
+        .withColumn("_leaves", F.expr(leaves_sql))
         # The generator keeps the optimizer from copying the trees into later filters.
-        .selectExpr(*own, "explode(array(_leaves)) AS _leaves")
-        .select(*own, raw_scores.alias("raw_scores"))
+        .withColumn("_leaves", F.explode(F.array("_leaves")))
+        .withColumn("raw_scores", F.expr(f"array({', '.join(map(raw_score_sql, classes))})"))
+        .drop("_leaves", *doubles)
     )
 
 

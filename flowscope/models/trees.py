@@ -107,10 +107,11 @@ class TreeModel(Classifier):
     def _with_verdict(self, scored: DataFrame) -> DataFrame:
         raw = [f"raw_scores[{no}]" for no in range(len(self.class_names))]
         total = f"({' + '.join(raw)})" if len(self.trees) == 1 else len(self.trees)
+        shares = ", ".join(f"{score} / {total}" for score in raw)
         return scored.withColumns(
             {
                 "features": feature_array(self.input_cols),
-                "probability": F.expr(f"array({', '.join(f'{score} / {total}' for score in raw)})"),
+                "probability": F.expr(f"if(raw_scores IS NULL, NULL, array({shares}))"),
                 "prediction": F.expr("int(array_position(raw_scores, array_max(raw_scores)) - 1)"),
             }
         )

@@ -97,7 +97,7 @@ class Confusion:
         )
 
     def by_label(self, beta: float = 1.0) -> DataFrame:
-        """Judge each label that occurs against all others.
+        """The rates of each label that occurs, set against all others.
 
         The ``false_positive_rate`` is null where no other label occurs.
         """

@@ -59,13 +59,14 @@ def running_totals(
 
     splits = [-math.inf, *cuts, math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=order, outputCol="_range", handleInvalid="keep")
-    ranged = bucketizer.transform(counts).withColumn("_range", F.col("_range").cast("int"))
-    range_key = [*by, "_range"]
+    # The group goes into a struct so that null groups match in the join, which then has the same
+    # keys as the window and needs no shuffle of its own.
+    range_key = {"_range": F.col("_range").cast("int"), "_group": F.struct(*by)}
+    ranged = bucketizer.transform(counts).withColumns(range_key)
     range_sums = ranged.groupBy(*range_key).agg(*(F.sum(name).alias(name) for name in amounts))
-    local = accumulate(ranged, range_key, order).alias("local")
-    ranges = accumulate(range_sums, by, "_range").alias("ranges")
-    same_range = [F.col(f"local.{key}").eqNullSafe(F.col(f"ranges.{key}")) for key in range_key]
-    return local.join(ranges, same_range).selectExpr(
+    local = accumulate(ranged, list(range_key), order).alias("local")
+    ranges = accumulate(range_sums, ["_group"], "_range").alias("ranges")
+    return local.join(ranges, list(range_key)).selectExpr(
         *(f"local.{name}" for name in counts.columns),
         *(
             f"ranges.running_{name} - ranges.{name} + local.running_{name} AS running_{name}"
@@ -103,35 +104,43 @@ class NumberedRows:
             .select(*self._columns, F.monotonically_increasing_id().alias("_slot"))
         )
         # One summary per stored file, however many rows the files hold.
-        files = sorted(
-            self._stored.groupBy(F.col("_metadata.file_name"))
+        self._files = sorted(
+            self._stored.groupBy("_metadata.file_name")
             .agg(F.min("_slot").alias("first_slot"), F.count("*").alias("n_rows"))
             .collect(),
             key=lambda file: file.first_slot,
         )
-        self._file_names = [file.file_name for file in files]
         *self._rows_before_file, self.n_rows = itertools.accumulate(
-            (file.n_rows for file in files), initial=0
+            (file.n_rows for file in self._files), initial=0
         )
-        self._rows_before_range: list[int] = []
-        for file, rows_before in zip(files, self._rows_before_file, strict=True):
-            ranges_so_far = (file.first_slot >> _PLACE_BITS) + 1
-            self._rows_before_range += [rows_before] * (ranges_so_far - len(self._rows_before_range))
 
     def all(self) -> DataFrame:
         """Every row, with its ``row_no`` in front."""
         return self._numbered(self._stored)
 
     def between(self, first: int, last: int) -> DataFrame:
-        """The rows numbered ``first`` to ``last``. Only the files that hold them are opened."""
-        start = bisect.bisect_left(self._rows_before_file, first) - 1
-        stop = bisect.bisect_left(self._rows_before_file, last)
-        in_files = F.col("_metadata.file_name").isin(self._file_names[max(start, 0) : stop])
-        rows = self._numbered(self._stored.where(in_files))
-        return rows.where(F.col("row_no").between(first, last))
+        """The rows numbered ``first`` to ``last``. Only the row groups that hold them are read."""
+        first, last = max(first, 1), min(last, self.n_rows)
+        if first > last:
+            return self.all().limit(0)
+        (first_file, first_slot), (last_file, last_slot) = self._locate(first), self._locate(last)
+        names = [file.file_name for file in self._files[first_file : last_file + 1]]
+        in_files = self._stored.where(F.col("_metadata.file_name").isin(names))
+        return self._numbered(in_files.where(F.col("_slot").between(first_slot, last_slot)))
+
+    def _locate(self, row_no: int) -> tuple[int, int]:
+        """The position of the file that holds a row, and the row's slot."""
+        file_no = bisect.bisect_left(self._rows_before_file, row_no) - 1
+        place_in_file = row_no - 1 - self._rows_before_file[file_no]
+        return file_no, self._files[file_no].first_slot + place_in_file
 
     def _numbered(self, stored: DataFrame) -> DataFrame:
+        # Slots are consecutive within a range, so one shift per range turns them into numbers.
+        shifts = {
+            file.first_slot >> _PLACE_BITS: rows_before + 1 - file.first_slot
+            for file, rows_before in zip(self._files, self._rows_before_file, strict=True)
+        }
+        by_range = [shifts.get(range_no) for range_no in range(max(shifts, default=0) + 1)]
         range_no = F.shiftright("_slot", _PLACE_BITS).cast("int")
-        rows_before = array_literal(self._rows_before_range, "bigint")[range_no]
-        row_no = rows_before + F.col("_slot") % (1 << _PLACE_BITS) + 1
+        row_no = F.col("_slot") + array_literal(by_range, "bigint")[range_no]
         return stored.select(row_no.alias("row_no"), *self._columns)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from flowscope.functions.columns import array_literal, column, is_floating, is_usable
+from flowscope.functions.columns import array_literal, is_floating, quoted, usable_sql
 from flowscope.operators.validation import feature_array
 
 # A quantile sketch is built per partition and merged in one task per group. Reading the input as
@@ -21,33 +21,30 @@ def audit_fields(records: DataFrame, schema: StructType, inputs: Sequence[str])
     a finite number. ``n_blocked_alone`` is how many records repairing that field would win back.
     """
 
-    def blocks(field: StructField) -> Column:
+    def blocks(field: StructField) -> str:
         if field.name in inputs:
-            return ~is_usable(field)
-        return F.lit(False) if field.nullable else column(field.name).isNull()
+            return f"NOT {usable_sql(field)}"
+        return "false" if field.nullable else f"{quoted(field.name)} IS NULL"
 
-    def findings(no: int, field: StructField) -> Column:
-        value, blocking = column(field.name), F.col(f"_blocks_{no}")
-        number = value if is_floating(field) else F.lit(0.0)
-        counted = {
-            "n_null": value.isNull(),
-            "n_nan": F.isnan(number),
-            "n_infinite": F.abs(number) == float("inf"),
-            "n_blocked": blocking == 1,
-            "n_blocked_alone": blocking * F.col("_blockers") == 1,
-        }
-        return F.struct(
-            F.lit(field.name).alias("field_name"),
-            F.lit(not field.nullable).alias("is_required"),
-            *(F.count(F.when(condition, 1)).alias(name) for name, condition in counted.items()),
-        )
+    def findings(no: int, field: StructField) -> str:
+        value = quoted(field.name)
+        number = value if is_floating(field) else "0D"
+        return f"""struct(
+            {not field.nullable} AS is_required,
+            count(*) - count({value}) AS n_null,
+            count(if(isnan({number}), 1, NULL)) AS n_nan,
+            count(if(abs({number}) = double('inf'), 1, NULL)) AS n_infinite,
+            count(if(_blocks_{no} = 1, 1, NULL)) AS n_blocked,
+            count(if(_blocks_{no} = 1 AND _blockers = 1, 1, NULL)) AS n_blocked_alone
+        )"""
 
-    flags = {f"_blocks_{no}": blocks(field).cast("int") for no, field in enumerate(schema)}
+    fields = list(enumerate(schema))
     return (
-        records.withColumns(flags)
-        .withColumn("_blockers", sum(map(F.col, flags)))
-        .agg(F.array(*(findings(no, field) for no, field in enumerate(schema))).alias("fields"))
-        .select(F.inline("fields"))
+        records.selectExpr("*", *(f"int({blocks(field)}) AS _blocks_{no}" for no, field in fields))
+        .withColumn("_blockers", F.expr(" + ".join(f"_blocks_{no}" for no, _ in fields)))
+        .agg(F.array(*(F.expr(findings(no, field)) for no, field in fields)).alias("findings"))
+        .select(F.posexplode("findings").alias("no", "counts"))
+        .select(F.get(array_literal(schema.names, "string"), "no").alias("field_name"), "counts.*")
     )
 
 

@@ -13,8 +13,8 @@ from flowscope.functions.columns import (
     all_usable,
     column,
     first_true,
-    is_usable,
     quoted,
+    usable_sql,
 )
 from flowscope.sources.schemas import required_fields
 
@@ -62,17 +62,15 @@ def assemble_features(
 
 
 def rejected_records(records: DataFrame, schema: StructType, inputs: Sequence[str]) -> DataFrame:
-    """Keep the records that cannot be scored, adding the ``reason`` and the ``field_name`` at fault.
+    """Keep the records that cannot be scored, with the ``reason`` and the ``field_name``.
 
     The reason is the first that applies: ``unreadable`` if no field has a value,
     ``missing_required``, or ``unusable_input``. The field is the first such one in schema order.
     """
     required = required_fields(schema)
-    input_names = {name.lower() for name in inputs}
+    features = [field for field in schema if field.name.lower() in map(str.lower, inputs)]
     missing = first_true({name: column(name).isNull() for name in required})
-    unusable = first_true(
-        {field.name: ~is_usable(field) for field in schema if field.name.lower() in input_names}
-    )
+    unusable = first_true({field.name: F.expr(f"NOT {usable_sql(field)}") for field in features})
     reason = first_true(
         {
             "unreadable": all_missing(schema.names),

@@ -1 +1 @@
-"""Whole jobs, from paths to results: train, evaluate, detect, replay and ingest."""
+"""Whole jobs, from paths to results: ingest, train, evaluate, score, replay, detect, archive."""

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flowscope.flows import FLOW_KEY
-from flowscope.functions.record_text import check_format
 from flowscope.models.classifier import Classifier, predicted_name
 from flowscope.models.loading import load_model
 from flowscope.operators.messages import encode
@@ -19,7 +18,7 @@ from flowscope.operators.verdicts import is_alert, p_attack
 from flowscope.sources.datasets import stream_dataset
 from flowscope.sources.schemas import load_schema
 from flowscope.sources.scratch import scratch_path
-from flowscope.sources.topics import MESSAGE_KEY, Broker, connect
+from flowscope.sources.topics import MESSAGE_KEY, Broker
 from flowscope.streaming import sinks
 from flowscope.streaming.feed import Feed, score_valid
 
@@ -43,8 +42,7 @@ def detect(
     follow: bool = False,
 ) -> StreamingQuery:
     """Score one topic's valid messages, from the earliest on, with a saved model."""
-    check_format(text_format)
-    feed = Feed(connect(spark, brokers), {topic: text_format}, load_schema(spark, schema))
+    feed = Feed.of_topic(spark, brokers, topic, schema, text_format)
     return detect_in_feed(feed, load_model(spark, model), output=output, keep=keep, follow=follow)
 
 

@@ -30,7 +30,7 @@ class Evaluation:
         self._model = model
         self._rows = rows
         self._is_binary = len(model.class_names) == 2
-        self.scored = model.score(model.with_known_label(rows))
+        self.scored = model.with_known_label(model.score(rows))
 
     def importances(self) -> DataFrame | None:
         """The model's feature importances by name, if it has any."""
@@ -126,7 +126,7 @@ def evaluate_by_group(model: Classifier, rows: DataFrame, group: str) -> DataFra
     Probabilities are ranked at 9 decimals, so that the order in which a forest adds up its votes
     cannot break a tie.
     """
-    scored = model.score(model.with_known_label(rows))
+    scored = model.with_known_label(model.score(rows))
     counts = materialize(
         scored.groupBy(group, "label", "prediction", p_attack().alias("score")).count()
     )

@@ -1,4 +1,4 @@
-"""Jobs that train on part of a dataset and judge the model on the flows held out.
+"""Jobs that train on part of a dataset and test the model on the flows held out.
 
 The split follows the hash of the flow's id, so copies of a flow are never on both sides.
 """
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from flowscope.flows import FLOW_KEY
 from flowscope.functions.columns import sum_where
-from flowscope.functions.hashing import DEFAULT_SEED, hash_number
+from flowscope.functions.hashing import DEFAULT_SEED, hash_fraction, hash_number
+from flowscope.models.classifier import score_side_by_side
 from flowscope.models.setups import Setup
 from flowscope.models.training import Fit, NothingToLearn, fit, usable_rows
 from flowscope.operators.confusion import attack_f1, outcome_counts
-from flowscope.operators.sampling import split_by_key
 from flowscope.plans.evaluate import Evaluation
 from flowscope.plans.train import train_on
 
@@ -36,8 +36,10 @@ class Holdout:
         self._setup = setup
         self._n_classes = n_classes
         self._seed = seed
-        rows = usable_rows(setup, flows, n_classes)
-        self.held_out, self.training = split_by_key(rows, FLOW_KEY, HELD_OUT_SHARE, seed)
+        self._rows = usable_rows(setup, flows, n_classes)
+        self._is_held_out = hash_fraction(FLOW_KEY, seed) < HELD_OUT_SHARE
+        self.held_out = self._rows.where(self._is_held_out)
+        self.training = self._rows.where(~self._is_held_out)
 
     def train(self, output: str) -> Fit:
         """Fit on the training flows, save the model at ``output`` and load it back."""
@@ -54,20 +56,18 @@ class Holdout:
         """
         # The hash's first digit has decided the split; its second is independent of that.
         digit = hash_number(FLOW_KEY, self._seed, digits=1, start=2)
-        samples = {size: self.training.where(digit < size) for size in sizes}
-
-        def measure(size: int, result: Fit) -> DataFrame:
-            rows = samples[size].withColumn("is_test", F.lit(False))
-            rows = rows.unionByName(self.held_out.withColumn("is_test", F.lit(True)))
-            return result.model.score(rows).select(
-                F.lit(size).alias("sixteenths"), "is_test", "label", "prediction"
+        fits = self._fit_each({size: self.training.where(digit < size) for size in sizes})
+        scored = (
+            result.model.score(self._rows.where(self._is_held_out | (digit < size))).withColumns(
+                {"sixteenths": F.lit(size), "is_test": self._is_held_out}
             )
-
-        verdicts = _stack([measure(*entry) for entry in self._fit_each(samples).items()])
+            for size, result in fits.items()
+        )
         n_rows = F.expr("tn + fp + fn + tp")
         is_test = F.col("is_test")
         return (
-            verdicts.groupBy("sixteenths", "is_test")
+            reduce(DataFrame.unionByName, scored)
+            .groupBy("sixteenths", "is_test")
             .agg(*outcome_counts(F.lit(1)))
             .groupBy("sixteenths")
             .agg(
@@ -85,19 +85,21 @@ class Holdout:
         Flows without a group are left out.
         """
         has_group = F.col(group).isNotNull()
-        names = [name for (name,) in self.training.where(has_group).select(group).distinct().collect()]
-        fits = self._fit_each({name: self.training.where(F.col(group) == name) for name in names})
-        verdicts = _stack(
-            [
-                result.model.score(self.held_out.where(has_group)).select(
-                    F.lit(name).alias(f"train_{group}"),
-                    F.col(group).alias(f"test_{group}"),
-                    F.lit(result.n_rows).cast("bigint").alias("n_train"),
-                    "label",
-                    "prediction",
-                )
-                for name, result in fits.items()
-            ]
+        groups = self.training.where(has_group).select(group).distinct().collect()
+        fits = self._fit_each(
+            {name: self.training.where(F.col(group) == name) for (name,) in groups}
+        )
+        models = {f"model{no}": result.model for no, result in enumerate(fits.values())}
+        verdict_by_model = (
+            F.struct(
+                F.lit(name).alias(f"train_{group}"),
+                F.lit(result.n_rows).cast("bigint").alias("n_train"),
+                F.col(f"{alias}_prediction").alias("prediction"),
+            )
+            for alias, (name, result) in zip(models, fits.items(), strict=True)
+        )
+        verdicts = score_side_by_side(self.held_out.where(has_group), models, "skip").select(
+            F.col(group).alias(f"test_{group}"), "label", F.inline(F.array(*verdict_by_model))
         )
         pair = [f"train_{group}", f"test_{group}", "n_train"]
         return (
@@ -117,11 +119,7 @@ class Holdout:
 
         in_session = inheritable_thread_target(self.training.sparkSession)
         with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            pending = {name: pool.submit(in_session(fit_sample), rows) for name, rows in samples.items()}
-        if fits := {name: task.result() for name, task in pending.items() if task.result()}:
+            tasks = [pool.submit(in_session(fit_sample), rows) for rows in samples.values()]
+        if fits := {name: task.result() for name, task in zip(samples, tasks) if task.result()}:
             return fits
         raise NothingToLearn("None of the samples has a row")
-
-
-def _stack(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

@@ -1,11 +1,11 @@
 """The ingest job: raw CSV export lines in, a validated and typed Parquet dataset out."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowscope.functions.columns import column, first_true
 from flowscope.sources.csv_files import parse_lines
+from flowscope.sources.datasets import write_parquet
 from flowscope.sources.filesystem import Folder
 from flowscope.sources.schemas import required_fields
 
@@ -20,12 +20,12 @@ def ingest_lines(lines: DataFrame, schema: StructType, dataset: str, quarantine:
     spark = lines.sparkSession
     missing = first_true({name: column(name).isNull() for name in required_fields(schema)})
     records = parse_lines(lines, schema, keep=lines.columns).withColumn("missing_field", missing)
-    is_accepted = F.col("missing_field").isNull()
+    # Each output parses the lines itself, which costs less than keeping all of them parsed.
+    accepted = records.where("missing_field IS NULL").drop("line_text", "missing_field")
+    rejected = records.where("missing_field IS NOT NULL").select(*lines.columns, "missing_field")
     with (
         Folder(spark, dataset).writing(replace=True) as dataset_draft,
         Folder(spark, quarantine).writing(replace=True) as quarantine_draft,
     ):
-        records.where(is_accepted).drop("line_text", "missing_field").write.parquet(dataset_draft)
-        records.where(~is_accepted).select(*lines.columns, "missing_field").write.parquet(
-            quarantine_draft
-        )
+        write_parquet(accepted, dataset_draft)
+        write_parquet(rejected, quarantine_draft)

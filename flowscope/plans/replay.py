@@ -1,6 +1,6 @@
 """The replay job: publish a stored dataset to a topic, as live traffic would arrive."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,23 +66,31 @@ def replay(
 
     if key is None:
         rows, key = rows.withColumn("_key", F.xxhash64(F.to_json(F.struct("*")))), "_key"
+    choose = _drawn_batches if with_replacement else _shuffled_batches
     pacer = Pacer(delay)
-    for batch in _random_batches(rows, key, limit, with_replacement, batch_size, seed):
-        payloads = messages(batch)
+    for batch in map(messages, choose(rows, key, limit, batch_size, seed)):
         pacer.wait()
-        broker.publish(payloads, topic)
+        broker.publish(batch, topic)
 
 
-def _random_batches(
-    rows: DataFrame, key: str, limit: int, with_replacement: bool, batch_size: int, seed: int
-) -> Iterator[DataFrame]:
-    if with_replacement:
-        rows = sample_with_replacement(rows, key, limit if limit > 0 else None, seed)
+def _shuffled_batches(
+    rows: DataFrame, key: str, limit: int, batch_size: int, seed: int
+) -> Iterable[DataFrame]:
     if batch_size <= 0:
-        yield rows if with_replacement else limit_rows(rows, limit, key, seed)
-        return
+        return [limit_rows(rows, limit, key, seed)]
+    return _slices(shuffle_rows(rows, key, seed), limit, batch_size)
+
+
+def _drawn_batches(
+    rows: DataFrame, key: str, limit: int, batch_size: int, seed: int
+) -> Iterable[DataFrame]:
+    draws = sample_with_replacement(rows, key, limit if limit > 0 else None, seed)
+    if batch_size <= 0:
+        return [draws]
+    return _slices(NumberedRows(draws, F.col("draw_no")), limit, batch_size)
+
 
-    order = NumberedRows(rows, F.col("draw_no")) if with_replacement else shuffle_rows(rows, key, seed)
+def _slices(order: NumberedRows, limit: int, size: int) -> Iterable[DataFrame]:
     n_rows = min(limit, order.n_rows) if limit > 0 else order.n_rows
-    for published in range(0, n_rows, batch_size):
-        yield order.between(published + 1, min(published + batch_size, n_rows))
+    for published in range(0, n_rows, size):
+        yield order.between(published + 1, min(published + size, n_rows))

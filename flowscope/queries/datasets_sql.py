@@ -49,18 +49,18 @@ FROM fields GROUP BY ALL
 FIELD_AUDIT = f"""
 WITH numbered AS (SELECT row_number() OVER () AS row_id, COLUMNS(*)::VARCHAR FROM flow_records),
 cells AS (
-    SELECT row_id, field_name, text, field_name IN {REQUIRED} AS is_required,
-           field_name IN {FEATURE_NAMES} AS is_feature,
-           if(text IS NULL, is_required OR is_feature, is_feature AND text SIMILAR TO '-?(nan|inf)')
-               AS blocks
+    SELECT row_id, field_name, text, field_name IN {FEATURE_NAMES} AS is_feature,
+           if(text IS NULL, is_feature OR field_name IN {REQUIRED},
+              is_feature AND text SIMILAR TO '-?(nan|inf)') AS blocks,
+           sum(blocks::INT) OVER (PARTITION BY row_id) AS n_blockers
     FROM numbered UNPIVOT INCLUDE NULLS (text FOR field_name IN ({FIELDS}))
 )
-SELECT field_name, is_required,
-       count(*) FILTER (text IS NULL) AS n_null,
+SELECT field_name, field_name IN {REQUIRED} AS is_required,
+       count(row_id) - count(text) AS n_null,
        count(*) FILTER (is_feature AND text LIKE '%nan') AS n_nan,
        count(*) FILTER (is_feature AND text LIKE '%inf') AS n_infinite,
        count(*) FILTER (blocks) AS n_blocked,
        count(*) FILTER (blocks AND n_blockers = 1) AS n_blocked_alone
-FROM (SELECT *, sum(blocks::INT) OVER (PARTITION BY row_id) AS n_blockers FROM cells)
-GROUP BY ALL
+FROM (SELECT unnest({list(FIELD_TYPES)}) AS field_name) LEFT JOIN cells USING (field_name)
+GROUP BY field_name
 """

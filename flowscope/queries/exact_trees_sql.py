@@ -40,7 +40,7 @@ def _level(depth: int) -> str:
                count(*) FILTER (v < cut) AS n_left, sum(label) FILTER (v < cut) AS a_left
         FROM (
             SELECT *, 1::BIGINT << unnest(range(41)) AS cut
-            FROM (SELECT tree, node_no, label, unnest(x) AS v, generate_subscripts(x, 1) AS feature_no
+            FROM (SELECT * EXCLUDE (x), unnest(x) AS v, generate_subscripts(x, 1) AS feature_no
                   FROM rows_{depth} WHERE trains)
         )
         GROUP BY ALL
@@ -60,7 +60,8 @@ def _level(depth: int) -> str:
 
 
 def _all_levels(table: str, n_levels: int) -> str:
-    return " UNION ALL ".join(f"SELECT {no} AS depth, * FROM {table}_{no}" for no in range(n_levels))
+    levels = (f"SELECT {depth} AS depth, * FROM {table}_{depth}" for depth in range(n_levels))
+    return " UNION ALL ".join(levels)
 
 
 EXACT_TREE_NODES = f"""

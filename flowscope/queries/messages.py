@@ -1,22 +1,19 @@
 """Moving messages in and out of topics, and converting them to and from flow records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowscope.operators.messages import decode, encode
+from flowscope.plans.archive import archive_topic
 from flowscope.queries.tables import TOPIC_FORMATS, Tables
 from flowscope.sources.scratch import scratch_path
 from flowscope.sources.topics import FolderBroker
-from flowscope.streaming import sinks
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the JSON topic's raw messages in a table, byte for byte, from the earliest one."""
-    messages = Tables(spark, data_dir).broker().stream("flows_json")
-    landed = messages.drop("topic").withColumn("n_bytes", F.octet_length("payload"))
     table = scratch_path(spark, "messages")
-    sinks.to_table(landed, table).awaitTermination()
-    return spark.read.parquet(table)
+    archive_topic(spark, Tables(spark, data_dir).broker(), "flows_json", table).awaitTermination()
+    return spark.read.parquet(table).drop("topic")
 
 
 def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ MIRRORED_PAYLOADS = "SELECT topic, payload FROM topic_messages WHERE topic = 'fl
 
 FLOWS_AS_CSV = f"SELECT {csv_message(FIELD_TYPES)} AS message FROM flow_records"
 
-FLOWS_AS_JSON = f"""SELECT {json_message(FIELD_TYPES, null="'null'")} AS message FROM flow_records"""
+FLOWS_AS_JSON = f"""
+SELECT {json_message(FIELD_TYPES, null="'null'")} AS message FROM flow_records
+"""
 
 DECODED_CSV = f"SELECT partition_no, msg_offset, {FIELDS} FROM {CSV_MESSAGES}"
 

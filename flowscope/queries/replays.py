@@ -53,9 +53,9 @@ def replay_paced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the shuffled dataset in eight batches, a second apart; ``batch_no`` tells which."""
     tables = Tables(spark, data_dir)
     schema = tables.schema()
-    batch_size = math.ceil(tables.flows().count() / 8)
+    size = math.ceil(tables.flows().count() / 8)
     broker = _replayed(
-        spark, tables.dataset, schema=schema, text_format="json", batch_size=batch_size, key=FLOW_KEY
+        spark, tables.dataset, schema=schema, text_format="json", batch_size=size, key=FLOW_KEY
     )
     shown = StructType([schema[name] for name in (FLOW_KEY, "started_at", "in_bytes")])
     batch_no = broker.delivery_no().alias("batch_no")
@@ -65,7 +65,8 @@ def replay_paced(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imitate live traffic: publish independent draws from the dataset, unlabelled, as CSV."""
     dataset = Tables(spark, data_dir).dataset
-    return _texts(_replayed(spark, dataset, drop=LABEL_COLUMNS, with_replacement=True, key=FLOW_KEY))
+    broker = _replayed(spark, dataset, drop=LABEL_COLUMNS, with_replacement=True, key=FLOW_KEY)
+    return _texts(broker)
 
 
 def replay_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,8 @@ def replay_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     broker = _replayed(spark, tables.dataset, drop=LABEL_COLUMNS)
     keep = (FLOW_KEY, "started_at", "app_info")
     output = scratch_path(spark, "predictions")
-    schema = tables.schema("flow_unlabelled")
-    detect(spark, tables.model(), broker, TOPIC, schema, output=output, keep=keep).awaitTermination()
+    model, schema = tables.model(), tables.schema("flow_unlabelled")
+    detect(spark, model, broker, TOPIC, schema, output=output, keep=keep).awaitTermination()
     return spark.read.parquet(output).select(*keep, p_attack().alias("p_attack"), "prediction")
 
 

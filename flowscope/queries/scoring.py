@@ -1,4 +1,4 @@
-"""Applying saved tree models to the labelled dataset, and judging them on it."""
+"""Applying saved tree models to the labelled dataset, and evaluating them on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from flowscope.models.classifier import score_side_by_side
 from flowscope.operators import validation, verdicts
 from flowscope.operators.verdicts import p_attack
 from flowscope.plans.evaluate import evaluate, evaluate_by_group
+from flowscope.plans.score import score_dataset
 from flowscope.queries.tables import Tables
-from flowscope.sources.scratch import materialize
+from flowscope.sources.scratch import scratch_path
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +39,10 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved forest's prediction for every flow that it can score, and read that table."""
     tables = Tables(spark, data_dir)
-    scored = tables.model("attack_forest").score(tables.flows())
-    raw_attack = F.get("raw_scores", ATTACK).alias("raw_attack")
-    return materialize(
-        scored.select(FLOW_KEY, "label", raw_attack, p_attack().alias("p_attack"), "prediction")
-    )
+    keep, output = (FLOW_KEY, "label"), scratch_path(spark, "predictions")
+    score_dataset(spark, tables.model("attack_forest"), tables.dataset, output, keep=keep)
+    scores = F.get("raw_scores", ATTACK).alias("raw_attack"), p_attack().alias("p_attack")
+    return spark.read.parquet(output).select(*keep, *scores, "prediction")
 
 
 def select_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ JOIN {curve_areas("(SELECT capture AS grp, label, round(p_attack, 9) AS score FR
 
 FAMILY_EVALUATION = f"""
 WITH classes AS (
-    SELECT generate_subscripts(class_names, 1)::INT - 1 AS class_no, unnest(class_names) AS class_name
+    SELECT generate_subscripts(class_names, 1)::INT - 1 AS class_no,
+           unnest(class_names) AS class_name
     FROM saved_models WHERE model_name = 'family_tree'
 ),
 scored AS (

@@ -8,15 +8,14 @@ from collections.abc import Callable, Iterable
 
 from flowscope.flows import FEATURES, LABEL_COLUMNS
 
-_WIDE = ("in_bytes", "in_pkts", "out_bytes", "out_pkts", "duration_ms")
-_RATES = ("in_rate", "out_rate")
-
 # The fields of a flow record, in order, and those that its schema document requires.
 FIELD_TYPES = {
     "flow_id": "BIGINT",
     "started_at": "TIMESTAMP",
     **dict.fromkeys(("capture", "src_addr", "dst_addr"), "VARCHAR"),
-    **{name: "DOUBLE" if name in _RATES else "BIGINT" if name in _WIDE else "INT" for name in FEATURES},
+    **dict.fromkeys(FEATURES, "INT"),
+    **dict.fromkeys(("in_bytes", "in_pkts", "out_bytes", "out_pkts", "duration_ms"), "BIGINT"),
+    **dict.fromkeys(("in_rate", "out_rate"), "DOUBLE"),
     "app_info": "VARCHAR",
     "label": "INT",
     "attack": "VARCHAR",
@@ -96,8 +95,9 @@ def _from_json(rows: str) -> str:
 def _topic(name: str) -> str:
     # DuckDB reads bad bytes as question marks, so true question marks are set aside meanwhile.
     text = r"decode(replace(payload::VARCHAR, '?', '\x01')::BLOB, 'replace')"
+    repaired = f"translate({text}, '?' || chr(1), '\ufffd?')"
     return f"""(
-        SELECT *, coalesce(try(decode(payload)), translate({text}, '?' || chr(1), '\ufffd?')) AS text
+        SELECT *, coalesce(try(decode(payload)), {repaired}) AS text
         FROM topic_messages WHERE topic = '{name}'
     )"""
 
@@ -126,7 +126,8 @@ def _plain_text(name: str) -> str:
         WHEN isnan({name}) THEN 'NaN'
         WHEN isinf({name}) THEN if({name} < 0, '-Infinity', 'Infinity')
         WHEN {name} = 0 OR (abs({name}) >= 1e-3 AND abs({name}) < 1e7) THEN {name}::VARCHAR
-        ELSE if({name} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0')
+        ELSE if({name} < 0, '-', '') || {digits}[1]
+             || '.' || coalesce(nullif({digits}[2:], ''), '0')
              || 'E' || split_part(printf('%.16e', {name}), 'e', 2)::INT
     END"""
 

@@ -53,7 +53,7 @@ def stream_publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed tree's running confusion counts by topic, from the labels that messages carry."""
+    """The deployed tree's running confusion counts by topic, from the messages' labels."""
     return _monitored(Tables(spark, data_dir), RunningConfusion)
 
 
@@ -84,8 +84,8 @@ def _detected(tables: Tables, model_name: str, topic: str) -> DataFrame:
         output=output,
         keep=[FLOW_KEY],
     ).awaitTermination()
-    verdict = ("features", p_attack().alias("p_attack"), "prediction")
-    return tables.spark.read.parquet(output).select("partition_no", "msg_offset", FLOW_KEY, *verdict)
+    verdict = (FLOW_KEY, "features", p_attack().alias("p_attack"), "prediction")
+    return tables.spark.read.parquet(output).select("partition_no", "msg_offset", *verdict)
 
 
 def _monitored(tables: Tables, kind: type[Monitor]) -> DataFrame:

@@ -79,13 +79,14 @@ def train_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     result = _train_saved_setup(tables, setups.grid_search(setups.decision_tree(), grid))
     outcomes = Confusion.of(result.model.score(labelled(tables.flows()))).outcomes()
     (refit_f1,) = outcomes.select(attack_f1()).first()
-    rows = (
-        (c.params["maxDepth"], c.params["impurity"], result.n_rows, c.metric, c.is_best)
-        for c in result.candidates
+    return result.search_report(spark).select(
+        F.col("params.maxDepth").cast("int").alias("max_depth"),
+        F.col("params.impurity").alias("impurity"),
+        "n_rows",
+        F.col("mean_metric").alias("mean_area_pr"),
+        "is_best",
+        F.when(F.col("is_best"), refit_f1).alias("refit_f1"),
     )
-    columns = "max_depth int, impurity string, n_rows bigint, mean_area_pr double, is_best boolean"
-    candidates = report_table(spark, rows, columns)
-    return candidates.withColumn("refit_f1", F.when(F.col("is_best"), refit_f1))
 
 
 @_returns("params string, n_rows bigint, mean_metric double, is_best boolean")
@@ -115,10 +116,8 @@ def train_custom_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),
         seed=DEFAULT_SEED,
     )
-    result = _train_saved_setup(Tables(spark, data_dir), search)
-    rows = ((str(c.params), result.n_rows, c.metric, c.is_best) for c in result.candidates)
-    columns = "params string, n_rows bigint, mean_metric double, is_best boolean"
-    return report_table(spark, rows, columns)
+    report = _train_saved_setup(Tables(spark, data_dir), search).search_report(spark)
+    return report.withColumn("params", F.to_json("params"))
 
 
 @_returns("feature string, feature_no int, n_splits int, importance double")
@@ -140,7 +139,8 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = learnable(Tables(spark, data_dir).flows())
     if flows.select("label").distinct().count() < 2:
         raise NothingToLearn("With one label only, the objective has no minimum")
-    result = train_on(flows, setups.logistic_regression(), scratch_path(spark, "model"), n_classes=2)
+    output = scratch_path(spark, "model")
+    result = train_on(flows, setups.logistic_regression(), output, n_classes=2)
     return inspection.logistic_terms(result.model, flows, FEATURES)
 
 
@@ -241,9 +241,9 @@ def retrain_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_early = F.col("sent_at") < F.lit(END_OF_FIRST_WEEK).cast("timestamp_ntz")
     output = scratch_path(spark, "model")
-    retrained = train_on(messages.where(is_early), setups.decision_tree(), output, n_classes=2).model
+    retrained = train_on(messages.where(is_early), setups.decision_tree(), output, n_classes=2)
     later = score_side_by_side(messages.where(~is_early), {"old": tables.model()})
-    return retrained.score(later).select(
+    return retrained.model.score(later).select(
         *MESSAGE_KEY, "label", "old_prediction", p_attack().alias("p_attack"), "prediction"
     )
 
@@ -270,7 +270,7 @@ def _fitted_tree(tables: Tables) -> TreeStore:
 
 
 def _held_out_verdicts(tables: Tables, setup: setups.Setup) -> DataFrame:
-    holdout = Holdout(tables.flows(), setup)
+    holdout = Holdout(learnable(tables.flows()), setup)
     return _verdicts(holdout.train(scratch_path(tables.spark, "model")).model, holdout.held_out)
 
 

@@ -5,7 +5,9 @@ read as lines, which lets Spark split even one huge file over many tasks.
 """
 
 import csv
+import io
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql.types import (
 
 from flowscope.functions.columns import sum_where
 from flowscope.functions.record_text import parse_record, parse_time
+from flowscope.sources.filesystem import pattern_for_file
 
 # About 200 MB of flow records: what one task should write at most.
 MAX_LINES_PER_FILE = 1_000_000
@@ -59,15 +62,15 @@ def write_files(lines: DataFrame, path: str, max_lines: int = MAX_LINES_PER_FILE
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names in the first line of the first file; none if there are no lines."""
     for file in sorted(read_lines(spark, path).inputFiles()):
-        first_block = spark.read.text(file).where("_metadata.file_block_start = 0")
-        if line := first_block.first():
+        lines = spark.read.text(pattern_for_file(unquote(file)))
+        if line := lines.where("_metadata.file_block_start = 0").first():
             return next(csv.reader([line.value]))
     return []
 
 
 def record_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Skip the lines that hold no record: headers, empty lines and lines of spaces."""
-    headers = [",".join(names), ",".join(f'"{name}"' for name in names)]
+    headers = [_csv_line(names, quoting) for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)]
     line = F.col("line_text")
     return lines.where(~line.isin(headers) & (F.trim(line) != ""))
 
@@ -121,6 +124,12 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     return StructType([StructField(row.column_name, _TYPES[row.inferred_type]) for row in columns])
 
 
+def _csv_line(fields: Sequence[str], quoting: int) -> str:
+    line = io.StringIO()
+    csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
+    return line.getvalue()
+
+
 def _narrowest_type(text: Column) -> Column:
     return (
         F.when(text.isNull(), None)

@@ -1,20 +1,26 @@
 """Flow datasets in Parquet or CSV files, as tables or as streams."""
 
 import posixpath
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from flowscope.sources import csv_files
-from flowscope.sources.filesystem import Folder
+from flowscope.sources.filesystem import Folder, pattern_for_file
 
 FILE_FORMATS = ("csv", "parquet")
 
 # A backlog is worked off in micro-batches of this many bytes per core, each saved as progress.
 BATCH_BYTES_PER_CORE = 2**30
 
+# A row group is read by one task. Flows compress so well that a limit in bytes alone would let
+# one grow to millions of rows.
+ROWS_PER_ROW_GROUP = 100_000
+
+# By default Spark ignores a newly landed file whose time stamp is a week behind the others.
+_ANY_FILE_AGE = "36500d"
+
 
 def file_format(path: str) -> str:
     """The format that the suffix of a file, folder or pattern names; others are refused."""
@@ -34,6 +40,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet table that later jobs can split evenly over their tasks."""
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP).parquet(path)
+
+
 def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a dataset in the format that its suffix names. CSV without a schema has one inferred."""
     if file_format(path) == "parquet":
@@ -64,12 +75,9 @@ def stream_parquet_tree(
 
 def _file_stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
     batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:
     """Spark watches folders and patterns only, so a single file becomes a pattern for itself."""
-    if not Folder(spark, path).is_file():
-        return path
-    parent, name = posixpath.split(path)
-    return posixpath.join(parent, "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}")
+    return pattern_for_file(path) if Folder(spark, path).is_file() else path

@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can read, such as HDFS or a shared mount."""
 
 import posixpath
+import re
 import time
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def pattern_for_file(path: str) -> str:
+    """A pattern that matches this one file, whatever special characters its name has."""
+    parent, name = posixpath.split(path)
+    return posixpath.join(parent, "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}")
+
+
 class Folder:
     """A path on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -55,7 +62,11 @@ class Folder:
         a bad model or dataset can be rolled back.
         """
         draft = self._hidden_sibling("draft")
-        yield draft.path
+        try:
+            yield draft.path
+        except Exception:
+            draft.remove()
+            raise
         if replace and self.exists():
             self.rename(self._hidden_sibling("replaced"))
         draft.rename(self)

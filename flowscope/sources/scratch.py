@@ -11,23 +11,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowscope.sources.datasets import read_parquet, write_parquet
 from flowscope.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_OWN_FOLDER = f"flowscope-{uuid.uuid4().hex}"
+_OWN_NAME = f"flowscope-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that ends in ``name`` and that every executor can reach."""
-    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{uuid.uuid4().hex[:12]}-{name}"
+    folder = f"{_shared_folder(spark)}/{_OWN_NAME}"
+    _own_folders.add(folder)
+    return f"{folder}/{uuid.uuid4().hex[:12]}-{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, so that several passes can share the work."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    write_parquet(rows, path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 @contextmanager
@@ -41,7 +45,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def remove_scratch(spark: SparkSession) -> None:
     """Delete the scratch space of this process. Results that still read from it become invalid."""
-    Folder(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}").remove()
+    while _own_folders:
+        Folder(spark, _own_folders.pop()).remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -10,10 +10,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from flowscope.sources.datasets import stream_parquet_tree
+from flowscope.sources.datasets import stream_parquet_tree, write_parquet
 from flowscope.sources.filesystem import Folder
 
 MESSAGE_KEY = ("topic", "partition_no", "msg_offset")
@@ -46,6 +47,9 @@ class Broker(ABC):
 class KafkaBroker(Broker):
     """A Kafka cluster. Needs Spark's Kafka connector, and delivers at least once."""
 
+    # A partition with more messages than this to read is divided among several tasks.
+    _MESSAGES_PER_TASK = 1_000_000
+
     def __init__(self, spark: SparkSession, servers: Sequence[str]):
         self._spark = spark
         self._connection = {"kafka.bootstrap.servers": ",".join(servers)}
@@ -54,15 +58,20 @@ class KafkaBroker(Broker):
         return self._subscribe(self._spark.read, topics)
 
     def stream(self, *topics: str) -> DataFrame:
-        return self._subscribe(self._spark.readStream, topics)
+        batch_size = self._MESSAGES_PER_TASK * self._spark.sparkContext.defaultParallelism
+        reader = self._spark.readStream.option("maxOffsetsPerTrigger", batch_size)
+        return self._subscribe(reader, topics)
 
     def publish(self, messages: DataFrame, topic: str, delivery_id: str | None = None) -> None:
         values = messages.select(F.col("payload").cast("binary").alias("value"))
         values.write.format("kafka").options(**self._connection, topic=topic).mode("append").save()
 
-    def _subscribe(self, reader, topics: Sequence[str]) -> DataFrame:
+    def _subscribe(
+        self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]
+    ) -> DataFrame:
         records = (
             reader.format("kafka")
+            .option("maxRecordsPerPartition", self._MESSAGES_PER_TASK)
             .options(**self._connection, subscribe=",".join(topics), startingOffsets="earliest")
             .load()
         )
@@ -126,7 +135,7 @@ class FolderBroker(Broker):
             F.col("payload").cast("binary"),
         )
         with self._folder.child(f"delivery-{delivery_no:08d}-{delivery_id}").writing() as path:
-            entries.write.parquet(path)
+            write_parquet(entries, path)
 
 
 def connect(spark: SparkSession, location: str | Sequence[str] | Broker) -> Broker:

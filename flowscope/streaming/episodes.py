@@ -61,10 +61,12 @@ class AlertEpisodes(Monitor):
             (F.min("first_at") - self._gap).alias("reach_from"),
             (F.max("last_at") + self._gap).alias("reach_to"),
         )
+        # An episode's end only ever moves on, so this cannot hide the newer of two stored rows.
+        (earliest,) = reach.agg(F.min("reach_from").cast("string")).first()
+        recent = self._table.read(f"last_at >= TIMESTAMP_NTZ '{earliest}'" if earliest else "false")
         return (
-            self.read()
-            .join(reach, "src_addr")
-            .where("last_at >= reach_from AND first_at <= reach_to")
+            recent.join(reach, "src_addr")
+            .where("n_alerts > 0 AND last_at >= reach_from AND first_at <= reach_to")
             .drop("reach_from", "reach_to")
         )
 

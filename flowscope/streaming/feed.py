@@ -1,15 +1,18 @@
 """Live flow records, and what a deployed model makes of them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flowscope.functions.record_text import check_format
 from flowscope.models.classifier import Classifier
 from flowscope.operators.messages import decode
 from flowscope.operators.validation import filter_required
-from flowscope.sources.topics import Broker
+from flowscope.sources.schemas import load_schema
+from flowscope.sources.topics import Broker, connect
 
 
 @dataclass(frozen=True)
@@ -20,6 +23,19 @@ class Feed:
     formats: Mapping[str, str]
     schema: StructType
 
+    @classmethod
+    def of_topic(
+        cls,
+        spark: SparkSession,
+        brokers: str | Sequence[str] | Broker,
+        topic: str,
+        schema: str | StructType,
+        text_format: str = "csv",
+    ) -> Self:
+        """The feed of one topic, from the broker's location and the schema document's path."""
+        check_format(text_format)
+        return cls(connect(spark, brokers), {topic: text_format}, load_schema(spark, schema))
+
     def read(self) -> DataFrame:
         """The messages so far, each with its decoded fields."""
         return decode(self.broker.read(*self.formats), self.schema, self.formats)

@@ -1,5 +1,7 @@
-"""Comparing a Spark result with a DuckDB query over the same data folder."""
+"""Looking at Spark results and plans, and comparing results with DuckDB's."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -19,7 +21,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, types and rows, in any row order."""
-    expected = duckdb_over(data_dir).execute(sql).to_arrow_table()
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _layout(actual) == _layout(expected)
     assert_same_rows(_rows(actual), _rows(expected))
@@ -33,6 +35,13 @@ def assert_same_rows(actual, expected) -> None:
         assert _is_close(actual_row, expected_row), f"{actual_row} != {expected_row}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
