@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowscope.flows import FEATURES
 from flowscope.functions.record_text import FORMATS
 from flowscope.models import setups
+from flowscope.models.conversion import export_trees
 from flowscope.models.loading import load_model
 from flowscope.operators.validation import UnusablePolicy
 from flowscope.plans.archive import archive_topic
@@ -107,6 +108,11 @@ def _batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add("-p", "--parallelism", type=int, help="fits at a time in a search (default: 1)")
     add("--classes", dest="n_classes", type=int, help="skip labels of this number or more")
 
+    add = command("export", export_trees, "Save a tree or forest as node tables").add_argument
+    add("model", help="a saved MLlib pipeline")
+    add("-o", "--output", required=True, help="the folder of the new tree store")
+    add("--name", required=True)
+
     add = command("evaluate", _evaluate, "Report how a saved model does on a dataset").add_argument
     add("model", help=_MODEL_HELP)
     add("-d", "--dataset", required=True)

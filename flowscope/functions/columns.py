@@ -59,6 +59,11 @@ def class_name(label: Column) -> Column:
     return F.nullif(F.lower(F.trim(label)), F.lit(""))
 
 
+def group_key(by: Sequence[str]) -> Column:
+    """The grouping columns as one value that is never null, so null groups match in a join."""
+    return F.struct(*by) if by else F.lit(0)
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide, giving 0 at a zero denominator."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -15,10 +15,14 @@ from flowscope.sources.reports import report_table
 
 
 class PipelineClassifier(Classifier):
-    """Any preparation stages followed by a classifier. All column names come from the stages."""
+    """Any preparation stages followed by a classifier. All column names come from the stages.
 
-    def __init__(self, spark: SparkSession, pipeline: PipelineModel):
+    ``path`` is the folder that the model was loaded from, if it was.
+    """
+
+    def __init__(self, spark: SparkSession, pipeline: PipelineModel, path: str | None = None):
         self._spark = spark
+        self.path = path
         self.pipeline = pipeline
         self.classifier = pipeline.stages[-1]
         self.label_col = stages.label_column(pipeline.stages)
@@ -27,7 +31,7 @@ class PipelineClassifier(Classifier):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PipelineClassifier":
-        return cls(spark, PipelineModel.load(path))
+        return cls(spark, PipelineModel.load(path), path)
 
     def save(self, path: str) -> None:
         """Save the model in place of whatever the path holds."""

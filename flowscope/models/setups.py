@@ -52,6 +52,7 @@ def decision_tree(
     max_depth: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> Pipeline:
+    """One tree that splits by Gini impurity: the model that is easiest to read."""
     tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=seed)
     return over_features(tree, features, categories)
 
@@ -63,6 +64,7 @@ def random_forest(
     max_depth: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> Pipeline:
+    """Trees fitted on bootstrap samples, whose class shares are averaged."""
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
     return over_features(forest, features)
 
@@ -74,6 +76,7 @@ def boosted_trees(
     max_depth: int = 4,
     seed: int = DEFAULT_SEED,
 ) -> Pipeline:
+    """Shallow trees, each fitted to the logistic loss that the ones before it leave."""
     boosting = GBTClassifier(lossType="logistic", maxIter=n_trees, maxDepth=max_depth, seed=seed)
     return over_features(boosting, features)
 

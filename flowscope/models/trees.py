@@ -20,6 +20,7 @@ from flowscope.models.classifier import Classifier
 from flowscope.models.importances import tree_importances
 from flowscope.models.tree_scoring import Node, Tree, with_raw_scores
 from flowscope.operators.validation import feature_array
+from flowscope.sources.filesystem import Folder
 
 MODELS_SCHEMA = (
     "model_name string, label_col string, input_cols array<string>, class_names array<string>"
@@ -47,6 +48,16 @@ class TreeStore:
             spark.read.schema(NODES_SCHEMA).parquet(f"{folder}/model_nodes.parquet"),
         )
 
+    def save(self, folder: str) -> None:
+        """Write both tables into a folder, in place of those that it holds."""
+        spark = self.nodes.sparkSession
+        with (
+            Folder(spark, f"{folder}/saved_models.parquet").writing(replace=True) as models_draft,
+            Folder(spark, f"{folder}/model_nodes.parquet").writing(replace=True) as nodes_draft,
+        ):
+            self.models.write.parquet(models_draft)
+            self.nodes.write.parquet(nodes_draft)
+
     def model(self, name: str) -> "TreeModel":
         """The model of this name. Its nodes are read when they are first needed."""
         named = F.col("model_name") == name

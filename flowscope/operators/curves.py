@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.flows import ATTACK, BENIGN, labelled
-from flowscope.functions.columns import array_literal, sum_where
+from flowscope.functions.columns import array_literal, group_key, sum_where
 from flowscope.operators.ordering import ROWS_PER_RANGE, running_totals
 from flowscope.operators.profiling import MAX_SKETCHES
 from flowscope.sources.scratch import materialize
@@ -30,7 +30,7 @@ class Curve:
     def exact(
         cls,
         scores: DataFrame,
-        by: Sequence[str],
+        by: Sequence[str] = (),
         weight: str | None = None,
         rows_per_range: int = ROWS_PER_RANGE,
     ) -> Self:
@@ -67,7 +67,7 @@ class Curve:
         return cls(points, by)
 
     @classmethod
-    def thinned(cls, scores: DataFrame, by: Sequence[str], n_points: int = 1000) -> Self:
+    def thinned(cls, scores: DataFrame, by: Sequence[str] = (), n_points: int = 1000) -> Self:
         """Trace the curve with neighbouring scores merged into about ``n_points`` points.
 
         Only that many counts per group are shuffled, however many distinct scores there are. The
@@ -76,7 +76,7 @@ class Curve:
         """
         n_cuts = max(n_points // 2, 2)
         shares = array_literal([no / (n_cuts - 1) for no in range(n_cuts)], "double")
-        scores = scores.select(*by, "label", "score", F.struct(*by).alias("_group"))
+        scores = scores.select(*by, "label", "score", group_key(by).alias("_group"))
         # Stored, so that Spark knows the size of the cuts when it chooses how to join them.
         cuts = materialize(
             scores.where(F.col("label") == ATTACK)

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.columns import array_literal, quoted
+from flowscope.functions.columns import array_literal, group_key, quoted
 from flowscope.sources.scratch import materialize
 
 ROWS_PER_RANGE = 100_000
@@ -59,9 +59,8 @@ def running_totals(
 
     splits = [-math.inf, *cuts, math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=order, outputCol="_range", handleInvalid="keep")
-    # The group goes into a struct so that null groups match in the join, which then has the same
-    # keys as the window and needs no shuffle of its own.
-    range_key = {"_range": F.col("_range").cast("int"), "_group": F.struct(*by)}
+    # The join has the same keys as the window, so it needs no shuffle of its own.
+    range_key = {"_range": F.col("_range").cast("int"), "_group": group_key(by)}
     ranged = bucketizer.transform(counts).withColumns(range_key)
     range_sums = ranged.groupBy(*range_key).agg(*(F.sum(name).alias(name) for name in amounts))
     local = accumulate(ranged, list(range_key), order).alias("local")

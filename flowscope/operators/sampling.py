@@ -9,8 +9,10 @@ from flowscope.functions.columns import column
 from flowscope.functions.hashing import DEFAULT_SEED, hash_fraction, hash_number, seeded_hash
 from flowscope.operators.ordering import NumberedRows
 
-# Spark merges the leaders of all partitions in one task, which suits small limits only.
+# For a limit, Spark merges the leading rows of all partitions in one task. These bound its input;
+# larger limits are served by a full sort.
 MAX_TOP_ROWS = 1_000
+_MAX_TOP_PARTITIONS = 8_192
 
 
 def split_by_key(
@@ -38,7 +40,7 @@ def limit_rows(rows: DataFrame, limit: int, key: str, seed: int = DEFAULT_SEED)
     if limit <= 0:
         return rows
     if limit <= MAX_TOP_ROWS:
-        return rows.orderBy(seeded_hash(key, seed)).limit(limit)
+        return rows.coalesce(_MAX_TOP_PARTITIONS).orderBy(seeded_hash(key, seed)).limit(limit)
     return shuffle_rows(rows, key, seed).between(1, limit).drop("row_no")
 
 

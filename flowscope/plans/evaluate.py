@@ -64,19 +64,17 @@ class Evaluation:
         of class 1 and once by its probability. For a single tree these differ a lot, because a
         large benign leaf can hold more attacks than a small pure one.
         """
-        summary = self._confusion.summary()
         parts = [
             self._confusion.outcomes(),
-            summary.select("accuracy", F.col("weighted_f_measure").alias("weighted_f1")),
-            self._confusion.outcomes().selectExpr(
-                "try_divide(tn, tn + fp) AS tpr_class0", "try_divide(fn, fn + tp) AS fpr_class0"
-            ),
+            self._confusion.summary().selectExpr("accuracy", "weighted_f_measure AS weighted_f1"),
         ]
         if self._is_binary:
             parts.append(self._areas())
         # Each part has at most one row and columns of its own.
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+        return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns)).selectExpr(
+            "*", "try_divide(tn, tn + fp) AS tpr_class0", "try_divide(fn, fn + tp) AS fpr_class0"
+        )
 
     @cached_property
     def _counts(self) -> DataFrame:
@@ -91,17 +89,12 @@ class Evaluation:
     def _areas(self) -> DataFrame:
         rankings = ("raw", "probability")
         scores = self._counts.unpivot(["label", "count"], rankings, "ranking", "score")
-        return (
-            Curve.exact(scores, ["ranking"], weight="count")
-            .areas()
-            .agg(
-                *(
-                    F.max(F.when(F.col("ranking") == ranking, F.col(f"area_under_{curve}"))).alias(
-                        f"{curve}_{ranking}"
-                    )
-                    for ranking in rankings
-                    for curve in ("roc", "pr")
-                )
+        areas = Curve.exact(scores, ["ranking"], weight="count").areas()
+        return areas.selectExpr(
+            *(
+                f"max(area_under_{curve}) FILTER (WHERE ranking = '{ranking}') AS {curve}_{ranking}"
+                for ranking in rankings
+                for curve in ("roc", "pr")
             )
         )
 

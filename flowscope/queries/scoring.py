@@ -13,6 +13,8 @@ from flowscope.plans.score import score_dataset
 from flowscope.queries.tables import Tables
 from flowscope.sources.scratch import scratch_path
 
+HEADLINE = ("accuracy", "weighted_f1", "tpr_class0", "fpr_class0", "roc_raw", "pr_raw")
+
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow's inputs to the forest as one vector, and whether the forest can score it."""
@@ -59,15 +61,15 @@ def saved_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved tree's confusion counts, accuracy, F1, class rates and curve areas, in one row."""
     tables = Tables(spark, data_dir)
-    return evaluate(spark, tables.model(), tables.dataset).metrics()
+    metrics = evaluate(spark, tables.model(), tables.dataset).metrics()
+    return metrics.select("tn", "fp", "fn", "tp", *HEADLINE, "roc_probability", "pr_probability")
 
 
 def evaluate_model_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved tree's six headline metrics, estimated from a seeded fifth of the rows."""
     tables = Tables(spark, data_dir)
     report = evaluate(spark, tables.model(), tables.dataset, schema=tables.schema(), test_ratio=0.2)
-    metrics = ("accuracy", "weighted_f1", "tpr_class0", "fpr_class0", "roc_raw", "pr_raw")
-    return report.metrics().selectExpr("tn + fp + fn + tp AS n_scored", *metrics)
+    return report.metrics().selectExpr("tn + fp + fn + tp AS n_scored", *HEADLINE)
 
 
 def evaluate_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:

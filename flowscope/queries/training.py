@@ -20,6 +20,8 @@ from flowscope.functions.columns import class_name
 from flowscope.functions.hashing import DEFAULT_SEED
 from flowscope.models import inspection, setups
 from flowscope.models.classifier import Classifier, predicted_name, score_side_by_side
+from flowscope.models.conversion import as_tree_store, export_trees
+from flowscope.models.loading import load_model
 from flowscope.models.training import Fit, NothingToLearn, fit
 from flowscope.models.trees import TreeStore
 from flowscope.operators.confusion import Confusion, attack_f1
@@ -120,6 +122,16 @@ def train_custom_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("params", F.to_json("params"))
 
 
+@_returns(_VERDICTS)
+def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy a new tree as node tables, and let those score all flows, unlabelled ones too."""
+    flows = Tables(spark, data_dir).flows()
+    model, store = scratch_path(spark, "model"), scratch_path(spark, "store")
+    fit(setups.decision_tree(), flows, n_classes=2).model.save(model)
+    export_trees(spark, model, store, "new_tree")
+    return _verdicts(load_model(spark, f"{store}#new_tree"), flows)
+
+
 @_returns("feature string, feature_no int, n_splits int, importance double")
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree on all labelled flows and report which features drive it."""
@@ -266,7 +278,7 @@ def _train_saved_setup(tables: Tables, setup: setups.Setup) -> Fit:
 def _fitted_tree(tables: Tables) -> TreeStore:
     flows, path = tables.flows(), scratch_path(tables.spark, "model")
     model = train_on(flows, setups.decision_tree(), path, n_classes=2).model
-    return inspection.as_tree_store(model, path, flows, "tree")
+    return as_tree_store(tables.spark, model, "tree")
 
 
 def _held_out_verdicts(tables: Tables, setup: setups.Setup) -> DataFrame:

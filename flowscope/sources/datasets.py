@@ -58,19 +58,18 @@ def stream_dataset(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read a dataset file, or the files that land in a folder, as a stream."""
-    reader = _file_stream_reader(spark, batch_bytes)
     if file_format(path) == "parquet":
-        return reader.schema(schema.toNullable()).parquet(_watchable(spark, path))
-    lines = reader.option("recursiveFileLookup", True).text(_watchable(spark, path))
-    return csv_files.parse_lines(lines.toDF("line_text"), schema)
+        return stream_parquet(spark, path, schema, batch_bytes)
+    reader = _file_stream_reader(spark, batch_bytes).option("recursiveFileLookup", True)
+    return csv_files.parse_lines(reader.text(_watchable(spark, path)).toDF("line_text"), schema)
 
 
-def stream_parquet_tree(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files at a path, however deep they lie below it."""
-    reader = _file_stream_reader(spark, batch_bytes).option("recursiveFileLookup", True)
-    return reader.schema(schema).parquet(_watchable(spark, path))
+    """Read a Parquet file, or those that land in a folder of any name, as a stream."""
+    reader = _file_stream_reader(spark, batch_bytes).schema(schema.toNullable())
+    return reader.parquet(_watchable(spark, path))
 
 
 def _file_stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:

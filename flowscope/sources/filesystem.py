@@ -4,7 +4,7 @@ import posixpath
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -37,12 +37,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
-    def names(self, prefix: str) -> list[str]:
-        """The sorted names of the entries that start with ``prefix``."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
-        return sorted(name for name in names if name.startswith(prefix))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
+
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
+        return len(self._matching(pattern))
 
     def rename(self, target: "Folder") -> None:
         """Give this folder a name that is not taken yet."""
@@ -61,17 +62,20 @@ class Folder:
         ``replace``, what the path held is kept beside it as ``_<name>.replaced-<time>-<id>``, so
         a bad model or dataset can be rolled back.
         """
-        draft = self._hidden_sibling("draft")
+        draft = self._sibling(".{name}.draft")
         try:
             yield draft.path
         except Exception:
             draft.remove()
             raise
         if replace and self.exists():
-            self.rename(self._hidden_sibling("replaced"))
+            self.rename(self._sibling("_{name}.replaced"))
         draft.rename(self)
 
-    def _hidden_sibling(self, role: str) -> "Folder":
+    def _matching(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self.child(pattern)._hadoop_path) or []
+
+    def _sibling(self, template: str) -> "Folder":
         parent, name = posixpath.split(self.path)
         stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        return Folder(self.spark, posixpath.join(parent, f"_{name}.{role}-{stamp}"))
+        return Folder(self.spark, posixpath.join(parent, f"{template.format(name=name)}-{stamp}"))

@@ -1,6 +1,7 @@
 """Message topics, on Kafka or in a folder that stands in for a broker.
 
-Both deliver the same columns, so every job runs on either.
+Both deliver the same columns, so every job runs on either: ``topic``, ``partition_no`` and
+``msg_offset``, which name a message, its ``sent_at`` time on the UTC clock, and its ``payload``.
 """
 
 import re
@@ -13,14 +14,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from flowscope.sources.datasets import stream_parquet_tree, write_parquet
+from flowscope.sources.datasets import read_parquet, stream_parquet, write_parquet
 from flowscope.sources.filesystem import Folder
 
 MESSAGE_KEY = ("topic", "partition_no", "msg_offset")
-MESSAGE_SCHEMA = (
-    "topic string, partition_no bigint, msg_offset bigint, sent_at timestamp_ntz, payload binary"
-)
 
 _HOST_AND_PORT = re.compile(r"[^/\s]+:\d+")
 
@@ -95,6 +94,16 @@ class FolderBroker(Broker):
     # It is the width that Spark's monotonically_increasing_id() gives to the row number.
     _PLACE_BITS = 33
 
+    _LAYOUT = (
+        StructType()
+        .add("topic", "string")
+        .add("partition_no", "long")
+        .add("msg_offset", "long")
+        .add("sent_at", "timestamp_ntz")
+        .add("payload", "binary")
+        .add("delivery", "string")
+    )
+
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -112,20 +121,18 @@ class FolderBroker(Broker):
         return F.shiftright("msg_offset", cls._PLACE_BITS).cast("int")
 
     def read(self, *topics: str) -> DataFrame:
-        reader = self._spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder.path).where(F.col("topic").isin(*topics))
+        return self._of_topics(read_parquet(self._spark, self._folder.path, self._LAYOUT), topics)
 
     def stream(self, *topics: str) -> DataFrame:
-        log = stream_parquet_tree(self._spark, self._folder.path, MESSAGE_SCHEMA, self._batch_bytes)
-        return log.where(F.col("topic").isin(*topics))
+        log = stream_parquet(self._spark, self._folder.path, self._LAYOUT, self._batch_bytes)
+        return self._of_topics(log, topics)
 
     def publish(self, messages: DataFrame, topic: str, delivery_id: str | None = None) -> None:
         now_micros = time.time_ns() // 1000
         delivery_id = delivery_id or uuid.uuid4().hex
-        accepted = [name.split("-", 2)[2] for name in self._folder.names("delivery-")]
-        if delivery_id in accepted:
+        if self._folder.count(f"delivery=*_{delivery_id}"):
             return
-        delivery_no = len(accepted)
+        delivery_no = self._folder.count("delivery=*")
         place = F.monotonically_increasing_id() % (1 << self._PLACE_BITS)
         entries = messages.select(
             F.lit(topic).alias("topic"),
@@ -134,9 +141,13 @@ class FolderBroker(Broker):
             _utc_clock(str(now_micros)).alias("sent_at"),
             F.col("payload").cast("binary"),
         )
-        with self._folder.child(f"delivery-{delivery_no:08d}-{delivery_id}").writing() as path:
+        with self._folder.child(f"delivery={delivery_no:08d}_{delivery_id}").writing() as path:
             write_parquet(entries, path)
 
+    @staticmethod
+    def _of_topics(log: DataFrame, topics: Sequence[str]) -> DataFrame:
+        return log.where(F.col("topic").isin(*topics)).select(*MESSAGE_KEY, "sent_at", "payload")
+
 
 def connect(spark: SparkSession, location: str | Sequence[str] | Broker) -> Broker:
     """The broker at a location: Kafka for a list of ``host:port`` addresses, otherwise a folder."""

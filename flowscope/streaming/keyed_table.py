@@ -71,7 +71,7 @@ class KeyedTable:
 
     def _live(self) -> dict[str, tuple[int, int]]:
         """The first and last batch of each folder that no later one has taken in."""
-        names = self._folder.names("batches-")
+        names = self._folder.names("batches-*")
         spans = {name: tuple(map(int, name.split("-")[1:])) for name in names}
         live, covered_from = {}, float("inf")
         for name, (first, last) in sorted(spans.items(), key=lambda item: -item[1][1]):

@@ -75,6 +75,14 @@ def test_models_do_well_on_exactly_the_held_out_flows(run, flows, query, least_f
     assert roc_area([(row.label, row.p_attack) for row in verdicts]) >= least_roc_area
 
 
+def test_a_deployed_tree_scores_unlabelled_flows_too(run, medium_dir):
+    verdicts = run(training.score_saved_model)
+    measured = f"SELECT flow_id FROM flow_records WHERE {shared_sql.IS_MEASURED}"
+    assert_same_rows([row[:1] for row in verdicts], sql_rows(medium_dir, measured))
+    assert_consistent(verdicts)
+    assert f1([row for row in verdicts if row.label in (0, 1)]) >= 0.78
+
+
 def test_the_held_out_confusion_matrix(run, flows):
     benign, attacks = sorted(run(training.train_then_evaluate))
     sizes = Counter(flow.label for flow in flows if is_held_out(flow))

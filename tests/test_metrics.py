@@ -76,6 +76,8 @@ def test_exact_areas_over_many_ranges_and_tied_scores(table, many_partitions, de
     )
     assert areas.area_under_roc == pytest.approx(roc_area(pairs))
     assert areas.area_under_pr == pytest.approx(by_mllib.evaluate(scores))
+    for ungrouped in (Curve.exact(scores, rows_per_range=10), Curve.thinned(scores)):
+        assert ungrouped.areas().first().area_under_roc == pytest.approx(roc_area(pairs))
 
 
 def test_thinned_curves_stay_close_even_for_rare_attacks_and_heavy_ties(spark):

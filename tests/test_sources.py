@@ -98,7 +98,7 @@ def test_a_replaced_output_is_kept_and_a_failed_one_replaces_nothing(spark, tmp_
         Path(draft).write_text("half")
         raise ZeroDivisionError
     assert (tmp_path / "model").read_text() == "second"
-    assert [kept.read_text() for kept in tmp_path.glob("_model.*")] == ["first"]
+    assert [kept.read_text() for kept in tmp_path.glob("?model.*")] == ["first"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

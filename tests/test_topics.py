@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from flowscope.plans.archive import archive_topic
 from flowscope.plans.replay import replay
 from flowscope.sources.topics import FolderBroker, KafkaBroker, connect
 from tests.brute_force import keyed_hash
@@ -80,6 +81,15 @@ def test_a_folder_keeps_topics_apart_and_takes_a_delivery_once(table, broker):
     assert abs(log[0].sent_at - datetime.now(UTC).replace(tzinfo=None)) < timedelta(minutes=10)
 
 
+def test_an_archive_partitioned_by_topic_serves_as_a_broker(spark, table, broker, tmp_path):
+    for topic in ("flows", "other"):
+        broker.publish(table("payload string", [(topic,)]), topic)
+    archive, copy = str(tmp_path / "archive"), str(tmp_path / "copy")
+    broker.read("flows", "other").write.partitionBy("topic").parquet(archive)
+    archive_topic(spark, archive, "flows", copy).awaitTermination()
+    assert connect(spark, copy).read("flows", "other").collect() == broker.read("flows").collect()
+
+
 def test_a_replay_with_a_checkpoint_publishes_only_new_files(spark, dataset, broker, tmp_path):
     options = {"drop": ["label"], "text_format": "json", "checkpoint": str(tmp_path / "progress")}
     replay(spark, str(dataset), broker, "flows", **options)

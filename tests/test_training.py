@@ -11,10 +11,13 @@ from pyspark.ml.feature import Binarizer, Imputer, RFormula, StandardScaler, Vec
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
 
 from flowscope.models import setups
+from flowscope.models.classifier import SCORE_COLUMNS
+from flowscope.models.conversion import as_tree_store, export_trees
 from flowscope.models.loading import load_model
 from flowscope.models.training import NothingToLearn, fit
 from flowscope.plans.evaluate import Evaluation, evaluate
 from flowscope.plans.train import train
+from tests.comparing import assert_same_rows
 
 COLUMNS = "id int, size int, rate double, site string, verdict int, family string"
 N_CLEAN = 300
@@ -142,6 +145,27 @@ def test_class_names_are_saved_and_unseen_labels_do_not_stop_scoring(spark, tabl
     assert [row.f1 for row in Evaluation(model, rows).by_class().collect()] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("build", [setups.decision_tree, setups.random_forest])
+def test_an_exported_model_scores_like_the_original(spark, rows, tmp_path, build):
+    original = fit(setups.with_text_label(build(["rate", "size", "id"]), "family"), rows).model
+    original.save(str(tmp_path / "model"))
+    export_trees(spark, str(tmp_path / "model"), str(tmp_path / "store"), "families")
+    exported = load_model(spark, f"{tmp_path}/store#families")
+
+    assert (exported.label_col, exported.class_names) == (original.label_col, original.class_names)
+    assert_same_rows(exported.importances(rows).collect(), original.importances(rows).collect())
+    assert_same_rows(
+        exported.score(rows).select("id", *SCORE_COLUMNS).collect(),
+        original.score(rows).select("id", *SCORE_COLUMNS).collect(),
+    )
+
+
+def test_a_model_with_preparation_cannot_be_exported(spark, rows):
+    setup = setups.with_text_label(setups.decision_tree(["rate"], categories=["site"]), "family")
+    with pytest.raises(ValueError, match="plain columns"):
+        as_tree_store(spark, fit(setup, rows).model, "families")
+
+
 def test_many_missing_and_new_categories_are_all_scored(table, rows):
     classifier = DecisionTreeClassifier(labelCol="verdict")
     model = fit(setups.over_features(classifier, ["rate", "size"], ["site", "size"]), rows).model
