@@ -4,6 +4,8 @@ Writing and reading share their options, so nulls, NaN, microseconds, outer spac
 and line breaks survive the trip. The one loss is that CSV reads empty text back as null.
 """
 
+import urllib.parse
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -24,9 +26,10 @@ _CSV_OPTIONS = {
 }
 _JSON_OPTIONS = {**_TIME_OPTIONS, "allowSingleQuotes": "false"}
 
-# Spark's CSV function takes U+FFFF for a line end, handing the rest of the text to the next record,
-# and can lose a NUL. These substitutions, in order, hide both while the text is split.
-_CSV_SUBSTITUTIONS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\0", "\ufffe2"))
+# Spark's CSV function fails on a text of more fields than this. It also takes U+FFFF for a line
+# end, handing the rest of the text to the next record, and can lose a NUL.
+_MAX_CSV_FIELDS = 20_000
+_CSV_HAZARDS = "\uffff\0"
 
 
 def check_format(text_format: str) -> None:
@@ -66,25 +69,35 @@ def parse_time(text: Column) -> Column:
 
 
 def _parse_csv(text: Column, schema: StructType) -> Column:
-    substitutions = [tuple(map(F.lit, pair)) for pair in _CSV_SUBSTITUTIONS]
-
-    def restore(record: Column) -> Column:
-        restored = record
+    is_hazardous = F.octet_length(text) >= _MAX_CSV_FIELDS
+    for character in _CSV_HAZARDS:
+        is_hazardous |= F.contains(text.cast("binary"), F.lit(character.encode()))
+    plainly = F.from_csv(text, schema.toDDL(), _CSV_OPTIONS)
+    return F.when(is_hazardous, _parse_hazardous_csv(text, schema)).otherwise(plainly)
+
+
+def _parse_hazardous_csv(text: Column, schema: StructType) -> Column:
+    """Hand Spark only the schema's fields, with their special characters percent-encoded."""
+
+    def mask(field: Column) -> Column:
+        inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
+        value = F.when(field.like('"%"'), inner).otherwise(field)
+        for character in '%,"' + _CSV_HAZARDS:
+            pattern = rf"\u{ord(character):04x}"
+            value = F.regexp_replace(value, pattern, urllib.parse.quote(character))
+        return value
+
+    def unmask(record: Column) -> Column:
+        unmasked = record
         for name in (field.name for field in schema if isinstance(field.dataType, StringType)):
-            value = record[name]
-            for original, substitute in reversed(substitutions):
-                value = F.replace(value, substitute, original)
-            restored = restored.withField(quoted(name), value)
-        return restored
-
-    layout = schema.toDDL()
-    masked = text
-    for original, substitute in substitutions:
-        masked = F.replace(masked, original, substitute)
-    return F.when(
-        text.contains("\uffff") | text.contains("\0"),
-        F.transform(F.array(F.from_csv(masked, layout, _CSV_OPTIONS)), restore)[0],
-    ).otherwise(F.from_csv(text, layout, _CSV_OPTIONS))
+            value = F.url_decode(F.regexp_replace(record[name], r"\+", "%2B"))
+            unmasked = unmasked.withField(quoted(name), value)
+        return unmasked
+
+    one_field = F.lit(',("(?:[^"]++|"")*+"|[^,]*+)')
+    fields = F.slice(F.regexp_extract_all(F.concat(F.lit(","), text), one_field), 1, len(schema))
+    masked = F.array_join(F.transform(fields, mask), ",")
+    return F.transform(F.array(F.from_csv(masked, schema.toDDL(), _CSV_OPTIONS)), unmask)[0]
 
 
 def _parse_json(text: Column, schema: StructType) -> Column:

@@ -88,8 +88,7 @@ def profile_columns(spark: SparkSession, path: str) -> DataFrame:
     have no say, and a column without values is a string.
     """
     names = read_header(spark, path)
-    # A column is added so that the layout is valid even for files without any line.
-    as_text = StructType([StructField(f"c{no}", StringType()) for no in range(len(names) + 1)])
+    as_text = StructType([StructField(f"c{no}", StringType()) for no in range(len(names) or 1)])
     record = parse_record(F.col("line_text"), as_text, "csv")
     lines = record_lines(read_lines(spark, path), names).select(F.inline(F.array(record)))
     kinds = (

@@ -72,7 +72,7 @@ AWKWARD_TEXTS = [
     "windows\r\nlines",
     "流量 📦",
     "nul\0byte",
-    "non\uffffcharacters \ufffe1",
+    "non\uffffcharacters %00+",
     "long" * 6000,
 ]
 ODD_VALUES = [

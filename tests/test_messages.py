@@ -26,6 +26,8 @@ DAMAGED = {
         "1,x,nan": (1, "x", None),
         '1,"",-Infinity': (1, None, -math.inf),
         " 1, x ,1e3": (None, " x ", 1000.0),
+        "+1,x%2C+y,2e+0" + ",more" * 30_000: (1, "x%2C+y", 2.0),
+        '1,"' + "," * 30_000 + '",2': (1, "," * 30_000, 2.0),
         "a,b,c": (None, "b", None),
         "": NOTHING,
         None: NOTHING,
@@ -39,6 +41,7 @@ DAMAGED = {
         '{"a":1}{"a":2}': NOTHING,
         '{"a":1}}': NOTHING,
         '[{"a":1}]': NOTHING,
+        '{"a":1,"z":' + "[" * 5000: NOTHING,
         "": NOTHING,
         None: NOTHING,
     },
@@ -74,7 +77,7 @@ def test_json_spells_out_nulls_only_on_request(table):
 
 @pytest.mark.parametrize("text_format", ["csv", "json"])
 def test_every_short_mix_of_awkward_characters_survives(table, text_format):
-    alphabet = 'a1 ",\n\r\t\\#\0\ufeff\ufffe\uffff'
+    alphabet = 'a1%+ ",\n\r\t\\#\0\ufeff\uffff'
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(alphabet, repeat=size)]
     records = [(no, text, text) for no, text in enumerate(texts)]
     rows = table("no int, middle string, last string", records)
