@@ -210,6 +210,8 @@ def _evaluate(spark: SparkSession, **arguments) -> None:
     print("Confusion matrix")
     matrix = report.confusion_matrix()
     matrix.orderBy("label").show(len(matrix.columns))
+    print("Rates by label")
+    report.positive_rates().orderBy("label").show(len(matrix.columns))
     print("Metrics")
     report.metrics().show(vertical=True, truncate=False)
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ def usable_rows(setup: Setup, rows: DataFrame, n_classes: int | None = None) ->
     steps = pipeline_of(setup).getStages()
     rows = rows.where(all_usable(rows, stages.strict_input_columns(steps, rows.columns)))
     label = stages.label_column(steps)
-    label_type = dict(rows.dtypes).get(label)
+    label_type = {name.lower(): kind for name, kind in rows.dtypes}.get(label.lower())
     if label_type is None:
         # One of the stages derives the label.
         return rows
@@ -84,23 +84,12 @@ def usable_rows(setup: Setup, rows: DataFrame, n_classes: int | None = None) ->
 
 def fit(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> Fit:
     """Fit a setup on its usable rows. Of a search, the winner is refitted on all of them."""
-    steps = pipeline_of(setup).getStages()
     rows = usable_rows(setup, rows, n_classes)
     if rows.isEmpty():
         raise NothingToLearn("No row has both a label and usable inputs")
 
-    if _must_search_whole_pipeline(setup):
-        prepared_stages, estimator = [], setup
-    else:
-        # MLlib reads its input several times per fit. Feature vectors are made once for them all.
-        preparation = Pipeline(stages=steps[:-1]).fit(rows)
-        prepared_stages = preparation.stages
-        rows = preparation.transform(rows).select(*map(quoted, _training_columns(setup)))
-        estimator = _with_room_for_categories(steps[-1], rows)
-        if isinstance(setup, Search):
-            estimator = setup.copy().setEstimator(estimator)
-
-    with cached(_on_all_cores(rows)) as examples:
+    preparation, examples, estimator = _prepare(setup, rows)
+    with cached(_on_all_cores(examples)) as examples:
         n_rows = examples.count()
         fitted = estimator.fit(examples)
 
@@ -108,10 +97,26 @@ def fit(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> Fit:
     if isinstance(setup, Search):
         fitted, candidates = fitted.bestModel, _candidates(setup, fitted)
     last_stages = fitted.stages if isinstance(fitted, PipelineModel) else [fitted]
-    model = PipelineClassifier(rows.sparkSession, PipelineModel([*prepared_stages, *last_stages]))
+    model = PipelineClassifier(rows.sparkSession, PipelineModel([*preparation, *last_stages]))
     return Fit(model, n_rows, candidates)
 
 
+def _prepare(setup: Setup, rows: DataFrame) -> tuple[list[Transformer], DataFrame, Estimator]:
+    """Split a setup into stages that are applied once, their output, and what is left to fit.
+
+    MLlib reads its input several times per fit, and would make the feature vectors anew each time.
+    """
+    if _must_search_whole_pipeline(setup):
+        return [], rows, setup
+    *steps, classifier = pipeline_of(setup).getStages()
+    preparation = Pipeline(stages=steps).fit(rows)
+    vectors = preparation.transform(rows).select(*map(quoted, _training_columns(setup)))
+    estimator = _with_room_for_categories(classifier, vectors)
+    if isinstance(setup, Search):
+        estimator = setup.copy().setEstimator(estimator)
+    return preparation.stages, vectors, estimator
+
+
 def _must_search_whole_pipeline(setup: Setup) -> bool:
     """Preparation that is tuned, or that learns from the data, has to be redone in every fold."""
     if not isinstance(setup, Search):

@@ -50,6 +50,10 @@ class Tree:
                 pending.append((2 * place + 1, self.nodes[node.right_no]))
                 pending.append((2 * place, self.nodes[node.left_no]))
 
+    @property
+    def leaf_nos(self) -> list[int]:
+        return sorted(node_no for node_no, node in self.nodes.items() if node.is_leaf)
+
     @property
     def depth(self) -> int:
         return max(place for place, _ in self.walk()).bit_length() - 1
@@ -72,40 +76,47 @@ def _vote(node: Node, n_trees: int) -> list[float]:
 
 
 def _compiled(rows: DataFrame, inputs: Sequence[str], trees: Sequence[Tree]) -> DataFrame:
-    def leaf_sql(tree: Tree, node: Node, votes: list[list[float]]) -> str:
-        if node.is_leaf:
-            votes.append(_vote(node, len(trees)))
-            return str(len(votes) - 1)
-        left = leaf_sql(tree, tree.nodes[node.left_no], votes)
-        right = leaf_sql(tree, tree.nodes[node.right_no], votes)
-        return f"if(_x{node.feature_no} <= {_double_sql(node.threshold)}, {left}, {right})"
-
-    leaf_votes: list[list[list[float]]] = [[] for _ in trees]
-    leaves = [leaf_sql(tree, tree.nodes[0], votes) for tree, votes in zip(trees, leaf_votes)]
+    leaves = ", ".join(map(_leaf_sql, trees))
     # The higher-order function keeps this projection out of whole-stage code generation, which
     # would put all trees into one method, too large for the JIT compiler. On its own, Spark
     # compiles the projection as many small methods.
-    leaves_sql = f"if(exists(array(true), always -> always), array({', '.join(leaves)}), NULL)"
-
-    def raw_score_sql(class_no: int) -> str:
-        by_leaf = (json.dumps([vote[class_no] for vote in votes]) for votes in leaf_votes)
-        return " + ".join(
-            f"get(from_json('{votes}', 'array<double>'), get(_leaves, {tree_no}))"
-            for tree_no, votes in enumerate(by_leaf)
-        )
-
+    leaves = f"if(exists(array(true), always -> always), array({leaves}), NULL)"
+    n_classes = len(trees[0].nodes[0].class_counts)
+    raw_scores = [F.expr(_raw_score_sql(trees, class_no)) for class_no in range(n_classes)]
     doubles = {f"_x{no}": f"double({quoted(name)})" for no, name in enumerate(inputs)}
-    classes = range(len(trees[0].nodes[0].class_counts))
     return (
         rows.selectExpr("*", *(f"{value} AS {alias}" for alias, value in doubles.items()))
-        .withColumn("_leaves", F.expr(leaves_sql))
+        .withColumn("_leaves", F.expr(leaves))
         # The generator keeps the optimizer from copying the trees into later filters.
         .withColumn("_leaves", F.explode(F.array("_leaves")))
-        .withColumn("raw_scores", F.expr(f"array({', '.join(map(raw_score_sql, classes))})"))
+        .withColumn("raw_scores", F.array(*raw_scores))
         .drop("_leaves", *doubles)
     )
 
 
+def _leaf_sql(tree: Tree) -> str:
+    """The position in ``tree.leaf_nos`` of the leaf that the inputs ``_x0``, ``_x1``, ... reach."""
+    positions = {node_no: position for position, node_no in enumerate(tree.leaf_nos)}
+
+    def descend(node_no: int) -> str:
+        node = tree.nodes[node_no]
+        if node.is_leaf:
+            return str(positions[node_no])
+        goes_left = f"_x{node.feature_no} <= {_double_sql(node.threshold)}"
+        return f"if({goes_left}, {descend(node.left_no)}, {descend(node.right_no)})"
+
+    return descend(0)
+
+
+def _raw_score_sql(trees: Sequence[Tree], class_no: int) -> str:
+    """The sum of the votes for a class, given each tree's leaf position in ``_leaves``."""
+    terms = []
+    for tree_no, tree in enumerate(trees):
+        votes = json.dumps([_vote(tree.nodes[no], len(trees))[class_no] for no in tree.leaf_nos])
+        terms.append(f"get(from_json('{votes}', 'array<double>'), get(_leaves, {tree_no}))")
+    return " + ".join(terms)
+
+
 def _double_sql(value: float) -> str:
     return f"{value!r}D" if np.isfinite(value) else f"double('{value}')"
 

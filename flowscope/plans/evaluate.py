@@ -48,6 +48,11 @@ class Evaluation:
         """A row per actual class and a column per predicted class."""
         return self._confusion.matrix(len(self._model.class_names))
 
+    def positive_rates(self) -> DataFrame:
+        """The true-positive and false-positive rate of every label that occurs."""
+        rates = ("class_recall AS true_positive_rate", "false_positive_rate")
+        return self._confusion.by_label().selectExpr("label", "n_rows", *rates)
+
     def by_class(self) -> DataFrame:
         """Counts, precision, recall and F1 of every class of the model, even one without rows."""
         names = array_literal(self._model.class_names, "string")

@@ -24,8 +24,8 @@ from flowscope.functions.columns import sum_where
 from flowscope.functions.record_text import parse_record, parse_time
 from flowscope.sources.filesystem import pattern_for_file
 
-# About 200 MB of flow records: what one task should write at most.
-MAX_LINES_PER_FILE = 1_000_000
+# About 50 MB of flow records: what one task should write at most.
+MAX_LINES_PER_FILE = 250_000
 
 _TYPES = {
     "integer": LongType(),
@@ -48,22 +48,22 @@ def write_files(lines: DataFrame, path: str, max_lines: int = MAX_LINES_PER_FILE
     A file of more than ``max_lines`` lines is cut into numbered pieces that are written in
     parallel; read in order of their names, they are the file.
     """
-    piece = F.expr(f"lpad(string((line_no - 1) div {max_lines}), 8, '0')")
+    piece = F.expr(f"concat(file_id, '-', lpad(string((line_no - 1) div {max_lines}), 10, '0'))")
     (
         lines.withColumn("piece", piece)
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "line_no")
-        .select("file_id", "piece", "line_text")
-        .write.partitionBy("file_id", "piece")
+        .repartition("piece")
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", "line_text")
+        .write.partitionBy("piece")
         .text(path)
     )
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first line of the first file; none if there are no lines."""
-    for file in sorted(read_lines(spark, path).inputFiles()):
-        lines = spark.read.text(pattern_for_file(unquote(file)))
-        if line := lines.where("_metadata.file_block_start = 0").first():
+def header_of(lines: DataFrame) -> list[str]:
+    """The column names in the first line of the first file behind ``read_lines``, if any."""
+    for file in sorted(lines.inputFiles()):
+        own_lines = lines.sparkSession.read.text(pattern_for_file(unquote(file)))
+        if line := own_lines.where("_metadata.file_block_start = 0").first():
             return next(csv.reader([line.value]))
     return []
 
@@ -87,12 +87,14 @@ def profile_columns(spark: SparkSession, path: str) -> DataFrame:
     The type is the first of integer, double, timestamp and string that every value fits. Nulls
     have no say, and a column without values is a string.
     """
-    names = read_header(spark, path)
+    lines = read_lines(spark, path)
+    names = header_of(lines)
     as_text = StructType([StructField(f"c{no}", StringType()) for no in range(len(names) or 1)])
     record = parse_record(F.col("line_text"), as_text, "csv")
-    lines = record_lines(read_lines(spark, path), names).select(F.inline(F.array(record)))
     kinds = (
-        lines.select(F.posexplode(F.array(*as_text.names)).alias("position", "text"))
+        record_lines(lines, names)
+        .select(F.inline(F.array(record)))
+        .select(F.posexplode(F.array(*as_text.names)).alias("position", "text"))
         .groupBy("position", _narrowest_type(F.col("text")).alias("kind"))
         .count()
     )

@@ -63,12 +63,12 @@ def test_lines_become_one_file_each_unless_they_are_too_many(spark, table, tmp_p
     csv_files.write_files(lines, str(path), max_lines=10)
 
     def pieces(file_id):
-        files = sorted(path.glob(f"file_id={file_id}/*/part-*"))
+        files = sorted(path.glob(f"piece={file_id}-*/part-*"))
         return [file.read_text().splitlines() for file in files]
 
     assert pieces(1) == [long[:10], long[10:20], long[20:]]
     assert pieces(2) == [short]
-    assert csv_files.read_header(spark, str(path)) == ["id", "note"]
+    assert csv_files.header_of(csv_files.read_lines(spark, str(path))) == ["id", "note"]
 
 
 def test_a_single_file_can_be_streamed_without_its_neighbours(spark, tmp_path):

@@ -184,6 +184,11 @@ def test_a_model_that_saw_no_attack_still_has_both_classes(rows):
     assert model.score(rows).first().probability == [1.0, 0.0]
 
 
+def test_columns_are_found_whatever_their_case(rows):
+    setup = setups.over_features(DecisionTreeClassifier(labelCol="verdict"), ["RATE", "SIZE"])
+    assert fit(setup, rows.toDF(*map(str.upper, rows.columns)), n_classes=2).n_rows == N_CLEAN
+
+
 def test_fitting_on_no_usable_row_says_so(rows):
     with pytest.raises(NothingToLearn):
         fit(tree_setup(), rows.where("id < 0"))
