@@ -14,14 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowscope.functions.columns import quoted
+from flowscope.functions.binning import magnitude
 from flowscope.functions.hashing import DEFAULT_SEED, hash_number
 from flowscope.models.splits import gini_cost, split_cost, ties_with
 from flowscope.sources.reports import report_table
 from flowscope.sources.scratch import cached
 
-MAX_EXPONENT = 40
-
 
 @dataclass(frozen=True)
 class GrownNode:
@@ -96,13 +94,7 @@ def cross_validate_depth(
 
 def _binned(rows: DataFrame, features: Sequence[str], fold: Column) -> DataFrame:
     """Shrink each feature to one byte: the smallest exponent k with feature < 2^k."""
-
-    def exponent(name: str) -> str:
-        value = quoted(name)
-        n_bits = f"length(bin(bigint(least({value}, {2**MAX_EXPONENT}L))))"
-        return f"tinyint(if({value} < 1, 0, {n_bits}))"
-
-    bins = (F.expr(f"{exponent(name)} AS bin_{no}") for no, name in enumerate(features))
+    bins = (magnitude(name).alias(f"bin_{no}") for no, name in enumerate(features))
     return rows.select(fold.cast("int").alias("fold"), "label", *bins)
 
 

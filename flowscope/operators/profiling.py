@@ -1,12 +1,13 @@
-"""Looking over a dataset before training on it."""
+"""Looking over a dataset before training on it, and comparing it with later traffic."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from flowscope.functions.columns import array_literal, is_floating, quoted, usable_sql
+from flowscope.functions.binning import magnitude
+from flowscope.functions.columns import array_literal, is_floating, quoted, sum_where, usable_sql
 from flowscope.operators.validation import feature_array
 
 # A quantile sketch is built per partition and merged in one task per group. Reading the input as
@@ -74,3 +75,43 @@ def quantile_cuts(
             "cut",
         )
     )
+
+
+def feature_drift(before: DataFrame, after: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How far each feature's distribution has moved between two tables of finite values.
+
+    Both are counted in power-of-two bins. ``moved_share`` is the share of rows that would have to
+    change bins for the two to agree. ``stability_index`` is the population stability index, with
+    half a row added to each bin that occurs; above 0.25 is commonly read as a reason to retrain.
+    Both are null if either table is empty.
+    """
+
+    def binned(rows: DataFrame, is_after: bool) -> DataFrame:
+        bins = F.posexplode(F.array(*map(magnitude, features))).alias("feature_no", "bin")
+        return rows.select(bins, F.lit(is_after).alias("is_after"))
+
+    def share(count: str, padding: float = 0.0) -> Column:
+        padded = F.col(count) + padding
+        return F.try_divide(padded, F.sum(padded).over(Window.partitionBy("feature_no")))
+
+    old, new = share("n_before", padding=0.5), share("n_after", padding=0.5)
+    return (
+        binned(before, False)
+        .unionByName(binned(after, True))
+        .groupBy("feature_no", "bin")
+        .agg(
+            sum_where(~F.col("is_after"), F.lit(1)).alias("n_before"),
+            sum_where(F.col("is_after"), F.lit(1)).alias("n_after"),
+        )
+        .withColumn("moved", F.abs(share("n_after") - share("n_before")) / 2)
+        .withColumn("instability", (new - old) * F.log(new / old))
+        .groupBy("feature_no")
+        .agg(*(F.sum(name).alias(name) for name in ("n_before", "n_after", "moved", "instability")))
+        .select(
+            F.get(array_literal(features, "string"), "feature_no").alias("feature"),
+            "n_before",
+            "n_after",
+            F.col("moved").alias("moved_share"),
+            F.when(F.col("moved").isNotNull(), F.col("instability")).alias("stability_index"),
+        )
+    )

@@ -58,6 +58,24 @@ def detection_quality(verdicts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(verdicts: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """The stated probability of an attack beside the observed share, in bands of equal width.
+
+    Any class but benign is an attack. Rows without a class as their label are left out.
+    """
+    stated = 1 - F.get("probability", BENIGN)
+    band_no = F.least(F.floor(stated * n_bands), F.lit(n_bands - 1)).cast("int")
+    return (
+        verdicts.where(F.col("label") >= 0)
+        .groupBy(*by, band_no.alias("band_no"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg(stated).alias("mean_p_attack"),
+            F.avg((F.col("label") != BENIGN).cast("double")).alias("attack_share"),
+        )
+    )
+
+
 def flagged_shares(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """How many of each group's flows a binary model flags, and how suspicious it finds them."""
     return scored.groupBy(*by).agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowscope.flows import FEATURES, LABEL_COLUMNS
+from flowscope.flows import FEATURES, LABEL_COLUMNS, measured
 from flowscope.operators import profiling, validation
 from flowscope.plans.ingest import ingest_lines
 from flowscope.queries.tables import Tables
@@ -77,6 +77,13 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.quantile_cuts(Tables(spark, data_dir).flows(), FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far live traffic has moved from the dataset in each feature; it needs no labels."""
+    tables = Tables(spark, data_dir)
+    dataset, live = measured(tables.flows()), measured(tables.feed().read())
+    return profiling.feature_drift(dataset, live, FEATURES)
+
+
 def _load_incrementally(tables: Tables, files: str) -> DataFrame:
     spark, schema = tables.spark, tables.schema()
     table = scratch_path(spark, "flows")

@@ -3,8 +3,11 @@
 from flowscope.queries.shared_sql import (
     EXPORTED_FLOWS,
     FEATURE_NAMES,
+    FEATURE_VALUES,
     FIELD_TYPES,
     FIELDS,
+    IS_MEASURED,
+    MESSAGES,
     RECORD_LINES,
     REQUIRED,
     VALID_FLOWS,
@@ -64,3 +67,26 @@ SELECT field_name, field_name IN {REQUIRED} AS is_required,
 FROM (SELECT unnest({list(FIELD_TYPES)}) AS field_name) LEFT JOIN cells USING (field_name)
 GROUP BY field_name
 """
+
+DRIFT_BY_FEATURE = f"""
+WITH flows AS (
+    SELECT false AS is_live, {FEATURE_VALUES} AS x FROM flow_records WHERE {IS_MEASURED}
+    UNION ALL
+    SELECT true, {FEATURE_VALUES} FROM {MESSAGES} WHERE {IS_MEASURED}
+),
+bins AS (
+    SELECT feature, len(list_filter(range(41), lambda k: 2 ^ k <= v)) AS bin,
+           count(*) FILTER (NOT is_live) AS b, count(*) FILTER (is_live) AS a
+    FROM (SELECT is_live, unnest({FEATURE_NAMES}) AS feature, unnest(x) AS v FROM flows)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, a / nullif(sum(a) OVER own, 0) - b / nullif(sum(b) OVER own, 0) AS change,
+           (b + 0.5) / sum(b + 0.5) OVER own AS p, (a + 0.5) / sum(a + 0.5) OVER own AS q
+    FROM bins WINDOW own AS (PARTITION BY feature)
+)
+SELECT feature, sum(b)::BIGINT AS n_before, sum(a)::BIGINT AS n_after,
+       sum(abs(change)) / 2 AS moved_share,
+       sum((q - p) * ln(q / p)) FILTER (change IS NOT NULL) AS stability_index
+FROM shares GROUP BY feature
+"""

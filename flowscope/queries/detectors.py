@@ -59,6 +59,11 @@ def daily_detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.detection_quality(by_day, [*BY_DETECTOR, "scored_on"])
 
 
+def detector_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each detector's probabilities come true, before one threshold is used for all."""
+    return verdicts.calibration(Tables(spark, data_dir).detector_log(), BY_DETECTOR)
+
+
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each binary detector's exact area under the ROC curve."""
     areas = _probability_curve(spark, data_dir).areas()

@@ -79,6 +79,12 @@ SELECT detector, scored_at::DATE AS scored_on, count(*) AS n_scored, count(label
 FROM detector_log GROUP BY ALL
 """
 
+CALIBRATION_BANDS = """
+SELECT detector, least(floor((1 - probability[1]) * 10), 9)::INT AS band_no, count(*) AS n_rows,
+       avg(1 - probability[1]) AS mean_p_attack, avg((label > 0)::INT) AS attack_share
+FROM detector_log WHERE label >= 0 GROUP BY ALL
+"""
+
 ROC_AREAS = f"""
 SELECT grp AS detector, n_attacks, n_benign, area_under_roc FROM {curve_areas(_BINARY_SCORES)}
 """

@@ -1,6 +1,7 @@
-"""The Spark session of the command line. Library functions use whatever session they are given."""
+"""Spark sessions and their settings. Library functions use whatever session they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,14 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session, leaving master, memory and shuffle sizes to ``spark-submit``."""
     settings = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session during a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

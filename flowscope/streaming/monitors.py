@@ -14,6 +14,7 @@ from flowscope.functions.columns import all_present
 from flowscope.models.classifier import Classifier
 from flowscope.operators.confusion import outcome_counts
 from flowscope.operators.verdicts import is_alert, p_attack
+from flowscope.session import overriding
 from flowscope.sources.schemas import required_fields
 from flowscope.sources.topics import MESSAGE_KEY
 from flowscope.streaming.feed import Feed
@@ -27,6 +28,7 @@ class Monitor(ABC):
     key: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = KeyedTable(spark, path, self._merge)
 
     def start(self, feed: Feed, model: Classifier, *, follow: bool = False) -> StreamingQuery:
@@ -50,7 +52,19 @@ class Monitor(ABC):
         return newest_per(rows, self.key)
 
 
-class HourlyAlerts(Monitor):
+class _CountingMonitor(Monitor):
+    """A monitor whose stream is an aggregation with few groups."""
+
+    _STATE_PARTITIONS = 4
+
+    def start(self, feed: Feed, model: Classifier, *, follow: bool = False) -> StreamingQuery:
+        # A query keeps as many state stores as there are shuffle partitions when it first starts,
+        # and commits each of them in every batch. A large cluster's setting would mean thousands.
+        with overriding(self._spark, "spark.sql.shuffle.partitions", self._STATE_PARTITIONS):
+            return super().start(feed, model, follow=follow)
+
+
+class HourlyAlerts(_CountingMonitor):
     """Messages received, scored and flagged, by topic and hour of sending.
 
     The stream's state is one row per topic and hour.
@@ -72,7 +86,7 @@ class HourlyAlerts(Monitor):
         )
 
 
-class RunningConfusion(Monitor):
+class RunningConfusion(_CountingMonitor):
     """Each topic's confusion counts, accuracy and F1 so far, from messages that carry a label.
 
     The stream's state is one row per topic.

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from flowscope.session import start_session
+from flowscope.session import overriding, start_session
 from flowscope.sources.reports import report_table
 from tests import made_up
 
@@ -56,7 +56,5 @@ def table(spark):
 @pytest.fixture
 def many_partitions(spark):
     """Keeps Spark from merging a small shuffle into one partition, as large data would."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

@@ -32,6 +32,7 @@ SQL_BY_QUERY = {
     datasets.drop_columns: datasets_sql.UNLABELLED_FLOWS,
     datasets.filter_required: datasets_sql.COMPLETE_FLOWS,
     datasets.audit_dataset: datasets_sql.FIELD_AUDIT,
+    datasets.feature_drift: datasets_sql.DRIFT_BY_FEATURE,
     samples.sample_fraction: samples_sql.SAMPLED_FIFTH,
     samples.shuffle_rows: samples_sql.SHUFFLED_FLOWS,
     samples.limit_rows: samples_sql.FIRST_SHUFFLED_FLOWS,
@@ -69,6 +70,7 @@ SQL_BY_QUERY = {
     detectors.weighted_metrics: detectors_sql.WEIGHTED_METRICS,
     detectors.loss_metrics: detectors_sql.LOSSES,
     detectors.daily_detector_quality: detectors_sql.DAILY_QUALITY,
+    detectors.detector_calibration: detectors_sql.CALIBRATION_BANDS,
     detectors.area_under_roc: detectors_sql.ROC_AREAS,
     detectors.area_under_pr: detectors_sql.PR_AREAS,
     detectors.threshold_curve: detectors_sql.CURVE_POINTS,

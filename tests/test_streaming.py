@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowscope.plans import detect
 from flowscope.queries import streams_sql
 from flowscope.queries.tables import TOPIC_FORMATS, Tables
+from flowscope.session import overriding
 from flowscope.sources.topics import FolderBroker
 from flowscope.streaming.episodes import AlertEpisodes
 from flowscope.streaming.feed import Feed
@@ -81,6 +82,15 @@ def test_monitors_survive_any_order_and_a_repeated_batch(
     assert_matches_sql(monitor.read(), sql, odd_dir)
 
 
+def test_small_state_is_not_spread_over_a_clusters_partitions(spark, log, model, tmp_path):
+    log.deliver(attack_at(1, 0))
+    with overriding(spark, "spark.sql.shuffle.partitions", 2000):
+        query = RunningConfusion(spark, str(tmp_path / "table")).start(log.feed, model)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions < 10
+
+
 def test_a_late_alert_joins_two_episodes_while_the_stream_runs(spark, log, model, tmp_path):
     episodes = AlertEpisodes(spark, str(tmp_path / "episodes"))
 
