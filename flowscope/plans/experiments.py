@@ -3,6 +3,7 @@
 The split follows the hash of the flow's id, so copies of a flow are never on both sides.
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -20,6 +21,8 @@ from flowscope.models.training import Fit, NothingToLearn, fit, usable_rows
 from flowscope.operators.confusion import attack_f1, outcome_counts
 from flowscope.plans.evaluate import Evaluation
 from flowscope.plans.train import train_on
+from flowscope.sources.filesystem import Folder
+from flowscope.sources.scratch import scratch_path
 
 HELD_OUT_SHARE = 0.25
 
@@ -84,11 +87,19 @@ class Holdout:
         Groups are such things as monitored networks: each costs a distributed fit of its own.
         Flows without a group are left out.
         """
-        has_group = F.col(group).isNotNull()
-        groups = self.training.where(has_group).select(group).distinct().collect()
-        fits = self._fit_each(
-            {name: self.training.where(F.col(group) == name) for (name,) in groups}
-        )
+        spark = self._rows.sparkSession
+        groups = self.training.select(group).dropna().distinct().toLocalIterator()
+        results = Folder(spark, scratch_path(spark, "pairs"))
+        # Only a few models are held at a time, however many groups there are.
+        for some in itertools.batched((name for (name,) in groups), CONCURRENT_FITS):
+            self._test_everywhere(group, some).write.mode("append").parquet(results.path)
+        if not results.exists():
+            raise NothingToLearn(f"No training flow has a {group}")
+        return spark.read.parquet(results.path)
+
+    def _test_everywhere(self, group: str, names: Sequence[object]) -> DataFrame:
+        """Fit the models of these groups, and let them score the held-out flows in one pass."""
+        fits = self._fit_each({name: self.training.where(F.col(group) == name) for name in names})
         models = {f"model{no}": result.model for no, result in enumerate(fits.values())}
         verdict_by_model = (
             F.struct(
@@ -98,7 +109,7 @@ class Holdout:
             )
             for alias, (name, result) in zip(models, fits.items(), strict=True)
         )
-        verdicts = score_side_by_side(self.held_out.where(has_group), models, "skip").select(
+        verdicts = score_side_by_side(self.held_out.dropna(subset=group), models, "skip").select(
             F.col(group).alias(f"test_{group}"), "label", F.inline(F.array(*verdict_by_model))
         )
         pair = [f"train_{group}", f"test_{group}", "n_train"]

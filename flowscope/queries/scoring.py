@@ -66,10 +66,14 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_model_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved tree's six headline metrics, estimated from a seeded fifth of the rows."""
+    """The saved tree's six headline metrics, estimated from a seeded fifth of the rows.
+
+    A sample that lacks one of the labels says nothing about the model, so its metrics are null.
+    """
     tables = Tables(spark, data_dir)
     report = evaluate(spark, tables.model(), tables.dataset, schema=tables.schema(), test_ratio=0.2)
-    return report.metrics().selectExpr("tn + fp + fn + tp AS n_scored", *HEADLINE)
+    estimates = (f"if(tn + fp > 0 AND fn + tp > 0, {name}, NULL) AS {name}" for name in HEADLINE)
+    return report.metrics().selectExpr("tn + fp + fn + tp AS n_scored", *estimates)
 
 
 def evaluate_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,8 @@ class FolderBroker(Broker):
         if self._folder.count(f"delivery=*_{delivery_id}"):
             return
         delivery_no = self._folder.count("delivery=*")
+        if self._folder.is_file() or self._folder.count("[^._]*") > delivery_no:
+            raise ValueError(f"{self._folder.path} holds an archive, which can only be read")
         place = F.monotonically_increasing_id() % (1 << self._PLACE_BITS)
         entries = messages.select(
             F.lit(topic).alias("topic"),

@@ -1,5 +1,6 @@
 """Queries without one fixed result: checked by their laws and on held-out flows."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 
@@ -7,7 +8,9 @@ import numpy as np
 import pytest
 
 from flowscope.flows import FEATURES
+from flowscope.plans.experiments import CONCURRENT_FITS
 from flowscope.queries import datasets, detectors, scoring, scoring_sql, shared_sql, training
+from tests import made_up
 from tests.brute_force import f1, keyed_hash, roc_area
 from tests.comparing import assert_same_rows, duckdb_over
 
@@ -221,6 +224,27 @@ def test_a_sampled_evaluation_is_close_to_the_full_one(spark, medium_dir):
         assert value == pytest.approx(getattr(full, name), abs=0.08)
 
 
+def test_flows_of_one_label_give_no_estimates_and_no_regression(spark, small_dir, tmp_path):
+    benign = {"flow_records": [made_up.flow(no) for no in range(100)]}
+    data_dir = made_up.data_folder(tmp_path, small_dir, benign)
+    n_scored, *metrics = scoring.evaluate_model_sampled(spark, data_dir).first()
+    assert n_scored > 0 and metrics == [None] * 6
+    assert training.train_logistic(spark, data_dir).isEmpty()
+
+
+def test_more_captures_than_simultaneous_fits_are_all_paired(spark, small_dir, tmp_path):
+    captures = [f"site{no}" for no in range(CONCURRENT_FITS + 1)]
+    kinds = [made_up.WEB_FLOW, made_up.LOGIN_ATTACK]
+    flows = [
+        made_up.flow(no, kinds[no % 2], capture=captures[no // 40])
+        for no in range(40 * len(captures))
+    ]
+    data_dir = made_up.data_folder(tmp_path, small_dir, {"flow_records": flows})
+    pairs = training.train_across_captures(spark, data_dir).collect()
+    assert sorted(row[:2] for row in pairs) == list(itertools.product(captures, captures))
+    assert all((row.tp, row.fp) == (row.n_attacks, 0) for row in pairs)
+
+
 def test_binned_areas_are_close_to_the_exact_ones(spark, medium_dir):
     scores = """(
         SELECT detector AS grp, label, raw_scores[2] AS score

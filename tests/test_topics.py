@@ -88,6 +88,20 @@ def test_an_archive_partitioned_by_topic_serves_as_a_broker(spark, table, broker
     broker.read("flows", "other").write.partitionBy("topic").parquet(archive)
     archive_topic(spark, archive, "flows", copy).awaitTermination()
     assert connect(spark, copy).read("flows", "other").collect() == broker.read("flows").collect()
+    with pytest.raises(ValueError, match="archive"):
+        connect(spark, copy).publish(table("payload string", [("late",)]), "flows")
+
+
+def test_a_reader_may_start_before_the_first_message(spark, table, broker, tmp_path):
+    copy = str(tmp_path / "copy")
+    query = archive_topic(spark, broker, "flows", copy, follow=True)
+    try:
+        for text in ("first", "second"):
+            broker.publish(table("payload string", [(text,)]), "flows")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert deliveries(connect(spark, copy)) == [["first"], ["second"]]
 
 
 def test_a_replay_with_a_checkpoint_publishes_only_new_files(spark, dataset, broker, tmp_path):
