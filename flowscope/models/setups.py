@@ -93,7 +93,7 @@ def logistic_regression(features: Sequence[str] = FEATURES, *, l2: float = 0.01)
     )
     transformation = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
     regression = LogisticRegression(
-        family="binomial", regParam=l2, standardization=False, maxIter=1000, tol=1e-8
+        family="binomial", regParam=l2, standardization=False, maxIter=1000
     )
     return Pipeline(stages=[transformation, *over_features(regression, logs).getStages()])
 

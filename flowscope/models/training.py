@@ -17,6 +17,9 @@ from flowscope.sources.scratch import cached
 
 _TRAINING_PARAMS = ("featuresCol", "labelCol", "weightCol", "validationIndicatorCol", "foldCol")
 
+# With fewer rows than this, starting a task takes longer than its work.
+_MIN_ROWS_PER_TASK = 8_000
+
 
 class NothingToLearn(ValueError):
     """No row has both a label and usable inputs."""
@@ -89,7 +92,7 @@ def fit(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> Fit:
         raise NothingToLearn("No row has both a label and usable inputs")
 
     preparation, examples, estimator = _prepare(setup, rows)
-    with cached(_on_all_cores(examples)) as examples:
+    with cached(_spread(examples)) as examples:
         n_rows = examples.count()
         fitted = estimator.fit(examples)
 
@@ -144,14 +147,18 @@ def _with_room_for_categories(classifier: Estimator, vectors: DataFrame) -> Esti
     return classifier.copy({classifier.maxBins: max(classifier.getMaxBins(), needed)})
 
 
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than there are cores. Larger ones stay put."""
+def _spread(rows: DataFrame) -> DataFrame:
+    """Spread an input that would leave cores idle. One with enough partitions is not touched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    n_partitions = rows.rdd.getNumPartitions()
+    if n_partitions >= cores:
+        return rows
+    wanted = min(cores, rows.count() // _MIN_ROWS_PER_TASK)
+    if wanted <= n_partitions:
         return rows
     # Folds and bootstrap samples are drawn by row position. The sort gives a partition the same
     # order when it has to be computed again.
-    return rows.repartition(cores).sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+    return rows.repartition(wanted).sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
 
 
 def _candidates(

@@ -64,7 +64,10 @@ class Confusion:
         )
 
     def square(self) -> DataFrame:
-        """The square matrix over the labels that occur, a row per cell, empty cells included."""
+        """The square matrix over the labels that occur, a row per cell, empty cells included.
+
+        The lists gathered here have one entry per class.
+        """
         predictions = F.map_from_entries(F.collect_list(F.struct("prediction", "n_rows")))
         classes = F.collect_list("actual").over(Window.partitionBy(*self.by))
         return (

@@ -1,3 +1,5 @@
+"""Samples, shuffles and running totals equal their single-list versions."""
+
 import itertools
 import random
 

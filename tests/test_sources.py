@@ -1,3 +1,5 @@
+"""Files, schemas and scratch space. All lines, damaged or not, are made up for the test."""
+
 import json
 from datetime import datetime
 from pathlib import Path

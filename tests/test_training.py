@@ -189,6 +189,15 @@ def test_columns_are_found_whatever_their_case(rows):
     assert fit(setup, rows.toDF(*map(str.upper, rows.columns)), n_classes=2).n_rows == N_CLEAN
 
 
+def test_a_fit_that_has_to_spread_its_input_is_repeatable(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr(
+        "rand(1) AS x", "rand(2) AS y", "int(rand(1) + rand(3) > 1) AS label"
+    )
+    setup = setups.random_forest(["x", "y"], n_trees=3, max_depth=3)
+    first, second = (fit(setup, rows).model.score(rows.limit(200)).collect() for _ in range(2))
+    assert first == second
+
+
 def test_fitting_on_no_usable_row_says_so(rows):
     with pytest.raises(NothingToLearn):
         fit(tree_setup(), rows.where("id < 0"))

@@ -1,3 +1,5 @@
+"""Trees stored as node tables, and trees grown from exact counts."""
+
 import math
 import random
 

@@ -1,3 +1,5 @@
+"""Which records may go on to a model, and why the others may not."""
+
 import math
 
 import pytest
