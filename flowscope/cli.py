@@ -73,7 +73,8 @@ def parse_command(argv: Sequence[str] | None) -> Callable[[SparkSession], None]:
         options.set_defaults(job=job)
         return options
 
-    _batch_commands(command)
+    _dataset_commands(command)
+    _model_commands(command)
     _streaming_commands(command)
     arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
@@ -86,13 +87,31 @@ def parse_command(argv: Sequence[str] | None) -> Callable[[SparkSession], None]:
     return run
 
 
-def _batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+def _dataset_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add = command("ingest", _ingest, "Turn CSV files into a validated Parquet dataset").add_argument
     add("files")
     add("--schema", required=True)
     add("-d", "--dataset", required=True, help="where the accepted records go")
     add("--rejected", required=True, help="where the rejected lines go")
 
+    add = command("replay", replay, "Publish a CSV or Parquet dataset to a topic").add_argument
+    add("-d", "--dataset", required=True)
+    add("-b", "--brokers", nargs="+", required=True, help=_BROKERS_HELP)
+    add("-t", "--topic", required=True)
+    add("--schema")
+    add("-f", "--format", dest="text_format", choices=FORMATS)
+    add("--json-nulls", action="store_true", help="spell out null fields in JSON")
+    add("--drop-columns", dest="drop", nargs="+")
+    add("-n", "--limit", type=int, help="rows to publish (default: 0, all)")
+    add("--with-replacement", action="store_true", help="draw every row independently")
+    add("--batch-size", type=int, help="rows to publish at a time")
+    add("--delay", type=float, help="seconds between batches (default: 1)")
+    add("--seed", type=int)
+    add("--key", help="column whose hash gives the random order (default: the whole record)")
+    add("--checkpoint", help="progress folder, to publish only new files next time")
+
+
+def _model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add = command("setup", _setup, "Save an unfitted setup for the train job").add_argument
     add("kind", choices=SETUPS)
     add("-o", "--output", required=True)
@@ -128,22 +147,6 @@ def _batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add("--keep", nargs="+", help=_KEEP_HELP)
     add("--unusable", choices=get_args(UnusablePolicy), help="unscorable rows (default: skip)")
 
-    add = command("replay", replay, "Publish a CSV or Parquet dataset to a topic").add_argument
-    add("-d", "--dataset", required=True)
-    add("-b", "--brokers", nargs="+", required=True, help=_BROKERS_HELP)
-    add("-t", "--topic", required=True)
-    add("--schema")
-    add("-f", "--format", dest="text_format", choices=FORMATS)
-    add("--json-nulls", action="store_true", help="spell out null fields in JSON")
-    add("--drop-columns", dest="drop", nargs="+")
-    add("-n", "--limit", type=int, help="rows to publish (default: 0, all)")
-    add("--with-replacement", action="store_true", help="draw every row independently")
-    add("--batch-size", type=int, help="rows to publish at a time")
-    add("--delay", type=float, help="seconds between batches (default: 1)")
-    add("--seed", type=int)
-    add("--key", help="column whose hash gives the random order (default: the whole record)")
-    add("--checkpoint", help="progress folder, to publish only new files next time")
-
 
 def _streaming_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     def stream(name: str, job: Callable, summary: str, *, model=True, topic=True) -> Callable:

@@ -97,8 +97,10 @@ class PipelineClassifier(Classifier):
                 return F.lit(None).cast("array<double>")
             return vector_to_array(column(names.pop()))
 
+        # Of the columns that the stages make on the way, only a derived label is of use later.
+        wanted = {*rows.columns, self.label_col}
         return scored.select(
-            *(quoted(name) for name in rows.columns if name in scored.columns),
+            *(quoted(name) for name in scored.columns if name in wanted),
             as_array("featuresCol").alias("features"),
             as_array("rawPredictionCol").alias("raw_scores"),
             as_array("probabilityCol").alias("probability"),

@@ -64,6 +64,8 @@ def replay(
         to_topic(stream, broker, topic, checkpoint, delay=delay).awaitTermination()
         return
 
+    if checkpoint:
+        raise ValueError("A replay in random order cannot continue from a checkpoint")
     if key is None:
         rows, key = rows.withColumn("_key", F.xxhash64(F.to_json(F.struct("*")))), "_key"
     choose = _drawn_batches if with_replacement else _shuffled_batches

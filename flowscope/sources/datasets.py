@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from flowscope.functions.columns import quoted
 from flowscope.sources import csv_files
 from flowscope.sources.filesystem import Folder, pattern_for_file
 
@@ -36,8 +37,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     Given fields bind by name, whatever their case or position. They may be wider than the stored
     ones, and are null where the files lack them.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema.toNullable())
-    return reader.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    rows = spark.read.schema(schema.toNullable()).parquet(path)
+    # Spark moves partition columns to the end, which would shift the fields of CSV messages.
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
@@ -69,7 +73,7 @@ def stream_parquet(
 ) -> DataFrame:
     """Read a Parquet file, or those that land in a folder of any name, as a stream."""
     reader = _file_stream_reader(spark, batch_bytes).schema(schema.toNullable())
-    return reader.parquet(_watchable(spark, path))
+    return reader.parquet(_watchable(spark, path)).selectExpr(*map(quoted, schema.names))
 
 
 def _file_stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:

@@ -128,7 +128,18 @@ def test_a_replay_with_replacement_can_outlast_the_dataset(spark, dataset, broke
     assert set(first + second) == {f"{no},1" for no in range(10)}
 
 
-@pytest.mark.parametrize("mistake", [{"text_format": "xml"}, {"drop": ["lable"]}, {"delay": -1}])
+def test_fields_follow_the_schema_in_a_partitioned_dataset(spark, table, broker, tmp_path):
+    rows, path = table("site string, id int", [("plant", 1)]), str(tmp_path / "flows.parquet")
+    rows.write.partitionBy("site").parquet(path)
+    replay(spark, path, broker, "flows", schema=rows.schema)
+    replay(spark, path, broker, "flows", schema=rows.schema, limit=1)
+    assert deliveries(broker) == [["plant,1"], ["plant,1"]]
+
+
+@pytest.mark.parametrize(
+    "mistake",
+    [{"text_format": "xml"}, {"drop": ["lable"]}, {"delay": -1}, {"limit": 1, "checkpoint": "c"}],
+)
 def test_a_replay_with_a_wrong_option_publishes_nothing(spark, dataset, broker, mistake):
     with pytest.raises(ValueError):
         replay(spark, str(dataset), broker, "flows", **mistake)

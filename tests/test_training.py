@@ -7,7 +7,14 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import Binarizer, Imputer, RFormula, StandardScaler, VectorAssembler
+from pyspark.ml.feature import (
+    Binarizer,
+    Imputer,
+    RFormula,
+    SQLTransformer,
+    StandardScaler,
+    VectorAssembler,
+)
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
 
 from flowscope.models import setups
@@ -136,6 +143,13 @@ def test_a_formula_names_the_label_and_the_inputs(rows, target):
     assert Evaluation(result.model, rows).metrics().first().accuracy == 1
 
 
+def test_a_stage_may_derive_the_label(rows):
+    derive = SQLTransformer(statement="SELECT *, int(family = 'dos') AS is_dos FROM __THIS__")
+    tree = setups.over_features(DecisionTreeClassifier(labelCol="is_dos"), ["rate", "size"])
+    model = fit(Pipeline(stages=[derive, *tree.getStages()]), rows).model
+    assert Evaluation(model, rows).metrics().first().accuracy == 1
+
+
 def test_class_names_are_saved_and_unseen_labels_do_not_stop_scoring(spark, table, rows, tmp_path):
     fit(setups.with_text_label(tree_setup(), "family"), rows).model.save(str(tmp_path / "model"))
     model = load_model(spark, str(tmp_path / "model"))
