@@ -6,20 +6,17 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowscope.functions.columns import all_usable, column, quoted
 from flowscope.models import stages
 from flowscope.models.pipelines import PipelineClassifier
 from flowscope.models.setups import Search, Setup, pipeline_of
+from flowscope.operators.partitioning import spread
 from flowscope.sources.reports import report_table
 from flowscope.sources.scratch import cached
 
 _TRAINING_PARAMS = ("featuresCol", "labelCol", "weightCol", "validationIndicatorCol", "foldCol")
 
-# With fewer rows than this, starting a task takes longer than its work.
-_MIN_ROWS_PER_TASK = 8_000
-
 
 class NothingToLearn(ValueError):
     """No row has both a label and usable inputs."""
@@ -92,7 +89,8 @@ def fit(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> Fit:
         raise NothingToLearn("No row has both a label and usable inputs")
 
     preparation, examples, estimator = _prepare(setup, rows)
-    with cached(_spread(examples)) as examples:
+    # Folds and bootstrap samples are drawn by row position, so a retry must see the same order.
+    with cached(spread(examples, fixed_order=True)) as examples:
         n_rows = examples.count()
         fitted = estimator.fit(examples)
 
@@ -147,20 +145,6 @@ def _with_room_for_categories(classifier: Estimator, vectors: DataFrame) -> Esti
     return classifier.copy({classifier.maxBins: max(classifier.getMaxBins(), needed)})
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Spread an input that would leave cores idle. One with enough partitions is not touched."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = rows.rdd.getNumPartitions()
-    if n_partitions >= cores:
-        return rows
-    wanted = min(cores, rows.count() // _MIN_ROWS_PER_TASK)
-    if wanted <= n_partitions:
-        return rows
-    # Folds and bootstrap samples are drawn by row position. The sort gives a partition the same
-    # order when it has to be computed again.
-    return rows.repartition(wanted).sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
-
-
 def _candidates(
     search: Search, fitted: CrossValidatorModel | TrainValidationSplitModel
 ) -> list[Candidate]:

@@ -11,6 +11,7 @@ from flowscope.functions.hashing import DEFAULT_SEED
 from flowscope.functions.record_text import check_format
 from flowscope.operators.messages import encode
 from flowscope.operators.ordering import NumberedRows
+from flowscope.operators.partitioning import spread
 from flowscope.operators.sampling import limit_rows, sample_with_replacement, shuffle_rows
 from flowscope.operators.validation import drop_columns
 from flowscope.sources.datasets import read_dataset, stream_dataset
@@ -95,4 +96,5 @@ def _drawn_batches(
 def _slices(order: NumberedRows, limit: int, size: int) -> Iterable[DataFrame]:
     n_rows = min(limit, order.n_rows) if limit > 0 else order.n_rows
     for published in range(0, n_rows, size):
-        yield order.between(published + 1, min(published + size, n_rows))
+        last = min(published + size, n_rows)
+        yield spread(order.between(published + 1, last), last - published)

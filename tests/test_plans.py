@@ -5,6 +5,7 @@ import re
 import pytest
 
 from flowscope.operators.curves import Curve
+from flowscope.operators.partitioning import MIN_ROWS_PER_TASK, spread
 from flowscope.queries import datasets, detectors, messages, scoring
 from tests.comparing import physical_plan
 
@@ -40,6 +41,14 @@ def test_a_ranking_is_cut_before_a_label_is_brought_together(spark, small_dir):
     assert ", 20, Partial" in physical_plan(scoring.confident_mistakes(spark, small_dir))
 
 
+def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(cores * MIN_ROWS_PER_TASK, numPartitions=n) for n in (1, cores))
+    tiny = spark.range(10, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide and spread(tiny) is tiny
+
+
 def test_a_long_curve_is_summed_range_by_range(spark):
     scores = spark.range(500).selectExpr("'one' AS grp", "int(id % 2) AS label", "id / 7 AS score")
     plan = physical_plan(Curve.exact(scores, ["grp"], rows_per_range=50).rates())
