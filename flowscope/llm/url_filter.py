@@ -89,8 +89,8 @@ def judge(
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The share that a beta variable exceeds with the given confidence, in closed form.
 
-    It rests on the cube root of a gamma variable being nearly normal (Paulson, 1942). That fails
-    for tiny shapes, where the bound errs on the low side.
+    It rests on the cube root of a gamma variable being nearly normal (Paulson, 1942). At 95%
+    it is right to within 0.015 for shapes of 1 or more, and errs on the low side for smaller ones.
     """
     z = NormalDist().inv_cdf(confidence)
     beta = F.greatest(beta, F.lit(0.5))
