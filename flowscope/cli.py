@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowscope.flows import FEATURES
 from flowscope.functions.record_text import FORMATS
-from flowscope.models import setups
+from flowscope.models import explanations, setups
 from flowscope.models.conversion import export_trees
 from flowscope.models.loading import load_model
 from flowscope.operators.validation import UnusablePolicy
@@ -20,11 +20,12 @@ from flowscope.plans.archive import archive_topic
 from flowscope.plans.detect import detect, detect_in_files, publish_alerts, quarantine
 from flowscope.plans.evaluate import evaluate
 from flowscope.plans.ingest import ingest_lines
-from flowscope.plans.replay import replay
+from flowscope.plans.replay import forward_files, replay
 from flowscope.plans.score import score_dataset
 from flowscope.plans.train import train
 from flowscope.session import start_session
-from flowscope.sources.csv_files import read_lines
+from flowscope.sources.csv_files import CsvLayout
+from flowscope.sources.datasets import read_dataset, write_parquet
 from flowscope.sources.schemas import load_schema
 from flowscope.sources.scratch import remove_scratch
 from flowscope.streaming.episodes import AlertEpisodes
@@ -43,6 +44,10 @@ MONITORS = {
     "verdicts": LatestVerdicts,
     "episodes": AlertEpisodes,
 }
+EXPLANATIONS = {
+    "alerts": explanations.alert_reasons,
+    "importances": explanations.permutation_importances,
+}
 
 _MODEL_HELP = "a saved MLlib pipeline, or <folder>#<name> for a model in a tree store"
 _BROKERS_HELP = "Kafka addresses as host:port, or one folder that stands in for the broker"
@@ -93,6 +98,7 @@ def _dataset_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add("--schema", required=True)
     add("-d", "--dataset", required=True, help="where the accepted records go")
     add("--rejected", required=True, help="where the rejected lines go")
+    _add_csv_layout(add)
 
     add = command("replay", replay, "Publish a CSV or Parquet dataset to a topic").add_argument
     add("-d", "--dataset", required=True)
@@ -108,7 +114,13 @@ def _dataset_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add("--delay", type=float, help="seconds between batches (default: 1)")
     add("--seed", type=int)
     add("--key", help="column whose hash gives the random order (default: the whole record)")
-    add("--checkpoint", help="progress folder, to publish only new files next time")
+    add("--checkpoint", help="progress folder, to go on next time where this run stopped")
+    _add_csv_layout(add)
+
+
+def _add_csv_layout(add: Callable) -> None:
+    add("--header", action="store_true", help="CSV files start with a header, in any spelling")
+    add("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
 
 
 def _model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -126,6 +138,7 @@ def _model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add("-f", "--folds", type=int, help="folds of a search (default: 2)")
     add("-p", "--parallelism", type=int, help="fits at a time in a search (default: 1)")
     add("--classes", dest="n_classes", type=int, help="skip labels of this number or more")
+    add("--partitions", type=int, help="tasks of a fit, about one per million rows (default: 8)")
 
     add = command("export", export_trees, "Save a tree or forest as node tables").add_argument
     add("model", help="a saved MLlib pipeline")
@@ -147,6 +160,12 @@ def _model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add("--keep", nargs="+", help=_KEEP_HELP)
     add("--unusable", choices=get_args(UnusablePolicy), help="unscorable rows (default: skip)")
 
+    add = command("explain", _explain, "Store the inputs behind a model's verdicts").add_argument
+    add("model", help=_MODEL_HELP)
+    add("--kind", choices=EXPLANATIONS, required=True, help="alerts needs a model in a tree store")
+    add("-d", "--dataset", required=True)
+    add("-o", "--output", required=True)
+
 
 def _streaming_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     def stream(name: str, job: Callable, summary: str, *, model=True, topic=True) -> Callable:
@@ -183,13 +202,42 @@ def _streaming_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     add("--kind", choices=MONITORS, required=True)
     add("-o", "--output", required=True)
 
+    add = command("report", _report, "Print a monitor's table, or copy it as Parquet").add_argument
+    add("table", help="the output folder of a monitor")
+    add("--kind", choices=MONITORS, required=True)
+    add("-o", "--output", help="where the copy goes (default: print the first rows)")
+
+    add = stream("forward", forward_files, "Publish files as they land in a folder", model=False)
+    add("--folder", required=True, help="its name ends in .csv or .parquet")
+    add("--schema", required=True)
+    add("--checkpoint", required=True, help="progress folder")
+    add("-f", "--format", dest="text_format", choices=FORMATS)
+    add("-n", "--limit", type=int, help="rows to publish in all (default: 0, every row)")
+    _add_csv_layout(add)
+
     add = stream("archive", archive_topic, "Keep a topic's raw messages in a table", model=False)
     add("-o", "--output", required=True)
 
 
-def _ingest(spark: SparkSession, files: str, schema: str, dataset: str, rejected: str) -> None:
-    lines = read_lines(spark, files).withColumn("source_file", F.input_file_name())
-    ingest_lines(lines, load_schema(spark, schema), dataset, rejected)
+def _ingest(
+    spark: SparkSession, files: str, schema: str, dataset: str, rejected: str, **layout
+) -> None:
+    fields = load_schema(spark, schema)
+    lines = CsvLayout(**layout).record_texts(spark.read, files, len(fields))
+    ingest_lines(lines.withColumn("source_file", F.input_file_name()), fields, dataset, rejected)
+
+
+def _explain(spark: SparkSession, model: str, kind: str, dataset: str, output: str) -> None:
+    explain = EXPLANATIONS[kind]
+    write_parquet(explain(load_model(spark, model), read_dataset(spark, dataset)), output)
+
+
+def _report(spark: SparkSession, table: str, kind: str, output: str | None = None) -> None:
+    rows = MONITORS[kind](spark, table).read()
+    if output is None:
+        rows.show(truncate=False)
+    else:
+        write_parquet(rows, output)
 
 
 def _setup(
@@ -204,12 +252,7 @@ def _setup(
 
 
 def _evaluate(spark: SparkSession, **arguments) -> None:
-    report = evaluate(spark, **arguments)
-    if (importances := report.importances()) is not None:
-        print("Feature importances")
-        importances.orderBy(F.desc("importance")).show(importances.count(), truncate=False)
-    print("Predictions")
-    report.preview().show()
+    report = evaluate(spark, **arguments, show=print)
     print("Confusion matrix")
     matrix = report.confusion_matrix()
     matrix.orderBy("label").show(len(matrix.columns))

@@ -4,13 +4,15 @@ Writing and reading share their options, so nulls, NaN, microseconds, outer spac
 and line breaks survive the trip. The one loss is that CSV reads empty text back as null.
 """
 
+import json
+import sys
 import urllib.parse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from flowscope.functions.columns import quoted
+from flowscope.functions.columns import column, quoted
 
 FORMATS = ("csv", "json")
 
@@ -18,7 +20,7 @@ _TIME_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     **_TIME_OPTIONS,
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -26,10 +28,13 @@ _CSV_OPTIONS = {
 }
 _JSON_OPTIONS = {**_TIME_OPTIONS, "allowSingleQuotes": "false"}
 
-# Spark's CSV function fails on a text of more fields than this. It also takes U+FFFF for a line
-# end, handing the rest of the text to the next record, and can lose a NUL.
-_MAX_CSV_FIELDS = 20_000
-_CSV_HAZARDS = "\uffff\0"
+# Spark's CSV function has its own ideas about stray quotes. It also takes U+FFFF for a line end,
+# handing the rest of the text to the next record, and can lose a NUL. It is never shown these.
+_CSV_HAZARDS = '"\uffff\0'
+
+# A field runs to the next comma. If it opens with a quote, commas count only after that is closed.
+_CSV_FIELD = ',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
+_QUOTED_CONTENT = r'^"((?:[^"]++|"")*+)"?\z'
 
 
 def check_format(text_format: str) -> None:
@@ -38,16 +43,29 @@ def check_format(text_format: str) -> None:
         raise ValueError(f"Unknown record format {text_format!r}; use one of {FORMATS}")
 
 
-def format_record(record: Column, text_format: str, *, json_nulls: bool = False) -> Column:
-    """Write a struct as text.
+def format_record(schema: StructType, text_format: str, *, json_nulls: bool = False) -> Column:
+    """Write the columns that a schema names as text. Doubles take the fewest digits possible.
 
     CSV keeps an empty field for each null, so later fields never shift. JSON leaves null fields
     out unless ``json_nulls`` is set.
     """
     check_format(text_format)
+    fields = {name: column(name) for name in schema.names}
+    doubles = [field.name for field in schema if isinstance(field.dataType, DoubleType)]
     if text_format == "csv":
-        return F.to_csv(record, _CSV_OPTIONS)
-    return F.to_json(record, {**_JSON_OPTIONS, "ignoreNullFields": str(not json_nulls).lower()})
+        for name in doubles:
+            usual = fields[name].cast("string")
+            fields[name] = F.coalesce(_shorter_spelling(fields[name]), usual).alias(name)
+        return F.to_csv(F.struct(*fields.values()), CSV_OPTIONS)
+
+    options = {**_JSON_OPTIONS, "ignoreNullFields": str(not json_nulls).lower()}
+    text = F.to_json(F.struct(*fields.values()), options)
+    for name in doubles:
+        # Quotes inside JSON text are escaped, so a key with its value can stand nowhere else.
+        key, usual = F.lit(f"{json.dumps(name, ensure_ascii=False)}:"), fields[name].cast("string")
+        wrong = F.when(_may_be_too_long(fields[name]), F.concat(key, usual)).otherwise("")
+        text = F.replace(text, wrong, F.concat_ws("", key, _shorter_spelling(fields[name])))
+    return text
 
 
 def parse_record(text: Column, schema: StructType, text_format: str) -> Column:
@@ -68,11 +86,31 @@ def parse_time(text: Column) -> Column:
     )
 
 
+def _may_be_too_long(value: Column) -> Column:
+    """Whether Java 17 may print a double with spare digits, as it prints 2e23 with seventeen."""
+    size = F.abs(value)
+    return size.between(2.0**53, sys.float_info.max) | ((size > 0) & (size < 1e-3))
+
+
+def _shorter_spelling(value: Column) -> Column:
+    """The shortest E notation that reads back equal; null where Java's own spelling is shortest."""
+
+    def spelled(decimals: Column) -> Column:
+        return F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("E")), value)
+
+    spellings = F.transform(F.sequence(F.lit(0), F.lit(16)), spelled)
+    shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == value), 0)
+    # From 2E+07 to 2.0E7.
+    with_point = F.regexp_replace(shortest, r"^(-?\d)E", "$1.0E")
+    return F.when(_may_be_too_long(value), F.regexp_replace(with_point, r"E\+?(-?)0*", "E$1"))
+
+
 def _parse_csv(text: Column, schema: StructType) -> Column:
-    is_hazardous = F.octet_length(text) >= _MAX_CSV_FIELDS
+    """Split as ``_CSV_FIELD`` says, at any length. Without quotes, that is at every comma."""
+    is_hazardous = F.lit(False)
     for character in _CSV_HAZARDS:
         is_hazardous |= F.contains(text.cast("binary"), F.lit(character.encode()))
-    plainly = F.from_csv(text, schema.toDDL(), _CSV_OPTIONS)
+    plainly = F.from_csv(F.substring_index(text, ",", len(schema)), schema.toDDL(), CSV_OPTIONS)
     return F.when(is_hazardous, _parse_hazardous_csv(text, schema)).otherwise(plainly)
 
 
@@ -80,12 +118,12 @@ def _parse_hazardous_csv(text: Column, schema: StructType) -> Column:
     """Hand Spark only the schema's fields, with their special characters percent-encoded."""
 
     def mask(field: Column) -> Column:
-        inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-        value = F.when(field.like('"%"'), inner).otherwise(field)
-        for character in '%,"' + _CSV_HAZARDS:
+        inner = F.regexp_replace(F.regexp_extract(field, _QUOTED_CONTENT, 1), '""', '"')
+        value = F.when(field.rlike(_QUOTED_CONTENT), inner).otherwise(field)
+        for character in "%," + _CSV_HAZARDS:
             pattern = rf"\u{ord(character):04x}"
             value = F.regexp_replace(value, pattern, urllib.parse.quote(character))
-        return value
+        return F.when(field.rlike(f"[%{_CSV_HAZARDS}]"), value).otherwise(field)
 
     def unmask(record: Column) -> Column:
         unmasked = record
@@ -97,13 +135,16 @@ def _parse_hazardous_csv(text: Column, schema: StructType) -> Column:
     one_field = F.lit(',("(?:[^"]++|"")*+"|[^,]*+)')
     fields = F.slice(F.regexp_extract_all(F.concat(F.lit(","), text), one_field), 1, len(schema))
     masked = F.array_join(F.transform(fields, mask), ",")
-    return F.transform(F.array(F.from_csv(masked, schema.toDDL(), _CSV_OPTIONS)), unmask)[0]
+    return F.transform(F.array(F.from_csv(masked, schema.toDDL(), CSV_OPTIONS)), unmask)[0]
 
 
 def _parse_json(text: Column, schema: StructType) -> Column:
-    # Spark stops reading after the first object. A marker behind the text is only reached if
-    # nothing else follows that object.
-    wrapped = F.concat(F.lit('{"record":'), text, F.lit(',"whole":true}'))
+    # Spark stops reading after the first value. So the text must fit both as the only element of an
+    # array and as a member before a marker, and nothing that follows a value can do both. The first
+    # test also refuses a bare NaN or Infinity.
+    as_array = F.concat(F.lit("["), F.make_valid_utf8(text), F.lit("]"))
+    is_one_value = F.json_array_length(as_array) == 1
+    wrapped = F.when(is_one_value, F.concat(F.lit('{"record":'), text, F.lit(',"whole":true}')))
     layout = StructType().add("record", schema).add("whole", "boolean")
     parsed = F.array(F.from_json(wrapped, layout, _JSON_OPTIONS))
     return F.transform(parsed, lambda outer: F.when(outer["whole"], outer["record"]))[0]

@@ -5,13 +5,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType
 
-from flowscope.functions.columns import all_usable, array_literal, class_name, column
-from flowscope.operators.validation import UnusablePolicy, screen_inputs
+from flowscope.flows import BENIGN
+from flowscope.functions.columns import array_literal, class_name, column
+from flowscope.operators import verdicts
+from flowscope.operators.validation import UnusablePolicy
 
 SCORE_COLUMNS = ("features", "raw_scores", "probability", "prediction")
 
+# How labels spell harmless traffic, in lower case.
+BENIGN_NAMES = ("benign", "normal", "0", "0.0", "false")
+
 
 class Classifier(ABC):
     """A fitted model that predicts ``label_col`` as a position in ``class_names``."""
@@ -21,26 +26,17 @@ class Classifier(ABC):
 
     @abstractmethod
     def inputs(self, rows: DataFrame) -> list[str]:
-        """The columns that must be present and finite for one of these rows to be scored."""
+        """The columns of these rows that the scores depend on."""
+
+    def required_inputs(self, rows: DataFrame) -> list[str]:
+        """The inputs that must be present and finite for one of these rows to be scored."""
+        return self.inputs(rows)
 
     @abstractmethod
     def importances(self, rows: DataFrame) -> DataFrame | None:
         """The ``importance`` of each ``feature`` made from these rows, if the model knows it."""
 
     @abstractmethod
-    def _score_usable(self, rows: DataFrame) -> DataFrame:
-        """Add the score columns to rows whose inputs are all usable."""
-
-    def _score_any(self, rows: DataFrame) -> DataFrame:
-        """Add the score columns, leaving the scores null where an input is unusable."""
-        usable = self.can_score(rows)
-        scored = self._score_usable(rows.where(usable))
-        return scored.unionByName(rows.where(~usable), allowMissingColumns=True)
-
-    def can_score(self, rows: DataFrame) -> Column:
-        """True where no input is null, NaN or infinite."""
-        return all_usable(rows, self.inputs(rows))
-
     def score(self, rows: DataFrame, unusable: UnusablePolicy = "skip") -> DataFrame:
         """Score a table or a stream, without a shuffle.
 
@@ -48,20 +44,39 @@ class Classifier(ABC):
         and the class number ``prediction``. Rows that cannot be scored are skipped, fail the job,
         or are kept with null scores.
         """
-        rows = screen_inputs(rows.drop(*SCORE_COLUMNS), self.inputs(rows), unusable)
-        return self._score_any(rows) if unusable == "keep" else self._score_usable(rows)
+
+    @property
+    def benign_class(self) -> int:
+        """The number of the class that is no attack: the one so named, or else the first."""
+        names = [name.strip().lower() for name in self.class_names]
+        return next((names.index(name) for name in BENIGN_NAMES if name in names), BENIGN)
+
+    def is_alert(self) -> Column:
+        """True where this model has predicted an attack of any kind."""
+        return verdicts.is_alert(self.benign_class)
+
+    def p_attack(self) -> Column:
+        """The probability that this model gives to all kinds of attack together."""
+        attacks = (no for no in range(len(self.class_names)) if no != self.benign_class)
+        return sum((F.get("probability", no) for no in attacks), F.lit(0.0))
 
     def with_known_label(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that belong to one of the model's classes, with its number as ``label``.
 
-        Text labels match class names whatever their case and outer spaces.
+        Numbers match class names by value, and are class numbers only if no name is a number.
+        Other labels match as they are spelled, or else whatever their case and outer spaces.
         """
-        label = column(self.label_col)
-        if isinstance(rows.select(label).schema[0].dataType, StringType):
-            names = array_literal([name.strip(" ").lower() for name in self.class_names], "string")
-            label = F.array_position(names, class_name(label)) - 1
-        known = label.isin(*range(len(self.class_names)))
-        return rows.where(known).withColumn("label", label.cast("int"))
+        label, names = column(self.label_col), array_literal(self.class_names, "string")
+        if isinstance(rows.select(label).schema[0].dataType, NumericType):
+            values = names.try_cast("array<double>")
+            by_value = F.array_position(values, label.cast("double"))
+            place = F.when(F.array_max(values).isNull(), label + 1).otherwise(by_value)
+        else:
+            plain = array_literal([name.strip(" ").lower() for name in self.class_names], "string")
+            exactly = F.nullifzero(F.array_position(names, label.cast("string")))
+            place = F.coalesce(exactly, F.array_position(plain, class_name(label.cast("string"))))
+        known = place.isin(*range(1, len(self.class_names) + 1))
+        return rows.where(known).withColumn("label", (place - 1).cast("int"))
 
 
 def score_side_by_side(

@@ -1,15 +1,16 @@
 """Fitted MLlib pipelines, stored in MLlib's own folder format."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import OneVsRestModel
 from pyspark.ml.feature import RFormulaModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import column, quoted
 from flowscope.models import stages
-from flowscope.models.classifier import Classifier
+from flowscope.models.classifier import SCORE_COLUMNS, Classifier
+from flowscope.operators.validation import UnusablePolicy, screen
 from flowscope.sources.filesystem import Folder
 from flowscope.sources.reports import report_table
 
@@ -17,6 +18,9 @@ from flowscope.sources.reports import report_table
 class PipelineClassifier(Classifier):
     """Any preparation stages followed by a classifier. All column names come from the stages.
 
+    A row is unusable only if a stage cannot take it as the earlier stages have left it, so a
+    pipeline that fills missing values scores the rows that have them.
+
     ``path`` is the folder that the model was loaded from, if it was.
     """
 
@@ -39,11 +43,41 @@ class PipelineClassifier(Classifier):
             self.pipeline.save(draft)
 
     def inputs(self, rows: DataFrame) -> list[str]:
-        return stages.strict_input_columns(self.pipeline.stages, rows.columns)
+        read = stages.columns_behind(lambda blank: self.score(blank).select("features"), rows)
+        return list(dict.fromkeys([*self.required_inputs(rows), *read]))
+
+    def required_inputs(self, rows: DataFrame) -> list[str]:
+        return stages.strict_input_columns(self.pipeline.stages, rows)
+
+    def score(self, rows: DataFrame, unusable: UnusablePolicy = "skip") -> DataFrame:
+        scored, refused = self._transform(rows, unusable)
+
+        def as_array(param: str) -> Column:
+            names = set(stages.param_values(self.classifier, param)) & set(scored.columns)
+            if not names:
+                return F.lit(None).cast("array<double>")
+            return vector_to_array(column(names.pop()))
+
+        def carried(table: DataFrame) -> list[str]:
+            # Of the columns that the stages make on the way, only a derived label is of use later.
+            wanted = {*rows.columns, self.label_col} - set(SCORE_COLUMNS)
+            return [quoted(name) for name in table.columns if name in wanted]
+
+        result = scored.select(
+            *carried(scored),
+            as_array("featuresCol").alias("features"),
+            as_array("rawPredictionCol").alias("raw_scores"),
+            as_array("probabilityCol").alias("probability"),
+            column(self.classifier.getPredictionCol()).cast("int").alias("prediction"),
+        )
+        for unscored in refused:
+            result = result.unionByName(unscored.select(carried(unscored)), allowMissingColumns=True)
+        return result
 
     def feature_names(self, rows: DataFrame) -> list[str]:
         """A name for each entry of the classifier's feature vector, when it scores these rows."""
-        vector = self._transform(rows).schema[self.classifier.getFeaturesCol()]
+        scored, _ = self._transform(rows, "skip")
+        vector = scored.schema[self.classifier.getFeaturesCol()]
         kinds = vector.metadata.get("ml_attr", {}).get("attrs", {}).values()
         names = {entry["idx"]: entry.get("name") for entries in kinds for entry in entries}
         positions = range(self.classifier.numFeatures)
@@ -60,7 +94,7 @@ class PipelineClassifier(Classifier):
         sizes = {"depth": "depth", "n_nodes": "numNodes", "n_ensemble_nodes": "totalNumNodes"}
         return {
             "classifier": type(self.classifier).__name__,
-            "input_cols": stages.input_columns(self.pipeline.stages, rows.columns),
+            "input_cols": self.inputs(rows),
             "label_col": self.label_col,
             "prediction_col": self.classifier.getPredictionCol(),
             "n_classes": len(self.class_names),
@@ -77,32 +111,35 @@ class PipelineClassifier(Classifier):
             return len(self.classifier.models)
         return self.classifier.numClasses
 
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        """Apply the stages without numbering text labels, which fails on null and unseen ones."""
+    def _transform(
+        self, rows: DataFrame, unusable: UnusablePolicy
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows after all stages and, if they are to be kept, those that each one refused."""
+        rows, refused = self._as_input(rows), []
+        # Numbering the labels is left out, since it would fail on null and unseen ones.
         indexer = stages.label_indexer(self.pipeline.stages)
-        for stage in self.pipeline.stages:
-            if isinstance(stage, RFormulaModel):
-                unlabelled = rows.withColumnRenamed(self.label_col, "_label")
-                rows = stage.transform(unlabelled).withColumnRenamed("_label", self.label_col)
-            elif stage is not indexer:
-                rows = stage.transform(rows)
+        for stage in (stage for stage in self.pipeline.stages if stage is not indexer):
+            accepted = stages.accepted_by(stage, rows)
+            if accepted is not None and unusable == "keep":
+                refused.append(rows.where(~accepted))
+                rows = rows.where(accepted)
+            elif accepted is not None:
+                complaint = f"A row has a null, NaN, infinite or unknown input to {stage.uid}"
+                rows = screen(rows, accepted, unusable, complaint)
+            rows = self._apply(stage, rows)
+        return rows, refused
+
+    def _as_input(self, rows: DataFrame) -> DataFrame:
+        """Drop what an earlier model left in the way, and turn ready-made features into a vector."""
+        made = {name for stage in self.pipeline.stages for name in stages.declared_outputs(stage)}
+        rows, features = rows.drop(*made), self.classifier.getFeaturesCol()
+        if dict(rows.dtypes).get(features, "").startswith("array"):
+            vector = F.when(column(features).isNotNull(), array_to_vector(column(features)))
+            return rows.withColumn(features, vector)
         return rows
 
-    def _score_usable(self, rows: DataFrame) -> DataFrame:
-        scored = self._transform(rows)
-
-        def as_array(param: str) -> Column:
-            names = set(stages.param_values(self.classifier, param)) & set(scored.columns)
-            if not names:
-                return F.lit(None).cast("array<double>")
-            return vector_to_array(column(names.pop()))
-
-        # Of the columns that the stages make on the way, only a derived label is of use later.
-        wanted = {*rows.columns, self.label_col}
-        return scored.select(
-            *(quoted(name) for name in scored.columns if name in wanted),
-            as_array("featuresCol").alias("features"),
-            as_array("rawPredictionCol").alias("raw_scores"),
-            as_array("probabilityCol").alias("probability"),
-            column(self.classifier.getPredictionCol()).cast("int").alias("prediction"),
-        )
+    def _apply(self, stage: Transformer, rows: DataFrame) -> DataFrame:
+        if not isinstance(stage, RFormulaModel):
+            return stage.transform(rows)
+        unlabelled = rows.withColumnRenamed(self.label_col, "_label")
+        return stage.transform(unlabelled).withColumnRenamed("_label", self.label_col)

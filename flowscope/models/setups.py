@@ -27,6 +27,8 @@ from flowscope.sources.filesystem import Folder
 Search = CrossValidator | TrainValidationSplit
 Setup = Pipeline | Search
 
+DEFAULT_BINS = 32
+
 
 def over_features(
     classifier: Estimator, features: Sequence[str] = FEATURES, categories: Sequence[str] = ()
@@ -34,7 +36,7 @@ def over_features(
     """A classifier over numeric ``features`` and unordered ``categories``.
 
     Categories are learned in training and saved with the model. Null and unseen values share one
-    extra category.
+    extra category. A tree's ``maxBins`` must exceed the number of values of each category.
     """
     codes = [f"{name}_code" for name in categories]
     numbers = [name for name in features if name not in categories]
@@ -50,10 +52,14 @@ def decision_tree(
     *,
     categories: Sequence[str] = (),
     max_depth: int = 8,
+    max_bins: int = DEFAULT_BINS,
     seed: int = DEFAULT_SEED,
 ) -> Pipeline:
-    """One tree that splits by Gini impurity: the model that is easiest to read."""
-    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=seed)
+    """One tree that splits by Gini impurity: the model that is easiest to read.
+
+    ``max_bins`` limits both the candidate thresholds of a number and the values of a category.
+    """
+    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed)
     return over_features(tree, features, categories)
 
 

@@ -3,22 +3,33 @@
 This applies to fitted and unfitted stages alike. The last stage is the classifier.
 """
 
-import re
-from collections.abc import Sequence
+import functools
+import itertools
+import operator
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import (
+    FeatureHasher,
     Imputer,
     ImputerModel,
+    RFormula,
     RFormulaModel,
     StringIndexer,
     StringIndexerModel,
-    VectorAssembler,
 )
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Params
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+from flowscope.functions.columns import array_literal, column, is_floating, quoted, usable_sql
 
 _INPUT_PARAMS = ("inputCol", "inputCols", "featuresCol")
-_OUTPUT_PARAMS = ("outputCol", "outputCols")
-_TEXT_PARAMS = ("statement", "formula")
+_OUTPUT_PARAMS = ("outputCol", "outputCols", "rawPredictionCol", "probabilityCol", "predictionCol")
+_FORMULAS = (RFormula, RFormulaModel)
 
 
 def param_values(stage: Params, *params: str) -> list[str]:
@@ -32,7 +43,7 @@ def param_values(stage: Params, *params: str) -> list[str]:
 
 
 def label_indexer(stages: Sequence[Params]) -> StringIndexer | StringIndexerModel | None:
-    """The stage that turns a text label into the classifier's class numbers, if there is one."""
+    """The stage that turns a label into the classifier's class numbers, if there is one."""
     for stage in stages[:-1]:
         is_indexer = isinstance(stage, (StringIndexer, StringIndexerModel))
         if is_indexer and stage.getOutputCol() == stages[-1].getLabelCol():
@@ -52,7 +63,7 @@ def label_column(stages: Sequence[Params]) -> str:
 
 
 def learned_class_names(stages: Sequence[Params]) -> list[str] | None:
-    """The text labels that fitted stages have numbered, if the label is text."""
+    """The labels, as text, in the order in which a fitted stage has numbered them, if one has."""
     if indexer := label_indexer(stages):
         return indexer.labels
     for stage in stages:
@@ -64,33 +75,82 @@ def learned_class_names(stages: Sequence[Params]) -> list[str] | None:
     return None
 
 
-def input_columns(stages: Sequence[Params], available: Sequence[str]) -> list[str]:
-    """The columns, among those available, that the features are made from."""
-    return list(_read_columns(stages, available))
+def declared_inputs(stage: Params, rows: DataFrame) -> list[str]:
+    """The columns that a stage names as its inputs, when given these rows. SQL names none."""
+    if not isinstance(stage, _FORMULAS):
+        return param_values(stage, *_INPUT_PARAMS)
+    # The Python classes do not expose which columns a formula such as "label ~ ." stands for.
+    if isinstance(stage, RFormulaModel):
+        formula = stage._java_obj.resolvedFormula()
+    else:
+        parser = rows.sparkSession._jvm.org.apache.spark.ml.feature.RFormulaParser
+        formula = parser.parse(stage.getFormula()).resolve(rows._jdf.schema())
+    return list(dict.fromkeys(name for term in _items(formula.terms()) for name in _items(term)))
+
+
+def declared_outputs(stage: Params) -> list[str]:
+    """The columns that a stage names as those it adds. SQL names none."""
+    return param_values(stage, *(["featuresCol"] if isinstance(stage, _FORMULAS) else _OUTPUT_PARAMS))
+
+
+def accepted_by(stage: Params, rows: DataFrame) -> Column | None:
+    """Which of the rows that reach a stage it can take; ``None`` if it takes them all.
+
+    A stage that fills or keeps invalid values takes every row, and one that skips them refuses just
+    what it would skip. Any other needs its inputs present and finite, and its categories known.
+    """
+    policy, conditions = _invalid_policy(stage), []
+    for no, name in enumerate(declared_inputs(stage, rows)):
+        field = _field(rows, name)
+        if policy == "keep" or field is None:
+            continue
+        if policy == "skip" and is_floating(field):
+            conditions.append(column(name).isNotNull() & ~F.isnan(column(name)))
+        else:
+            conditions.append(F.expr(usable_sql(field)))
+        if isinstance(stage, StringIndexerModel):
+            known = array_literal(list(stage.labelsArray[no]), "string")
+            conditions.append(F.array_contains(known, column(name).cast("string")))
+        if isinstance(stage, Estimator) and isinstance(field.dataType, VectorUDT):
+            values = vector_to_array(column(name))
+            conditions.append(F.forall(values, lambda value: F.abs(value) < float("inf")))
+    return functools.reduce(operator.and_, conditions) if conditions else None
+
+
+def strict_input_columns(stages: Sequence[Params], rows: DataFrame) -> list[str]:
+    """The columns of the data that go unchanged into a stage that needs them present and finite."""
+    own, strict = {name.lower(): name for name in rows.columns}, []
+    own.pop(label_column(stages).lower(), None)
+    # A stage that declares no outputs, such as SQL, may have repaired any column.
+    for stage in itertools.takewhile(declared_outputs, stages):
+        if _invalid_policy(stage) == "error":
+            strict += filter(None, (own.get(name.lower()) for name in declared_inputs(stage, rows)))
+        for name in declared_outputs(stage):
+            own.pop(name.lower(), None)
+    return list(dict.fromkeys(strict))
 
 
-def strict_input_columns(stages: Sequence[Params], available: Sequence[str]) -> list[str]:
-    """The input columns in which the pipeline cannot cope with a missing value."""
-    return [name for name, strict in _read_columns(stages, available).items() if strict]
+def columns_behind(derive: Callable[[DataFrame], DataFrame], rows: DataFrame) -> list[str]:
+    """The columns of the rows that a derived table depends on, as Spark's optimizer finds them."""
+    spark = rows.sparkSession
+    blank = spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema.toNullable())
+    read, pending = set(), [derive(blank)._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        step = pending.pop()
+        read.update(attribute.name() for attribute in _items(step.references().toSeq()))
+        pending += _items(step.children())
+    return [name for name in rows.columns if name in read]
 
 
-def _read_columns(stages: Sequence[Params], available: Sequence[str]) -> dict[str, bool]:
-    own = {name.lower(): name for name in available}
-    own.pop(label_column(stages).lower(), None)
-    strict_by_name: dict[str, bool] = {}
-    for stage in stages:
-        # SQL and formula stages declare no inputs; they read the columns that their text names.
-        words = re.findall(r"`([^`]+)`|(\w+)", " ".join(param_values(stage, *_TEXT_PARAMS)))
-        for word in param_values(stage, *_INPUT_PARAMS) + ["".join(match) for match in words]:
-            if name := own.get(word.lower()):
-                strict_by_name[name] = strict_by_name.get(name, False) or not _fills_gaps(stage)
-        for name in param_values(stage, *_OUTPUT_PARAMS):
-            own.pop(name.lower(), None)
-    return strict_by_name
+def _invalid_policy(stage: Params) -> str:
+    if isinstance(stage, (Imputer, ImputerModel, FeatureHasher)):
+        return "keep"
+    return "".join(param_values(stage, "handleInvalid")) or "error"
+
+
+def _field(rows: DataFrame, name: str) -> StructField | None:
+    return next((field for field in rows.schema if field.name.lower() == name.lower()), None)
 
 
-def _fills_gaps(stage: Params) -> bool:
-    if isinstance(stage, VectorAssembler):
-        return False
-    is_imputer = isinstance(stage, (Imputer, ImputerModel))
-    return is_imputer or param_values(stage, "handleInvalid") == ["keep"]
+def _items(scala_sequence) -> list:
+    return [scala_sequence.apply(no) for no in range(scala_sequence.size())]

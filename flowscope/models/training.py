@@ -5,16 +5,25 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, TrainValidationSplitModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowscope.flows import FLOW_KEY
 from flowscope.functions.columns import all_usable, column, quoted
 from flowscope.models import stages
+from flowscope.models.guards import guarded, unguarded
 from flowscope.models.pipelines import PipelineClassifier
 from flowscope.models.setups import Search, Setup, pipeline_of
-from flowscope.operators.partitioning import spread
+from flowscope.operators.partitioning import laid_out
 from flowscope.sources.reports import report_table
 from flowscope.sources.scratch import cached
 
+# MLlib samples split candidates and bootstrap weights per partition, so their number is part of
+# what defines a model, like the seed. Allow about one partition per million rows.
+PARTITIONS_SETTING = "spark.flowscope.fit.partitions"
+DEFAULT_PARTITIONS = 8
+
+_FOLD = "_fold"
 _TRAINING_PARAMS = ("featuresCol", "labelCol", "weightCol", "validationIndicatorCol", "foldCol")
 
 
@@ -63,10 +72,11 @@ def with_search_settings(setup: Setup, folds: int = 2, parallelism: int = 1) ->
 def usable_rows(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> DataFrame:
     """The rows that a setup can learn from: their inputs are usable and their label is a class.
 
+    Inputs that a stage derives or may repair are screened later, during the fit.
     Numeric classes count from 0, and stay below ``n_classes`` if that is given.
     """
     steps = pipeline_of(setup).getStages()
-    rows = rows.where(all_usable(rows, stages.strict_input_columns(steps, rows.columns)))
+    rows = rows.where(all_usable(rows, stages.strict_input_columns(steps, rows)))
     label = stages.label_column(steps)
     label_type = {name.lower(): kind for name, kind in rows.dtypes}.get(label.lower())
     if label_type is None:
@@ -82,24 +92,41 @@ def usable_rows(setup: Setup, rows: DataFrame, n_classes: int | None = None) ->
     return rows.where(column(label).isin(*range(n_classes))).withMetadata(label, classes)
 
 
-def fit(setup: Setup, rows: DataFrame, n_classes: int | None = None) -> Fit:
-    """Fit a setup on its usable rows. Of a search, the winner is refitted on all of them."""
+def possible_inputs(setup: Setup, rows: DataFrame) -> list[str]:
+    """The columns that a setup may read: all of them if a stage, such as SQL, declares nothing."""
+    steps = pipeline_of(setup).getStages()
+    if not all(map(stages.declared_outputs, steps)):
+        return rows.columns
+    declared = (name for step in steps for name in stages.declared_inputs(step, rows))
+    read = {name.lower() for name in (*declared, stages.label_column(steps), *_training_columns(setup))}
+    return [name for name in rows.columns if name.lower() in read]
+
+
+def fit(
+    setup: Setup, rows: DataFrame, n_classes: int | None = None, partitions: int | None = None
+) -> Fit:
+    """Fit a setup on its usable rows. Of a search, the winner is refitted on all of them.
+
+    The rows are dealt by their content into ``partitions`` tasks, by default as many as
+    ``PARTITIONS_SETTING`` says. The same rows, seed and number give the same model on any cluster.
+    """
     rows = usable_rows(setup, rows, n_classes)
     if rows.isEmpty():
         raise NothingToLearn("No row has both a label and usable inputs")
 
+    default = rows.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS))
     preparation, examples, estimator = _prepare(setup, rows)
-    # Folds and bootstrap samples are drawn by row position, so a retry must see the same order.
-    with cached(spread(examples, fixed_order=True)) as examples:
-        n_rows = examples.count()
+    with cached(laid_out(examples, partitions or int(default))) as examples:
+        if not (n_rows := examples.count()):
+            raise NothingToLearn("The setup's stages leave no row with usable inputs")
         fitted = estimator.fit(examples)
 
     candidates = []
     if isinstance(setup, Search):
         fitted, candidates = fitted.bestModel, _candidates(setup, fitted)
     last_stages = fitted.stages if isinstance(fitted, PipelineModel) else [fitted]
-    model = PipelineClassifier(rows.sparkSession, PipelineModel([*preparation, *last_stages]))
-    return Fit(model, n_rows, candidates)
+    pipeline = PipelineModel(unguarded([*preparation, *last_stages]))
+    return Fit(PipelineClassifier(rows.sparkSession, pipeline), n_rows, candidates)
 
 
 def _prepare(setup: Setup, rows: DataFrame) -> tuple[list[Transformer], DataFrame, Estimator]:
@@ -107,15 +134,29 @@ def _prepare(setup: Setup, rows: DataFrame) -> tuple[list[Transformer], DataFram
 
     MLlib reads its input several times per fit, and would make the feature vectors anew each time.
     """
-    if _must_search_whole_pipeline(setup):
-        return [], rows, setup
-    *steps, classifier = pipeline_of(setup).getStages()
+    *steps, classifier = guarded(pipeline_of(setup).getStages())
     preparation = Pipeline(stages=steps).fit(rows)
-    vectors = preparation.transform(rows).select(*map(quoted, _training_columns(setup)))
-    estimator = _with_room_for_categories(classifier, vectors)
+    wanted = [quoted(name) for name in _training_columns(setup)]
+    if _must_search_whole_pipeline(setup):
+        read = stages.columns_behind(lambda blank: preparation.transform(blank).select(wanted), rows)
+        applied, estimator = [], Pipeline(stages=[*steps, classifier])
+        columns = [quoted(name) for name in read]
+    else:
+        applied, estimator = preparation.stages, classifier
+        rows, columns = preparation.transform(rows), wanted
+
     if isinstance(setup, Search):
         estimator = setup.copy().setEstimator(estimator)
-    return preparation.stages, vectors, estimator
+    if isinstance(setup, CrossValidator) and not setup.getFoldCol():
+        estimator.setFoldCol(_FOLD)
+        columns = [*columns, _fold(setup, [FLOW_KEY] if FLOW_KEY in rows.columns else columns)]
+    return applied, rows.select(columns), estimator
+
+
+def _fold(search: CrossValidator, key: list[str]) -> Column:
+    """A fold by the hash of the key, so that a flow is never tested on a model that saw its copy."""
+    number = F.pmod(F.xxhash64(F.lit(search.getSeed()), *key), search.getNumFolds())
+    return number.cast("int").alias(_FOLD)
 
 
 def _must_search_whole_pipeline(setup: Setup) -> bool:
@@ -135,16 +176,6 @@ def _training_columns(setup: Setup) -> list[str]:
     return list(dict.fromkeys(names))
 
 
-def _with_room_for_categories(classifier: Estimator, vectors: DataFrame) -> Estimator:
-    """A tree needs a bin for each value of a category; how many is known only from the data."""
-    metadata = vectors.schema[classifier.getFeaturesCol()].metadata
-    categories = metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
-    if not categories or not classifier.hasParam("maxBins"):
-        return classifier
-    needed = max(entry.get("num_vals") or len(entry["vals"]) for entry in categories)
-    return classifier.copy({classifier.maxBins: max(classifier.getMaxBins(), needed)})
-
-
 def _candidates(
     search: Search, fitted: CrossValidatorModel | TrainValidationSplitModel
 ) -> list[Candidate]:

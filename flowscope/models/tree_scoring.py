@@ -122,7 +122,8 @@ def _double_sql(value: float) -> str:
 
 
 def _walked(rows: DataFrame, inputs: Sequence[str], trees: Sequence[Tree]) -> DataFrame:
-    forest = rows.sparkSession.sparkContext.broadcast([_arrays(tree, len(trees)) for tree in trees])
+    arrays = [tree_arrays(tree, len(trees)) for tree in trees]
+    forest = rows.sparkSession.sparkContext.broadcast(arrays)
     n_inputs = len(inputs)
 
     @F.arrow_udf("array<double>")
@@ -145,7 +146,7 @@ def _walked(rows: DataFrame, inputs: Sequence[str], trees: Sequence[Tree]) -> Da
     return rows.withColumn("raw_scores", F.explode(F.array(raw_scores(feature_array(inputs)))))
 
 
-def _arrays(tree: Tree, n_trees: int) -> tuple[np.ndarray, ...]:
+def tree_arrays(tree: Tree, n_trees: int) -> tuple[np.ndarray, ...]:
     """The tree's features, thresholds, children and votes, indexed densely with the root at 0."""
     index = {node_no: position for position, node_no in enumerate(sorted(tree.nodes))}
     nodes = [tree.nodes[node_no] for node_no in index]

@@ -16,10 +16,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowscope.models.classifier import Classifier
+from flowscope.functions.columns import all_usable
+from flowscope.models.classifier import SCORE_COLUMNS, Classifier
 from flowscope.models.importances import tree_importances
 from flowscope.models.tree_scoring import Node, Tree, with_raw_scores
-from flowscope.operators.validation import feature_array
+from flowscope.operators.validation import UnusablePolicy, feature_array, screen_inputs
 from flowscope.sources.filesystem import Folder
 
 MODELS_SCHEMA = (
@@ -107,13 +108,13 @@ class TreeModel(Classifier):
     def importances(self, rows: DataFrame) -> DataFrame:
         return self._store.importances().select("feature", "importance")
 
-    def _score_usable(self, rows: DataFrame) -> DataFrame:
-        return self._with_verdict(with_raw_scores(rows, self.input_cols, self.trees))
-
-    def _score_any(self, rows: DataFrame) -> DataFrame:
-        raw_scores = F.when(self.can_score(rows), F.col("raw_scores"))
+    def score(self, rows: DataFrame, unusable: UnusablePolicy = "skip") -> DataFrame:
+        rows = screen_inputs(rows.drop(*SCORE_COLUMNS), self.input_cols, unusable)
         scored = with_raw_scores(rows, self.input_cols, self.trees)
-        return self._with_verdict(scored.withColumn("raw_scores", raw_scores))
+        if unusable == "keep":
+            raw_scores = F.when(all_usable(rows, self.input_cols), F.col("raw_scores"))
+            scored = scored.withColumn("raw_scores", raw_scores)
+        return self._with_verdict(scored)
 
     def _with_verdict(self, scored: DataFrame) -> DataFrame:
         raw = [f"raw_scores[{no}]" for no in range(len(self.class_names))]

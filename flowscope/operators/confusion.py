@@ -11,9 +11,9 @@ from flowscope.flows import BENIGN
 from flowscope.functions.columns import ratio_or_zero, sum_where
 
 
-def outcome_counts(weight: Column | str) -> list[Column]:
-    """Aggregates ``tn``, ``fp``, ``fn`` and ``tp``, where any class but benign is an attack."""
-    attack, flagged = F.col("label") != BENIGN, F.col("prediction") != BENIGN
+def outcome_counts(weight: Column | str, benign: int = BENIGN) -> list[Column]:
+    """Aggregates ``tn``, ``fp``, ``fn`` and ``tp``, where any class but ``benign`` is an attack."""
+    attack, flagged = F.col("label") != benign, F.col("prediction") != benign
     return [
         sum_where(~attack & ~flagged, weight).alias("tn"),
         sum_where(~attack & flagged, weight).alias("fp"),
@@ -79,9 +79,9 @@ class Confusion:
             .select(*self.by, "actual", "predicted", "n_rows")
         )
 
-    def outcomes(self) -> DataFrame:
+    def outcomes(self, benign: int = BENIGN) -> DataFrame:
         """``tn``, ``fp``, ``fn`` and ``tp`` of each group."""
-        return self.cells.groupBy(*self.by).agg(*outcome_counts("n_rows"))
+        return self.cells.groupBy(*self.by).agg(*outcome_counts("n_rows", benign))
 
     def class_counts(self) -> DataFrame:
         """``n_actual``, ``n_predicted`` and ``n_correct`` of each class, actual or predicted."""

@@ -13,6 +13,9 @@ from flowscope.operators.ordering import ROWS_PER_RANGE, running_totals
 from flowscope.operators.profiling import MAX_SKETCHES
 from flowscope.sources.scratch import materialize
 
+# 32 MB of doubles. More cuts than this, from thousands of groups, meet the scores in a shuffle.
+MAX_BROADCAST_CUTS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Curve:
@@ -77,13 +80,14 @@ class Curve:
         n_cuts = max(n_points // 2, 2)
         shares = array_literal([no / (n_cuts - 1) for no in range(n_cuts)], "double")
         scores = scores.select(*by, "label", "score", group_key(by).alias("_group"))
-        # Stored, so that Spark knows the size of the cuts when it chooses how to join them.
         cuts = materialize(
             scores.where(F.col("label") == ATTACK)
             .coalesce(MAX_SKETCHES)
             .groupBy("_group")
             .agg(F.percentile_approx("score", shares, 10 * n_cuts).alias("_cuts"))
         )
+        if cuts.count() * n_cuts <= MAX_BROADCAST_CUTS:
+            cuts = F.broadcast(cuts)
         ranked = scores.join(cuts, "_group", "left").withColumn("_below", F.lit(0))
         below, score = F.col("_below"), F.col("score")
         # A binary search for the number of cuts below the score.

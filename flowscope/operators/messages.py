@@ -11,7 +11,7 @@ from flowscope.functions.record_text import format_record, parse_record
 
 def encode(records: DataFrame, text_format: str, *, json_nulls: bool = False) -> DataFrame:
     """Turn each row into one ``payload`` text with all its columns, in their order."""
-    text = format_record(F.struct("*"), text_format, json_nulls=json_nulls)
+    text = format_record(records.schema, text_format, json_nulls=json_nulls)
     return records.select(text.alias("payload"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import array_literal, group_key, quoted
-from flowscope.sources.scratch import materialize
+from flowscope.sources.scratch import kept_at, materialize
 
 ROWS_PER_RANGE = 100_000
 
@@ -91,17 +91,19 @@ class NumberedRows:
     """A table sorted once and stored, with its rows numbered from 1 without gaps.
 
     Storing the order makes the numbers the same in every later pass, also after an executor is
-    lost. Rows that tie take consecutive numbers.
+    lost. Rows that tie take consecutive numbers. With a ``path``, the order is kept there and
+    found again by later runs.
     """
 
-    def __init__(self, rows: DataFrame, order: Column):
+    def __init__(self, rows: DataFrame, order: Column, path: str | None = None):
         self._columns = [quoted(name) for name in rows.columns]
         # Sorting by the source partition as well spreads a flood of ties over several ranges.
-        self._stored = materialize(
+        ordered = (
             rows.withColumns({"_order": order, "_source": F.spark_partition_id()})
             .orderBy("_order", "_source")
             .select(*self._columns, F.monotonically_increasing_id().alias("_slot"))
         )
+        self._stored = materialize(ordered) if path is None else kept_at(path, ordered)
         # One summary per stored file, however many rows the files hold.
         self._files = sorted(
             self._stored.groupBy("_metadata.file_name")

@@ -8,22 +8,32 @@ from flowscope.functions.columns import quoted
 # With fewer rows than this, starting a task takes longer than its work.
 MIN_ROWS_PER_TASK = 8_000
 
+# Copies of one row go to their partitions in lots of this many, so that they cannot fill one.
+_COPIES_PER_LOT = 1_000
 
-def spread(rows: DataFrame, n_rows: int | None = None, *, fixed_order: bool = False) -> DataFrame:
-    """Repartition rows that would leave cores idle. With enough partitions they are not touched.
 
-    They are counted unless ``n_rows`` is known. With ``fixed_order``, a partition that has to be
-    computed again has its rows in the same order as before.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = rows.rdd.getNumPartitions()
-    if n_partitions >= cores:
-        return rows
-    wanted = min(cores, (rows.count() if n_rows is None else n_rows) // MIN_ROWS_PER_TASK)
+def spread(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Repartition rows that would leave cores idle. Only for work whose result ignores the layout."""
+    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
     # A shuffle pays only if it at least doubles the tasks.
-    if wanted < 2 * max(n_partitions, 1):
-        return rows
-    rows = rows.repartition(wanted)
-    if fixed_order:
-        rows = rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
-    return rows
+    return rows.repartition(wanted) if wanted >= 2 * max(rows.rdd.getNumPartitions(), 1) else rows
+
+
+def laid_out(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Deal rows into partitions, and order them there, by their content alone.
+
+    The layout is the same whatever files, cores or retried tasks the rows came from.
+    """
+    columns = [quoted(name) for name in rows.columns]
+    place = F.xxhash64(*columns, "_left")
+    copies_left = F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_LOT))
+    lot = F.array_repeat(F.lit(0), F.least("_left", F.lit(_COPIES_PER_LOT)).cast("int"))
+    return (
+        rows.groupBy(columns)
+        .agg(F.count("*").alias("_copies"))
+        .select(*columns, F.explode(copies_left).alias("_left"))
+        .repartition(n_partitions, place)
+        .sortWithinPartitions(place)
+        .select(*columns, F.explode(lot).alias("_copy"))
+        .drop("_copy")
+    )

@@ -35,10 +35,17 @@ def shuffle_rows(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> Numbere
     return NumberedRows(rows, seeded_hash(key, seed))
 
 
-def limit_rows(rows: DataFrame, limit: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The first ``limit`` rows of the shuffled order; all rows for a limit of 0 or less."""
+def limit_rows(
+    rows: DataFrame, limit: int, key: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The first ``limit`` rows of the order shuffled by ``key``; all rows for a limit of 0 or less.
+
+    Without a key they are whichever come first, which also works on a stream, across its batches.
+    """
     if limit <= 0:
         return rows
+    if key is None:
+        return rows.limit(limit)
     if limit <= MAX_TOP_ROWS:
         return rows.coalesce(_MAX_TOP_PARTITIONS).orderBy(seeded_hash(key, seed)).limit(limit)
     return shuffle_rows(rows, key, seed).between(1, limit).drop("row_no")

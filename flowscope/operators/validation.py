@@ -34,18 +34,23 @@ def filter_required(records: DataFrame, schema: StructType) -> DataFrame:
     return records.where(all_present(required_fields(schema)))
 
 
-def screen_inputs(rows: DataFrame, inputs: Sequence[str], unusable: UnusablePolicy) -> DataFrame:
-    """Keep, skip or fail on the rows in which one of the inputs is null, NaN or infinite."""
+def screen(rows: DataFrame, usable: Column, unusable: UnusablePolicy, complaint: str) -> DataFrame:
+    """Keep, skip or fail on the rows that are not ``usable``."""
     if unusable == "keep":
         return rows
     if unusable == "skip":
-        return rows.where(all_usable(rows, inputs))
+        return rows.where(usable)
     if unusable == "error":
-        complaint = F.lit(f"A row has a null, NaN or infinite value in one of {list(inputs)}")
-        return rows.where(F.assert_true(all_usable(rows, inputs), complaint).isNull())
+        return rows.where(F.assert_true(usable, F.lit(complaint)).isNull())
     raise ValueError(f"unusable must be 'keep', 'skip' or 'error', not {unusable!r}")
 
 
+def screen_inputs(rows: DataFrame, inputs: Sequence[str], unusable: UnusablePolicy) -> DataFrame:
+    """Keep, skip or fail on the rows in which one of the inputs is null, NaN or infinite."""
+    complaint = f"A row has a null, NaN or infinite value in one of {list(inputs)}"
+    return screen(rows, all_usable(rows, inputs), unusable, complaint)
+
+
 def feature_array(inputs: Sequence[str]) -> Column:
     """The inputs as an array of doubles in the given order, with NaN in place of null."""
     values = (f"coalesce(double({quoted(name)}), double('NaN'))" for name in inputs)
@@ -61,11 +66,14 @@ def assemble_features(
     )
 
 
-def rejected_records(records: DataFrame, schema: StructType, inputs: Sequence[str]) -> DataFrame:
+def rejected_records(
+    records: DataFrame, schema: StructType, inputs: Sequence[str], is_scored: Column | None = None
+) -> DataFrame:
     """Keep the records that cannot be scored, with the ``reason`` and the ``field_name``.
 
     The reason is the first that applies: ``unreadable`` if no field has a value,
     ``missing_required``, or ``unusable_input``. The field is the first such one in schema order.
+    ``is_scored`` also catches records whose fault lies in a derived input, and so in no one field.
     """
     required = required_fields(schema)
     features = [field for field in schema if field.name.lower() in map(str.lower, inputs)]
@@ -75,7 +83,7 @@ def rejected_records(records: DataFrame, schema: StructType, inputs: Sequence[st
         {
             "unreadable": all_missing(schema.names),
             "missing_required": ~all_present(required),
-            "unusable_input": ~all_usable(records, inputs),
+            "unusable_input": ~(all_usable(records, inputs) if is_scored is None else is_scored),
         }
     )
     field_name = F.when(F.col("reason") != "unreadable", F.coalesce(missing, unusable))

@@ -13,13 +13,13 @@ _PROBABILITY_MARGIN = 1e-15
 
 
 def p_attack(probability: str = "probability") -> Column:
-    """The probability that a binary model gives to an attack."""
+    """The probability of an attack, from a binary model whose class numbers are the labels."""
     return F.get(probability, ATTACK)
 
 
-def is_alert() -> Column:
-    """True where the prediction is an attack of any kind."""
-    return F.col("prediction") != BENIGN
+def is_alert(benign: int = BENIGN) -> Column:
+    """True where the prediction is any class but the ``benign`` one."""
+    return F.col("prediction") != benign
 
 
 def confidence() -> Column:
@@ -76,29 +76,29 @@ def calibration(verdicts: DataFrame, by: Sequence[str], n_bands: int = 10) -> Da
     )
 
 
-def flagged_shares(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """How many of each group's flows a binary model flags, and how suspicious it finds them."""
+def flagged_shares(scored: DataFrame, by: Sequence[str], benign: int = BENIGN) -> DataFrame:
+    """How many of each group's flows a model flags, and how suspicious it finds them."""
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_flows"),
-        F.count_if(is_alert()).alias("n_flagged"),
-        (F.count_if(is_alert()) / F.count("*")).alias("flagged_share"),
-        F.avg(p_attack()).alias("mean_p_attack"),
+        F.count_if(is_alert(benign)).alias("n_flagged"),
+        (F.count_if(is_alert(benign)) / F.count("*")).alias("flagged_share"),
+        F.avg(1 - F.get("probability", benign)).alias("mean_p_attack"),
     )
 
 
-def alerts_by_source(scored: DataFrame) -> DataFrame:
+def alerts_by_source(scored: DataFrame, benign: int = BENIGN) -> DataFrame:
     """Sum up each source address that raised an alert: how often, at how many targets, and when.
 
     The distinct count is shuffled by source and target, so a busy gateway spreads over all tasks.
     """
-    alert_time = F.when(is_alert(), F.col("started_at"))
+    alert_time = F.when(is_alert(benign), F.col("started_at"))
     return (
         scored.where(F.col("src_addr").isNotNull())
         .groupBy("src_addr")
         .agg(
             F.count("*").alias("n_flows"),
-            F.count_if(is_alert()).alias("n_alerts"),
-            F.count_distinct(F.when(is_alert(), F.col("dst_addr"))).alias("n_targets"),
+            F.count_if(is_alert(benign)).alias("n_alerts"),
+            F.count_distinct(F.when(is_alert(benign), F.col("dst_addr"))).alias("n_targets"),
             F.min(alert_time).alias("first_at"),
             F.max(alert_time).alias("last_at"),
         )

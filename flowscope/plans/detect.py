@@ -14,7 +14,6 @@ from flowscope.models.classifier import Classifier, predicted_name
 from flowscope.models.loading import load_model
 from flowscope.operators.messages import encode
 from flowscope.operators.validation import rejected_records
-from flowscope.operators.verdicts import is_alert, p_attack
 from flowscope.sources.datasets import stream_dataset
 from flowscope.sources.schemas import load_schema
 from flowscope.sources.scratch import scratch_path
@@ -93,7 +92,8 @@ def publish_alerts(
     Only those messages reach the second model, which names the likely family where it can.
     """
     flow = (*MESSAGE_KEY, FLOW_KEY, "started_at", "src_addr", "dst_addr", "dst_port")
-    attacks = feed.scored_by(detector).where(is_alert()).withColumn("p_attack", p_attack())
+    attacks = feed.scored_by(detector).where(detector.is_alert())
+    attacks = attacks.withColumn("p_attack", detector.p_attack())
     alerts = family_model.score(attacks, unusable="keep").select(
         *flow, "p_attack", predicted_name(family_model).alias("predicted_family")
     )
@@ -105,7 +105,9 @@ def quarantine(
 ) -> StreamingQuery:
     """Append each message that detection drops to a table, with its bytes and the reason."""
     records = feed.stream()
-    rejected = rejected_records(records, feed.schema, model.inputs(records))
+    scored = model.score(records, unusable="keep")
+    inputs, is_scored = model.required_inputs(records), scored["prediction"].isNotNull()
+    rejected = rejected_records(scored, feed.schema, inputs, is_scored)
     kept = rejected.select(*MESSAGE_KEY, "sent_at", "payload", "reason", "field_name")
     return sinks.to_table(kept, output, follow=follow)
 

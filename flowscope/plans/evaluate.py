@@ -1,5 +1,7 @@
 """The evaluation job: how well a saved model does on a labelled dataset."""
 
+import logging
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from flowscope.sources.datasets import read_parquet
 from flowscope.sources.schemas import load_schema
 from flowscope.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Evaluation:
     """Reports on a model over the rows that have one of its classes and usable inputs.
@@ -27,14 +31,14 @@ class Evaluation:
     """
 
     def __init__(self, model: Classifier, rows: DataFrame):
-        self._model = model
+        self.model = model
         self._rows = rows
         self._is_binary = len(model.class_names) == 2
         self.scored = model.with_known_label(model.score(rows))
 
     def importances(self) -> DataFrame | None:
         """The model's feature importances by name, if it has any."""
-        return self._model.importances(self._rows)
+        return self.model.importances(self._rows)
 
     def predictions(self, *keep: str) -> DataFrame:
         """Each row's features, probabilities, prediction and label, after the ``keep`` columns."""
@@ -44,9 +48,15 @@ class Evaluation:
         """A few predictions, to see at a glance whether the model gets sensible input."""
         return self.predictions().limit(n_rows)
 
+    def describe(self, show: Callable[[str], None]) -> None:
+        """Hand the importances by name and the preview, as text, to ``show``."""
+        if (importances := self.importances()) is not None:
+            show(_as_text("Feature importances", importances.orderBy(F.desc("importance"))))
+        show(_as_text("Predictions", self.preview()))
+
     def confusion_matrix(self) -> DataFrame:
         """A row per actual class and a column per predicted class."""
-        return self._confusion.matrix(len(self._model.class_names))
+        return self._confusion.matrix(len(self.model.class_names))
 
     def positive_rates(self) -> DataFrame:
         """The true-positive and false-positive rate of every label that occurs."""
@@ -55,7 +65,7 @@ class Evaluation:
 
     def by_class(self) -> DataFrame:
         """Counts, precision, recall and F1 of every class of the model, even one without rows."""
-        names = array_literal(self._model.class_names, "string")
+        names = array_literal(self.model.class_names, "string")
         classes = self._rows.sparkSession.range(1).select(
             F.posexplode(names).alias("class_no", "class_name")
         )
@@ -65,12 +75,16 @@ class Evaluation:
     def metrics(self) -> DataFrame:
         """One row: outcome counts, accuracy, weighted F1 and the rates of class 0.
 
+        ``tn``, ``fp``, ``fn`` and ``tp`` tell the model's benign class from all others. ``n_00`` to
+        ``n_11`` do the same for class 0, by actual and then predicted class.
+
         A binary model also gets its ROC and precision-recall areas, once ranked by the raw score
         of class 1 and once by its probability. For a single tree these differ a lot, because a
         large benign leaf can hold more attacks than a small pure one.
         """
         parts = [
-            self._confusion.outcomes(),
+            self._confusion.outcomes(self.model.benign_class),
+            self._confusion.outcomes(0).toDF("n_00", "n_01", "n_10", "n_11"),
             self._confusion.summary().selectExpr("accuracy", "weighted_f_measure AS weighted_f1"),
         ]
         if self._is_binary:
@@ -78,7 +92,9 @@ class Evaluation:
         # Each part has at most one row and columns of its own.
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns)).selectExpr(
-            "*", "try_divide(tn, tn + fp) AS tpr_class0", "try_divide(fn, fn + tp) AS fpr_class0"
+            "*",
+            "try_divide(n_00, n_00 + n_01) AS tpr_class0",
+            "try_divide(n_10, n_10 + n_11) AS fpr_class0",
         )
 
     @cached_property
@@ -112,10 +128,17 @@ def evaluate(
     schema: str | StructType | None = None,
     test_ratio: float = 1.0,
     seed: int = DEFAULT_SEED,
+    show: Callable[[str], None] | None = log.info,
 ) -> Evaluation:
-    """Evaluate a saved model on a Parquet dataset, or on a seeded ``test_ratio`` of its rows."""
+    """Evaluate a saved model on a Parquet dataset, or on a seeded ``test_ratio`` of its rows.
+
+    The model's importances and a preview of its predictions are reported to ``show`` at once.
+    """
     rows = sample_rows(read_parquet(spark, dataset, load_schema(spark, schema)), test_ratio, seed)
-    return Evaluation(load_model(spark, model), rows)
+    evaluation = Evaluation(load_model(spark, model), rows)
+    if show is not None:
+        evaluation.describe(show)
+    return evaluation
 
 
 def evaluate_by_group(model: Classifier, rows: DataFrame, group: str) -> DataFrame:
@@ -128,8 +151,14 @@ def evaluate_by_group(model: Classifier, rows: DataFrame, group: str) -> DataFra
     counts = materialize(
         scored.groupBy(group, "label", "prediction", p_attack().alias("score")).count()
     )
-    outcomes = Confusion.of(counts, [group], weight="count").outcomes().alias("outcomes")
+    confusion = Confusion.of(counts, [group], weight="count")
+    outcomes = confusion.outcomes(model.benign_class).alias("outcomes")
     scores = counts.withColumn("score", F.round("score", 9))
     areas = Curve.exact(scores, [group], weight="count").areas().alias("areas")
     same_group = F.col(f"outcomes.{group}").eqNullSafe(F.col(f"areas.{group}"))
     return outcomes.join(areas, same_group).select("outcomes.*", *alarm_rates(), "area_under_roc")
+
+
+def _as_text(title: str, report: DataFrame) -> str:
+    lines = (" | ".join(map(str, row)) for row in [report.columns, *report.collect()])
+    return "\n".join([title, *lines])

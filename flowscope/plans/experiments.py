@@ -6,21 +6,21 @@ The split follows the hash of the flow's id, so copies of a flow are never on bo
 import itertools
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowscope.flows import FLOW_KEY
-from flowscope.functions.columns import sum_where
+from flowscope.functions.columns import quoted, sum_where
 from flowscope.functions.hashing import DEFAULT_SEED, hash_fraction, hash_number
 from flowscope.models.classifier import score_side_by_side
 from flowscope.models.setups import Setup
-from flowscope.models.training import Fit, NothingToLearn, fit, usable_rows
+from flowscope.models.training import Fit, NothingToLearn, fit, possible_inputs, usable_rows
 from flowscope.operators.confusion import attack_f1, outcome_counts
 from flowscope.plans.evaluate import Evaluation
 from flowscope.plans.train import train_on
+from flowscope.sources.datasets import read_parquet, write_parquet
 from flowscope.sources.filesystem import Folder
 from flowscope.sources.scratch import scratch_path
 
@@ -59,18 +59,14 @@ class Holdout:
         """
         # The hash's first digit has decided the split; its second is independent of that.
         digit = hash_number(FLOW_KEY, self._seed, digits=1, start=2)
-        fits = self._fit_each({size: self.training.where(digit < size) for size in sizes})
-        scored = (
-            result.model.score(self._rows.where(self._is_held_out | (digit < size))).withColumns(
-                {"sixteenths": F.lit(size), "is_test": self._is_held_out}
-            )
-            for size, result in fits.items()
-        )
+        stored = self._stored_by(digit)
+        is_test, digit = F.col("_is_test"), F.col("_part")
+        fits = self._fit_each({size: stored.where(~is_test & (digit < size)) for size in sizes})
         n_rows = F.expr("tn + fp + fn + tp")
-        is_test = F.col("is_test")
         return (
-            reduce(DataFrame.unionByName, scored)
-            .groupBy("sixteenths", "is_test")
+            _verdicts_of_all(fits, stored, "sixteenths")
+            .where(is_test | (digit < F.col("sixteenths")))
+            .groupBy("sixteenths", is_test)
             .agg(*outcome_counts(F.lit(1)))
             .groupBy("sixteenths")
             .agg(
@@ -88,30 +84,39 @@ class Holdout:
         Flows without a group are left out.
         """
         spark = self._rows.sparkSession
-        groups = self.training.select(group).dropna().distinct().toLocalIterator()
+        stored = self._stored_by(F.xxhash64(group), group).dropna(subset=group)
+        groups = stored.where("NOT _is_test").select(group, "_part").distinct().toLocalIterator()
         results = Folder(spark, scratch_path(spark, "pairs"))
         # Only a few models are held at a time, however many groups there are.
-        for some in itertools.batched((name for (name,) in groups), CONCURRENT_FITS):
-            self._test_everywhere(group, some).write.mode("append").parquet(results.path)
+        for some in itertools.batched(groups, CONCURRENT_FITS):
+            self._test_everywhere(stored, group, some).write.mode("append").parquet(results.path)
         if not results.exists():
             raise NothingToLearn(f"No training flow has a {group}")
         return spark.read.parquet(results.path)
 
-    def _test_everywhere(self, group: str, names: Sequence[object]) -> DataFrame:
-        """Fit the models of these groups, and let them score the held-out flows in one pass."""
-        fits = self._fit_each({name: self.training.where(F.col(group) == name) for name in names})
-        models = {f"model{no}": result.model for no, result in enumerate(fits.values())}
-        verdict_by_model = (
-            F.struct(
-                F.lit(name).alias(f"train_{group}"),
-                F.lit(result.n_rows).cast("bigint").alias("n_train"),
-                F.col(f"{alias}_prediction").alias("prediction"),
-            )
-            for alias, (name, result) in zip(models, fits.items(), strict=True)
-        )
-        verdicts = score_side_by_side(self.held_out.dropna(subset=group), models, "skip").select(
-            F.col(group).alias(f"test_{group}"), "label", F.inline(F.array(*verdict_by_model))
+    def _stored_by(self, part: Column, *keep: str) -> DataFrame:
+        """Read the dataset once, into a folder for each ``_part`` and side ``_is_test`` of the split.
+
+        Every fit then reads only its own folders.
+        """
+        names = dict.fromkeys([FLOW_KEY, *keep, *possible_inputs(self._setup, self._rows)])
+        sides = self._is_held_out.alias("_is_test"), part.alias("_part")
+        rows = self._rows.select(*map(quoted, names), *sides)
+        path = scratch_path(rows.sparkSession, "parts")
+        write_parquet(rows, path, partition_by=["_is_test", "_part"])
+        return read_parquet(rows.sparkSession, path, rows.schema)
+
+    def _test_everywhere(self, stored: DataFrame, group: str, some: Sequence[Row]) -> DataFrame:
+        """Fit the models of some groups, and let them score the held-out flows in one pass."""
+        training = stored.where("NOT _is_test")
+        fits = self._fit_each(
+            {
+                name: training.where((F.col("_part") == part) & (F.col(group) == name))
+                for name, part in some
+            }
         )
+        held_out = stored.where("_is_test").withColumn(f"test_{group}", F.col(group))
+        verdicts = _verdicts_of_all(fits, held_out, f"train_{group}")
         pair = [f"train_{group}", f"test_{group}", "n_train"]
         return (
             verdicts.groupBy(*pair)
@@ -134,3 +139,17 @@ class Holdout:
         if fits := {name: task.result() for name, task in zip(samples, tasks) if task.result()}:
             return fits
         raise NothingToLearn("None of the samples has a row")
+
+
+def _verdicts_of_all(fits: Mapping[object, Fit], rows: DataFrame, name_column: str) -> DataFrame:
+    """Score the rows by all models in one pass: a row per model, with ``n_train`` and its verdict."""
+    models = {f"model{no}": result.model for no, result in enumerate(fits.values())}
+    verdicts = (
+        F.struct(
+            F.lit(name).alias(name_column),
+            F.lit(result.n_rows).cast("bigint").alias("n_train"),
+            F.col(f"{alias}_prediction").alias("prediction"),
+        )
+        for alias, (name, result) in zip(models, fits.items(), strict=True)
+    )
+    return score_side_by_side(rows, models, "skip").select("*", F.inline(F.array(*verdicts)))

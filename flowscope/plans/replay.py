@@ -1,23 +1,27 @@
 """The replay job: publish a stored dataset to a topic, as live traffic would arrive."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flowscope.functions.columns import quoted
-from flowscope.functions.hashing import DEFAULT_SEED
+from flowscope.functions.hashing import DEFAULT_SEED, seeded_hash
 from flowscope.functions.record_text import check_format
 from flowscope.operators.messages import encode
 from flowscope.operators.ordering import NumberedRows
 from flowscope.operators.partitioning import spread
-from flowscope.operators.sampling import limit_rows, sample_with_replacement, shuffle_rows
+from flowscope.operators.sampling import limit_rows, sample_with_replacement
 from flowscope.operators.validation import drop_columns
+from flowscope.sources.csv_files import CsvLayout
 from flowscope.sources.datasets import read_dataset, stream_dataset
 from flowscope.sources.schemas import load_schema
 from flowscope.sources.scratch import scratch_path
 from flowscope.sources.topics import Broker, connect
+from flowscope.streaming.progress import Progress
 from flowscope.streaming.sinks import Pacer, to_topic
 
 
@@ -28,6 +32,8 @@ def replay(
     topic: str,
     *,
     schema: str | StructType | None = None,
+    header: bool = False,
+    multiline: bool = False,
     text_format: str = "csv",
     json_nulls: bool = False,
     drop: Sequence[str] = (),
@@ -46,55 +52,80 @@ def replay(
 
     * ``limit`` publishes only that many rows; 0 or less means all.
     * ``with_replacement`` draws them independently, so ``limit`` may exceed the dataset.
-    * ``batch_size`` publishes that many rows at a time.
+    * ``batch_size`` publishes that many rows at a time. With a ``checkpoint``, the order is kept
+      there, and a replay that was stopped goes on with the first batch that it had not finished.
 
     Batches start at least ``delay`` seconds apart. The random order follows the hash of the
-    ``key`` column, or of the whole record.
+    ``key`` column, or of the whole record. ``header`` and ``multiline`` are the ``CsvLayout``.
     """
     check_format(text_format)
     broker = connect(spark, brokers)
-    rows = read_dataset(spark, dataset, load_schema(spark, schema))
+    layout = CsvLayout(header, multiline)
+    rows = read_dataset(spark, dataset, load_schema(spark, schema), layout)
     fields = [quoted(name) for name in drop_columns(rows, drop).columns]
 
     def messages(records: DataFrame) -> DataFrame:
         return encode(records.select(*fields), text_format, json_nulls=json_nulls)
 
     if limit <= 0 and batch_size <= 0 and not with_replacement:
-        stream = messages(stream_dataset(spark, dataset, rows.schema))
+        stream = messages(stream_dataset(spark, dataset, rows.schema, layout=layout))
         checkpoint = checkpoint or scratch_path(spark, "replay-progress")
         to_topic(stream, broker, topic, checkpoint, delay=delay).awaitTermination()
         return
 
-    if checkpoint:
-        raise ValueError("A replay in random order cannot continue from a checkpoint")
+    if checkpoint and batch_size <= 0:
+        raise ValueError("A random replay in one batch cannot continue from a checkpoint")
     if key is None:
         rows, key = rows.withColumn("_key", F.xxhash64(F.to_json(F.struct("*")))), "_key"
-    choose = _drawn_batches if with_replacement else _shuffled_batches
-    pacer = Pacer(delay)
-    for batch in map(messages, choose(rows, key, limit, batch_size, seed)):
-        pacer.wait()
-        broker.publish(batch, topic)
-
-
-def _shuffled_batches(
-    rows: DataFrame, key: str, limit: int, batch_size: int, seed: int
-) -> Iterable[DataFrame]:
+    order = seeded_hash(key, seed)
+    if with_replacement:
+        rows = sample_with_replacement(rows, key, limit if limit > 0 else None, seed)
+        order, limit = F.col("draw_no"), 0
     if batch_size <= 0:
-        return [limit_rows(rows, limit, key, seed)]
-    return _slices(shuffle_rows(rows, key, seed), limit, batch_size)
+        broker.publish(messages(limit_rows(rows, limit, key, seed)), topic)
+        return
 
+    checkpoint = checkpoint or scratch_path(spark, "replay-progress")
+    pacer, publish = Pacer(delay), broker.publisher(topic)
+    numbered = NumberedRows(rows, order, f"{checkpoint}/order")
+    for batch, delivery_id in _open_batches(numbered, limit, batch_size, Progress(spark, checkpoint)):
+        pacer.wait()
+        publish(messages(batch), delivery_id)
 
-def _drawn_batches(
-    rows: DataFrame, key: str, limit: int, batch_size: int, seed: int
-) -> Iterable[DataFrame]:
-    draws = sample_with_replacement(rows, key, limit if limit > 0 else None, seed)
-    if batch_size <= 0:
-        return [draws]
-    return _slices(NumberedRows(draws, F.col("draw_no")), limit, batch_size)
 
+def forward_files(
+    spark: SparkSession,
+    folder: str,
+    brokers: str | Sequence[str] | Broker,
+    topic: str,
+    schema: str | StructType,
+    checkpoint: str,
+    *,
+    header: bool = False,
+    multiline: bool = False,
+    text_format: str = "csv",
+    limit: int = 0,
+    follow: bool = False,
+) -> StreamingQuery:
+    """Publish the rows of files as they land in a folder, until ``limit`` rows have gone out.
 
-def _slices(order: NumberedRows, limit: int, size: int) -> Iterable[DataFrame]:
+    The limit holds across batches and restarts; 0 or less means all rows.
+    """
+    layout = CsvLayout(header, multiline)
+    records = stream_dataset(spark, folder, load_schema(spark, schema), layout=layout)
+    messages, broker = encode(records, text_format), connect(spark, brokers)
+    return to_topic(messages, broker, topic, checkpoint, limit=limit, follow=follow)
+
+
+def _open_batches(
+    order: NumberedRows, limit: int, size: int, progress: Progress
+) -> Iterator[tuple[DataFrame, str]]:
+    """Each unfinished batch with its fixed delivery id. Asking for the next marks it as finished."""
+    replay_id = progress.decide("id", lambda: uuid.uuid4().hex)
+    if progress.decide("batch-size", lambda: size) != size:
+        raise ValueError("A replay must go on with the batch size that it began with")
     n_rows = min(limit, order.n_rows) if limit > 0 else order.n_rows
-    for published in range(0, n_rows, size):
+    for published in range(progress.count("finished-") * size, n_rows, size):
         last = min(published + size, n_rows)
-        yield spread(order.between(published + 1, last), last - published)
+        yield spread(order.between(published + 1, last), last - published), f"{replay_id}-{last}"
+        progress.decide(f"finished-{last}", lambda: True)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowscope.models.classifier import Classifier
+from flowscope.models.classifier import Classifier, predicted_name
 from flowscope.models.loading import load_model
 from flowscope.operators.validation import UnusablePolicy
 from flowscope.sources.datasets import read_parquet, write_parquet
@@ -13,6 +13,13 @@ from flowscope.sources.filesystem import Folder
 from flowscope.sources.schemas import load_schema
 
 
+def named_predictions(model: str | Classifier, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, probabilities, class number and label of each row that a model scores."""
+    model = load_model(rows.sparkSession, model)
+    label = predicted_name(model).alias("predicted_label")
+    return model.score(rows).select(*keep, "probability", "prediction", label)
+
+
 def score_dataset(
     spark: SparkSession,
     model: str | Classifier,

@@ -25,32 +25,40 @@ def train(
     folds: int = 2,
     parallelism: int = 1,
     n_classes: int | None = None,
+    partitions: int | None = None,
 ) -> Fit:
     """Fit a setup on all usable rows of a Parquet dataset, and save the model if asked to.
 
     Label and features are those that the setup names. If it is a search, it is run with ``folds``
     folds and ``parallelism`` fits at a time, and only its refitted winner is kept. Rows with a
-    negative label are left out, as are those with one of ``n_classes`` or more.
+    negative label are left out, as are those with one of ``n_classes`` or more. ``partitions`` is
+    the number of tasks of each fit.
     """
     setup = with_search_settings(load_setup(spark, setup), folds, parallelism)
     rows = read_parquet(spark, dataset, load_schema(spark, schema))
-    return train_on(rows, setup, output, n_classes)
+    return train_on(rows, setup, output, n_classes, partitions)
 
 
 def train_on(
-    rows: DataFrame, setup: Setup, output: str | None = None, n_classes: int | None = None
+    rows: DataFrame,
+    setup: Setup,
+    output: str | None = None,
+    n_classes: int | None = None,
+    partitions: int | None = None,
 ) -> Fit:
     """Fit, report and save a model.
 
     With an ``output`` path the result holds the copy loaded back from there, so whatever is
     measured on it is true of the model that gets deployed.
     """
-    result = fit(setup, rows, n_classes)
+    result = fit(setup, rows, n_classes, partitions)
     for candidate in result.candidates:
         verdict = " (best)" if candidate.is_best else ""
         log.info("Candidate %s scores %.6f%s", candidate.params, candidate.metric, verdict)
     if output is not None:
         result.model.save(output)
         result = replace(result, model=PipelineClassifier.load(rows.sparkSession, output))
-    log.info("Fitted on %d rows: %s", result.n_rows, result.model.summary(rows))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Fitted on %d rows and skipped %d", result.n_rows, rows.count() - result.n_rows)
+        log.info("Model: %s", result.model.summary(rows))
     return result

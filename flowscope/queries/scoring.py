@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowscope.flows import ATTACK, BENIGN, FLOW_KEY, labelled
 from flowscope.functions.columns import class_name
+from flowscope.models import explanations
 from flowscope.models.classifier import score_side_by_side
 from flowscope.operators import validation, verdicts
 from flowscope.operators.verdicts import p_attack
@@ -50,7 +51,7 @@ def score_batch_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, class probabilities, prediction and label of the flows that evaluation rests on."""
     tables = Tables(spark, data_dir)
-    return evaluate(spark, tables.model(), tables.dataset).predictions(FLOW_KEY)
+    return evaluate(spark, tables.model(), tables.dataset, show=None).predictions(FLOW_KEY)
 
 
 def saved_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,10 @@ def saved_model_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved tree's confusion counts, accuracy, F1, class rates and curve areas, in one row."""
+    """The saved tree's confusion counts, accuracy, F1, class rates and curve areas, in one row.
+
+    The job also logs the importances and a preview of the predictions.
+    """
     tables = Tables(spark, data_dir)
     metrics = evaluate(spark, tables.model(), tables.dataset).metrics()
     return metrics.select("tn", "fp", "fn", "tp", *HEADLINE, "roc_probability", "pr_probability")
@@ -114,3 +118,15 @@ def alerts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved tree's alerts summed up by source address: the hosts to look at."""
     tables = Tables(spark, data_dir)
     return verdicts.alerts_by_source(tables.model().score(tables.flows()))
+
+
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert of the saved forest, the inputs that raised or lowered its probability."""
+    tables = Tables(spark, data_dir)
+    return explanations.alert_reasons(tables.model("attack_forest"), tables.flows())
+
+
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy that the saved forest loses when each of its inputs is shuffled."""
+    tables = Tables(spark, data_dir)
+    return explanations.permutation_importances(tables.model("attack_forest"), tables.flows())

@@ -1,7 +1,9 @@
 """The results of ``flowscope.queries.scoring`` in DuckDB's SQL."""
 
+from flowscope.flows import FEATURES
 from flowscope.queries.shared_sql import (
     FIELDS,
+    FLOW_HASH,
     LABELLED_FLOWS,
     OUTCOMES,
     curve_areas,
@@ -144,3 +146,54 @@ SELECT src_addr, count(*) AS n_flows, count(*) FILTER (prediction = 1) AS n_aler
 FROM {scored_by("attack_tree", "flow_records")}
 WHERE src_addr IS NOT NULL GROUP BY src_addr HAVING n_alerts > 0
 """
+
+ALERT_REASONS = f"""
+WITH RECURSIVE
+alerts AS MATERIALIZED (
+    SELECT DISTINCT flow_id, input_cols, features, p_attack
+    FROM {scored_by("attack_forest", "flow_records")}
+    JOIN saved_models ON model_name = 'attack_forest'
+    WHERE prediction = 1
+),
+shares AS (
+    SELECT *, class_counts[2] / list_sum(class_counts) AS share
+    FROM model_nodes WHERE model_name = 'attack_forest'
+),
+steps AS (
+    SELECT flow_id, tree_no, node_no, NULL::INT AS input_no, share AS share_before
+    FROM alerts JOIN shares ON node_no = 0
+    UNION ALL
+    SELECT flow_id, tree_no, if(features[feature_no + 1] <= threshold, left_no, right_no),
+           feature_no + 1, share
+    FROM steps JOIN shares USING (tree_no, node_no) JOIN alerts USING (flow_id)
+    WHERE feature_no >= 0
+)
+SELECT flow_id, input_cols[input_no] AS feature, features[input_no] AS feature_value,
+       credit / (SELECT count(DISTINCT tree_no) FROM shares) AS contribution, p_attack
+FROM (
+    SELECT flow_id, input_no, sum(share - share_before) AS credit
+    FROM steps JOIN shares USING (tree_no, node_no) GROUP BY ALL
+) JOIN alerts USING (flow_id)
+WHERE abs(credit) / (SELECT count(DISTINCT tree_no) FROM shares) > 1e-9
+"""
+
+_SHUFFLED = ", ".join(f"if(feature = '{name}', donated, {name}) AS {name}" for name in FEATURES)
+
+ACCURACY_DROPS = f"""
+WITH used AS MATERIALIZED (
+    SELECT {FIELDS}, prediction AS before, input_cols AS names,
+           coalesce(lead(features) OVER shuffled, first(features) OVER shuffled) AS next
+    FROM {scored_by("attack_forest", LABELLED_FLOWS)}
+    JOIN saved_models ON model_name = 'attack_forest'
+    WINDOW shuffled AS (ORDER BY {FLOW_HASH})
+),
+trials AS (
+    SELECT * REPLACE ({_SHUFFLED})
+    FROM (SELECT *, unnest(names) AS feature, unnest(next) AS donated FROM used)
+)
+SELECT feature, count(*) AS n_rows, count(*) FILTER (before = label) AS n_correct,
+       count(*) FILTER (prediction = label) AS n_correct_shuffled,
+       count(*) FILTER (prediction <> before) AS n_changed,
+       (n_correct - n_correct_shuffled) / n_rows AS accuracy_drop
+FROM {scored_by("attack_forest", "trials")} GROUP BY feature
+"""

@@ -157,24 +157,24 @@ def json_message(names: Iterable[str], null: str = "NULL") -> str:
     return f"'{{' || concat_ws(',', {members}) || '}}'"
 
 
-def with_inputs(model: str, rows: str) -> str:
-    """The rows with the model's inputs as ``features``, and ``is_scorable``."""
+def with_inputs(model: str, rows: str, usable: str = "isfinite(x)") -> str:
+    """The rows with the model's inputs as ``features``, and whether each ``x`` is ``usable``."""
     return f"""(
         SELECT r.*,
                list_transform(input_cols, lambda name: coalesce(
                    ({FEATURE_VALUES})[list_position({FEATURE_NAMES}, name)], 'NaN'
                )) AS features,
-               list_bool_and(list_transform(features, lambda x: isfinite(x))) AS is_scorable
+               list_bool_and(list_transform(features, lambda x: {usable})) AS is_scorable
         FROM {rows} AS r JOIN saved_models ON model_name = '{model}'
     )"""
 
 
-def scored_by(model: str, rows: str, join: str = "INNER") -> str:
+def scored_by(model: str, rows: str, join: str = "INNER", usable: str = "isfinite(x)") -> str:
     """The rows with a saved model's scores; a ``LEFT`` join keeps those that it cannot score."""
     return f"""(
         WITH RECURSIVE
         inputs AS MATERIALIZED (
-            SELECT *, row_number() OVER () AS row_id FROM {with_inputs(model, rows)}
+            SELECT *, row_number() OVER () AS row_id FROM {with_inputs(model, rows, usable)}
         ),
         nodes AS (FROM model_nodes WHERE model_name = '{model}'),
         visits AS (

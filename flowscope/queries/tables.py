@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flowscope.models.archives import restore_folder
 from flowscope.models.trees import TreeModel, TreeStore
 from flowscope.sources import csv_files
 from flowscope.sources.datasets import read_parquet
@@ -64,6 +65,13 @@ class Tables:
     def model(self, name: str = "attack_tree") -> TreeModel:
         return self.models().model(name)
 
+    def restore_pipeline(self, name: str) -> str:
+        """Write one of the fitted pipelines in ``pipeline_files`` out and return its folder."""
+        path = scratch_path(self.spark, "pipeline")
+        files = read_parquet(self.spark, self.path("pipeline_files"))
+        restore_folder(files.where(F.col("pipeline_name") == name), path)
+        return path
+
     def broker(self) -> FolderBroker:
         """The message log in ``topic_messages``."""
         return FolderBroker(self.spark, self.path("topic_messages"))

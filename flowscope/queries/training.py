@@ -21,6 +21,7 @@ from flowscope.functions.hashing import DEFAULT_SEED
 from flowscope.models import inspection, setups
 from flowscope.models.classifier import Classifier, predicted_name, score_side_by_side
 from flowscope.models.conversion import as_tree_store, export_trees
+from flowscope.models.guards import count_categories
 from flowscope.models.loading import load_model
 from flowscope.models.training import Fit, NothingToLearn, fit
 from flowscope.models.trees import TreeStore
@@ -38,6 +39,7 @@ from flowscope.sources.topics import MESSAGE_KEY
 Query = Callable[[SparkSession, str], DataFrame]
 
 CATEGORIES = ("capture", "protocol", "l7_proto", "tcp_flags", "dns_query_type")
+SEARCH_PARALLELISM = 3
 END_OF_FIRST_WEEK = "2025-03-10 00:00:00"
 
 _VERDICTS = "flow_id bigint, label int, p_attack double, prediction int"
@@ -48,9 +50,9 @@ def _returns(columns: str) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @functools.wraps(query)
-        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+        def guarded(spark: SparkSession, data_dir: str, **options) -> DataFrame:
             try:
-                return query(spark, data_dir)
+                return query(spark, data_dir, **options)
             except NothingToLearn:
                 return report_table(spark, [], columns)
 
@@ -71,14 +73,18 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     "max_depth int, impurity string, n_rows bigint, "
     "mean_area_pr double, is_best boolean, refit_f1 double"
 )
-def train_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_cross_validated(
+    spark: SparkSession, data_dir: str, *, parallelism: int = SEARCH_PARALLELISM
+) -> DataFrame:
     """Run the training job on a saved search over depth and impurity: a row per candidate.
 
-    The winner's row has the F1 that it reaches on all flows after it is refitted on them.
+    The winner's row has the F1 that it reaches on all flows after it is refitted on them. Each of
+    the ``parallelism`` fits that run at a time holds a binned copy of its fold.
     """
     tables = Tables(spark, data_dir)
     grid = {"maxDepth": [2, 5, 8], "impurity": ["gini", "entropy"]}
-    result = _train_saved_setup(tables, setups.grid_search(setups.decision_tree(), grid))
+    search = setups.grid_search(setups.decision_tree(), grid)
+    result = _train_saved_setup(tables, search, parallelism)
     outcomes = Confusion.of(result.model.score(labelled(tables.flows()))).outcomes()
     (refit_f1,) = outcomes.select(attack_f1()).first()
     return result.search_report(spark).select(
@@ -178,8 +184,14 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @_returns(_VERDICTS)
 def train_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out verdicts of a tree that takes the network and protocol codes as categories."""
-    return _held_out_verdicts(Tables(spark, data_dir), setups.decision_tree(categories=CATEGORIES))
+    """Held-out verdicts of a tree that takes the network and protocol codes as categories.
+
+    The setup is given a bin for each value of its largest category, and one for unseen values.
+    """
+    tables = Tables(spark, data_dir)
+    training = Holdout(tables.flows(), setups.decision_tree()).training
+    bins = max(setups.DEFAULT_BINS, 1 + max(count_categories(training, CATEGORIES).values()))
+    return _held_out_verdicts(tables, setups.decision_tree(categories=CATEGORIES, max_bins=bins))
 
 
 @_returns(f"{_VERDICTS}, best_depth int")
@@ -260,7 +272,7 @@ def retrain_from_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _train_saved_setup(tables: Tables, setup: setups.Setup) -> Fit:
+def _train_saved_setup(tables: Tables, setup: setups.Setup, parallelism: int = 1) -> Fit:
     spark = tables.spark
     setup_path = scratch_path(spark, "setup")
     setups.save_setup(spark, setup, setup_path)
@@ -270,7 +282,7 @@ def _train_saved_setup(tables: Tables, setup: setups.Setup) -> Fit:
         tables.dataset,
         schema=tables.schema(),
         output=scratch_path(spark, "model"),
-        parallelism=6,
+        parallelism=parallelism,
         n_classes=2,
     )
 

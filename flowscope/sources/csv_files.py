@@ -1,16 +1,19 @@
-"""CSV dataset files with one record per line.
+"""CSV dataset files.
 
 Exports are often glued together from several files, so header lines may stand anywhere. Files are
-read as lines, which lets Spark split even one huge file over many tasks.
+read as lines, which lets Spark split even one huge file over many tasks, unless quoted
+fields may hold line breaks.
 """
 
 import csv
 import io
 from collections.abc import Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -21,11 +24,10 @@ from pyspark.sql.types import (
 )
 
 from flowscope.functions.columns import sum_where
-from flowscope.functions.record_text import parse_record, parse_time
+from flowscope.functions.record_text import CSV_OPTIONS, parse_record, parse_time
 from flowscope.sources.filesystem import pattern_for_file
 
-# About 50 MB of flow records: what one task should write at most.
-MAX_LINES_PER_FILE = 250_000
+LINES_PER_PIECE = 1_000
 
 _TYPES = {
     "integer": LongType(),
@@ -37,24 +39,58 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 _DOUBLE = r"^([+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """What CSV files look like, beyond their columns.
+
+    With ``header``, the first record of each file is a header, however it is spelled. Lines that
+    just repeat the column names are skipped in any case. With ``multiline``, quoted fields may
+    hold line breaks, at the price that each file is read by a single task.
+    """
+
+    header: bool = False
+    multiline: bool = False
+
+    def record_texts(
+        self, reader: DataFrameReader | DataStreamReader, path: str, n_fields: int
+    ) -> DataFrame:
+        """Read files as one ``line_text`` for each record, as a table or as a stream."""
+        reader = reader.option("recursiveFileLookup", True)
+        if self.multiline:
+            fields = reader.options(**CSV_OPTIONS).csv(
+                path, _text_fields(n_fields), header=self.header, multiLine=True
+            )
+            return fields.select(F.to_csv(F.struct("*"), CSV_OPTIONS).alias("line_text"))
+        if self.header:
+            # No line holds this separator, so the reader does nothing but drop each file's header.
+            return reader.csv(path, "line_text string", header=True, sep="\r\r", quote="")
+        return reader.text(path).toDF("line_text")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, as ``line_text``."""
     return spark.read.option("recursiveFileLookup", True).text(path).toDF("line_text")
 
 
-def write_files(lines: DataFrame, path: str, max_lines: int = MAX_LINES_PER_FILE) -> None:
+def write_records(rows: DataFrame, path: str) -> None:
+    """Write a table as CSV files that each start with a header. Records may span lines."""
+    rows.write.options(**CSV_OPTIONS).csv(path, header=True)
+
+
+def write_files(lines: DataFrame, path: str) -> None:
     """Lay ``(file_id, line_no, line_text)`` rows out as one file per ``file_id``, in line order.
 
-    A file of more than ``max_lines`` lines is cut into numbered pieces that are written in
-    parallel; read in order of their names, they are the file.
+    Pieces of a file are sorted and joined in parallel. The task that writes it only appends them.
     """
-    piece = F.expr(f"concat(file_id, '-', lpad(string((line_no - 1) div {max_lines}), 10, '0'))")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     (
-        lines.withColumn("piece", piece)
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "line_text")
-        .write.partitionBy("piece")
+        lines.groupBy("file_id", F.expr(f"line_no div {LINES_PER_PIECE}").alias("piece_no"))
+        .agg(F.array_join(in_order, "\n").alias("piece"))
+        .repartition("file_id")
+        .sortWithinPartitions("file_id", "piece_no")
+        .select("file_id", "piece")
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy("file_id")
         .text(path)
     )
 
@@ -81,15 +117,15 @@ def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ())
     return record_lines(lines, schema.names).select(*keep, F.inline(F.array(record)))
 
 
-def profile_columns(spark: SparkSession, path: str) -> DataFrame:
+def profile_columns(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Infer each header column's type from all of its values, in one pass.
 
     The type is the first of integer, double, timestamp and string that every value fits. Nulls
     have no say, and a column without values is a string.
     """
-    lines = read_lines(spark, path)
-    names = header_of(lines)
-    as_text = StructType([StructField(f"c{no}", StringType()) for no in range(len(names) or 1)])
+    names = header_of(read_lines(spark, path))
+    as_text = _text_fields(len(names) or 1)
+    lines = layout.record_texts(spark.read, path, len(as_text))
     record = parse_record(F.col("line_text"), as_text, "csv")
     kinds = (
         record_lines(lines, names)
@@ -117,14 +153,18 @@ def profile_columns(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def infer_schema(spark: SparkSession, path: str) -> StructType:
+def infer_schema(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> StructType:
     """The schema that the header and the values of CSV files suggest."""
-    columns = sorted(profile_columns(spark, path).collect(), key=lambda row: row.column_no)
+    columns = sorted(profile_columns(spark, path, layout).collect(), key=lambda row: row.column_no)
     if not columns:
         raise ValueError(f"{path} has no header to infer a schema from")
     return StructType([StructField(row.column_name, _TYPES[row.inferred_type]) for row in columns])
 
 
+def _text_fields(n_fields: int) -> StructType:
+    return StructType([StructField(f"c{no}", StringType()) for no in range(n_fields)])
+
+
 def _csv_line(fields: Sequence[str], quoting: int) -> str:
     line = io.StringIO()
     csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)

@@ -1,6 +1,7 @@
 """Flow datasets in Parquet or CSV files, as tables or as streams."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from flowscope.functions.columns import quoted
 from flowscope.sources import csv_files
+from flowscope.sources.csv_files import CsvLayout
 from flowscope.sources.filesystem import Folder, pattern_for_file
 
 FILE_FORMATS = ("csv", "parquet")
@@ -44,28 +46,39 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return rows.selectExpr(*map(quoted, schema.names))
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet table that later jobs can split evenly over their tasks."""
-    rows.write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP).parquet(path)
+    writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_ROW_GROUP)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
-def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_dataset(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    layout: CsvLayout = CsvLayout(),
+) -> DataFrame:
     """Read a dataset in the format that its suffix names. CSV without a schema has one inferred."""
     if file_format(path) == "parquet":
         return read_parquet(spark, path, schema)
     if schema is None:
-        schema = csv_files.infer_schema(spark, path)
-    return csv_files.parse_lines(csv_files.read_lines(spark, path), schema)
+        schema = csv_files.infer_schema(spark, path, layout)
+    return csv_files.parse_lines(layout.record_texts(spark.read, path, len(schema)), schema)
 
 
 def stream_dataset(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batch_bytes: int | None = None,
+    layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
     """Read a dataset file, or the files that land in a folder, as a stream."""
     if file_format(path) == "parquet":
         return stream_parquet(spark, path, schema, batch_bytes)
-    reader = _file_stream_reader(spark, batch_bytes).option("recursiveFileLookup", True)
-    return csv_files.parse_lines(reader.text(_watchable(spark, path)).toDF("line_text"), schema)
+    reader = _file_stream_reader(spark, batch_bytes)
+    lines = layout.record_texts(reader, _watchable(spark, path), len(schema))
+    return csv_files.parse_lines(lines, schema)
 
 
 def stream_parquet(

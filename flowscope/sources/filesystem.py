@@ -5,7 +5,7 @@ import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +45,18 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._matching(pattern))
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        with closing(self._files.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new file, which appears whole or not at all."""
+        draft = self._sibling(".{name}.draft")
+        with closing(self._files.create(draft._hadoop_path, False)) as stream:
+            stream.write(content)
+        draft.rename(self)
+
     def rename(self, target: "Folder") -> None:
         """Give this folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):

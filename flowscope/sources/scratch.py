@@ -34,6 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def kept_at(path: str, rows: DataFrame) -> DataFrame:
+    """The table at ``path``, to which the rows are written unless an earlier run has done so."""
+    folder = Folder(rows.sparkSession, path)
+    if not folder.exists():
+        with folder.writing() as draft:
+            write_parquet(rows, draft)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during a block. Lost partitions are computed again."""

@@ -8,7 +8,7 @@ import re
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -21,6 +21,9 @@ from flowscope.sources.filesystem import Folder
 
 MESSAGE_KEY = ("topic", "partition_no", "msg_offset")
 
+# Takes messages and the id of their delivery.
+Publisher = Callable[[DataFrame, str], None]
+
 _HOST_AND_PORT = re.compile(r"[^/\s]+:\d+")
 
 
@@ -42,6 +45,10 @@ class Broker(ABC):
         A broker that can tell skips a ``delivery_id`` it has accepted before.
         """
 
+    def publisher(self, topic: str) -> Publisher:
+        """``publish`` for a job that makes many deliveries, while no other job publishes."""
+        return lambda messages, delivery_id: self.publish(messages, topic, delivery_id)
+
 
 class KafkaBroker(Broker):
     """A Kafka cluster. Needs Spark's Kafka connector, and delivers at least once."""
@@ -128,13 +135,26 @@ class FolderBroker(Broker):
         return self._of_topics(log, topics)
 
     def publish(self, messages: DataFrame, topic: str, delivery_id: str | None = None) -> None:
-        now_micros = time.time_ns() // 1000
-        delivery_id = delivery_id or uuid.uuid4().hex
-        if self._folder.count(f"delivery=*_{delivery_id}"):
-            return
-        delivery_no = self._folder.count("delivery=*")
-        if self._folder.is_file() or self._folder.count("[^._]*") > delivery_no:
+        self.publisher(topic)(messages, delivery_id or uuid.uuid4().hex)
+
+    def publisher(self, topic: str) -> Publisher:
+        """The log is listed once, so a delivery costs the same however many came before it."""
+        names = self._folder.names("[^._]*")
+        if self._folder.is_file() or not all(name.startswith("delivery=") for name in names):
             raise ValueError(f"{self._folder.path} holds an archive, which can only be read")
+        accepted = {name.partition("_")[2] for name in names}
+
+        def deliver(messages: DataFrame, delivery_id: str) -> None:
+            if delivery_id not in accepted:
+                self._write_delivery(messages, topic, len(accepted), delivery_id)
+                accepted.add(delivery_id)
+
+        return deliver
+
+    def _write_delivery(
+        self, messages: DataFrame, topic: str, delivery_no: int, delivery_id: str
+    ) -> None:
+        now_micros = time.time_ns() // 1000
         place = F.monotonically_increasing_id() % (1 << self._PLACE_BITS)
         entries = messages.select(
             F.lit(topic).alias("topic"),

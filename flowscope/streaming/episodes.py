@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowscope.models.classifier import Classifier
-from flowscope.operators.verdicts import is_alert, p_attack
 from flowscope.sources.scratch import cached
 from flowscope.streaming.feed import Feed
 from flowscope.streaming.monitors import Monitor
@@ -29,8 +28,9 @@ class AlertEpisodes(Monitor):
         return super().read().where(F.col("n_alerts") > 0)
 
     def _stream(self, feed: Feed, model: Classifier) -> DataFrame:
-        alerts = feed.scored_by(model).where(is_alert()).dropna(subset=["src_addr", "started_at"])
-        return alerts.select("src_addr", "started_at", p_attack().alias("p_attack"))
+        alerts = feed.scored_by(model).where(model.is_alert())
+        alerts = alerts.dropna(subset=["src_addr", "started_at"])
+        return alerts.select("src_addr", "started_at", model.p_attack().alias("p_attack"))
 
     def _upsert(self, batch: DataFrame, batch_no: int) -> None:
         # Alerts within one gap's length belong together. Grouping by such slots first bounds a

@@ -13,7 +13,6 @@ from flowscope.flows import FLOW_KEY
 from flowscope.functions.columns import all_present
 from flowscope.models.classifier import Classifier
 from flowscope.operators.confusion import outcome_counts
-from flowscope.operators.verdicts import is_alert, p_attack
 from flowscope.session import overriding
 from flowscope.sources.schemas import required_fields
 from flowscope.sources.topics import MESSAGE_KEY
@@ -81,7 +80,7 @@ class HourlyAlerts(_CountingMonitor):
             .agg(
                 F.count("*").alias("n_messages"),
                 F.count_if(is_scored).alias("n_scored"),
-                F.count_if(is_scored & is_alert()).alias("n_alerts"),
+                F.count_if(is_scored & model.is_alert()).alias("n_alerts"),
             )
         )
 
@@ -98,7 +97,7 @@ class RunningConfusion(_CountingMonitor):
         return (
             model.with_known_label(feed.scored_by(model))
             .groupBy(*self.key)
-            .agg(*outcome_counts(F.lit(1)))
+            .agg(*outcome_counts(F.lit(1), model.benign_class))
             .selectExpr(
                 "*",
                 "(tn + tp) / (tn + fp + fn + tp) AS accuracy",
@@ -122,7 +121,7 @@ class LatestVerdicts(Monitor):
 
     def _stream(self, feed: Feed, model: Classifier) -> DataFrame:
         # Structs compare field by field, so the greatest one is the winning message.
-        latest = F.struct("sent_at", *MESSAGE_KEY, p_attack().alias("p_attack"), "prediction")
+        latest = F.struct("sent_at", *MESSAGE_KEY, model.p_attack().alias("p_attack"), "prediction")
         return feed.scored_by(model).select(*self.key, latest.alias("latest"))
 
     def _upsert(self, batch: DataFrame, batch_no: int) -> None:

@@ -11,8 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowscope.operators.sampling import limit_rows
 from flowscope.sources.topics import Broker
 from flowscope.streaming.keyed_table import KeyedTable
+from flowscope.streaming.progress import Progress
 
 
 class Pacer:
@@ -51,17 +53,25 @@ def to_topic(
     topic: str,
     checkpoint: str,
     *,
+    limit: int = 0,
     delay: float = 0.0,
     follow: bool = False,
 ) -> StreamingQuery:
-    """Publish every row's ``payload``, in batches that start at least ``delay`` seconds apart."""
-    pacer = Pacer(delay)
+    """Publish every row's ``payload``, in batches that start at least ``delay`` seconds apart.
+
+    A ``limit`` above 0 holds for the whole stream, across batches and restarts. Unlike Spark's own
+    limit on a stream, it does not send the rows through one task.
+    """
+    pacer, publish = Pacer(delay), broker.publisher(topic)
+    progress = Progress(messages.sparkSession, checkpoint)
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
+        if limit > 0 and (batch := _admitted(batch, batch_no, limit, progress)) is None:
+            return
         pacer.wait()
         # The query's id is kept in its checkpoint, so a repeated batch has the same delivery id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        broker.publish(batch, topic, delivery_id=f"{query_id}-{batch_no}")
+        publish(batch, f"{query_id}-{batch_no}")
 
     return _start(messages.writeStream.foreachBatch(deliver), checkpoint, follow)
 
@@ -86,6 +96,16 @@ def to_keyed_table(
     return _start(writer, _checkpoint_of(table.path), follow)
 
 
+def _admitted(batch: DataFrame, batch_no: int, limit: int, progress: Progress) -> DataFrame | None:
+    """The messages of a batch for which the limit leaves room; ``None`` once it is reached."""
+    before = progress.get(f"arrived-{batch_no - 1}") or 0
+    if before >= limit:
+        progress.decide(f"arrived-{batch_no}", lambda: before)
+        return None
+    arrived = progress.decide(f"arrived-{batch_no}", lambda: before + batch.count())
+    return batch if arrived <= limit else limit_rows(batch, limit - before, key="payload")
+
+
 def _checkpoint_of(table_path: str) -> str:
     return f"{table_path}/_checkpoint"
 

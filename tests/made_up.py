@@ -131,7 +131,7 @@ def odd_tables() -> dict[str, list[dict]]:
 
 def data_folder(folder: Path, sample_dir: str, tables: dict[str, list[dict]]) -> str:
     """A data folder with these rows, and the schemas and models of the sample tables."""
-    for name in ("schema_docs", "saved_models", "model_nodes"):
+    for name in ("schema_docs", "saved_models", "model_nodes", "pipeline_files"):
         shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet")
     for name in ("flow_records", "topic_messages", "export_lines", "detector_log"):
         write_like(f"{sample_dir}/{name}.parquet", tables.get(name, []), folder / f"{name}.parquet")

@@ -49,11 +49,18 @@ def test_from_csv_files_to_live_alerts(spark, small_dir, tmp_path, capsys):
     run(f"monitor {on_topic} --kind confusion -o @confusion")
     totals = RunningConfusion(spark, str(tmp_path / "confusion")).read().first()
     assert (totals.tn, totals.fp, totals.fn, totals.tp) == (30, 0, 0, 10)
+    run("report @confusion --kind confusion -o @confusion_copy")
+    run("explain @model --kind importances -d @flows.parquet -o @importances")
+    assert (count("confusion_copy"), count("importances")) == (1, 20)
 
     families = f"{small_dir}#family_tree"
     run(f"alert {on_topic} --family-model {families} --alert-topic alerts --checkpoint @progress")
     assert FolderBroker(spark, str(tmp_path / "broker")).read("alerts").count() == 10
 
+    source = "--folder @export.csv --header --schema @schema.json --checkpoint @forwarded"
+    run(f"forward {source} -b @broker -t trial -n 7 --once")
+    assert FolderBroker(spark, str(tmp_path / "broker")).read("trial").count() == 7
+
 
 def test_an_unknown_message_format_is_refused():
     with pytest.raises(SystemExit):

@@ -41,6 +41,14 @@ DAMAGED = {
         '{"a":1}{"a":2}': NOTHING,
         '{"a":1}}': NOTHING,
         '[{"a":1}]': NOTHING,
+        '{"a":1},"x":2': NOTHING,
+        '{"a":1},"whole":true} junk': NOTHING,
+        '{"a":1}] junk': NOTHING,
+        '{"a":1}],"whole":true}': NOTHING,
+        '{"a":1},{"a":2}': NOTHING,
+        '{"a":1,"c":NaN}': NOTHING,
+        '{"a":1,"z":[-Infinity]}': NOTHING,
+        ' {"b":"NaN,]","c":"NaN","c":1}\n': (None, "NaN,]", 1.0),
         '{"a":1,"z":' + "[" * 5000: NOTHING,
         "": NOTHING,
         None: NOTHING,
@@ -59,6 +67,33 @@ def test_damaged_messages_keep_what_can_be_read(table, text_format):
     assert {text: tuple(fields) for text, *fields in decoded.collect()} == cases
 
 
+def test_damaged_csv_reads_alike_with_and_without_a_long_extra_field(table):
+    starts = ["".join(mix) + ",2" for mix in itertools.product('1,"x', repeat=5)]
+    texts = [(start, start + extra) for start in starts for extra in (",,", ",," + "y" * 21_000)]
+    decoded = decode(table("start string, payload string", texts), SCHEMA, "csv")
+    # A quote that is never closed takes the extra field in.
+    readings = decoded.selectExpr("start", "a", "trim(TRAILING 'y' FROM b)", "c").distinct()
+    assert readings.count() == len(starts)
+
+
+def test_doubles_take_the_fewest_digits(table):
+    spellings = {
+        2e23: "2.0E23",
+        1e23: "1.0E23",
+        -2.82879384806159e17: "-2.82879384806159E17",
+        2.0**-25: "2.9802322387695312E-8",
+        1.7976931348623157e308: "1.7976931348623157E308",
+        5e-324: "5.0E-324",
+        1e-100: "1.0E-100",
+        0.002: "0.002",
+    }
+    rows = table("b string, c double", [('"c":1.9999999999999998E23', value) for value in spellings])
+    as_csv, as_json = ([text for (text,) in encode(rows, kind).collect()] for kind in DAMAGED)
+    assert as_csv == [f'"""c"":1.9999999999999998E23",{text}' for text in spellings.values()]
+    start = r'{"b":"\"c\":1.9999999999999998E23","c":'
+    assert as_json == [f"{start}{text}}}" for text in spellings.values()]
+
+
 def test_nulls_keep_their_place_and_only_awkward_text_is_quoted(table):
     rows = table(COLUMNS, [(1, None, 2.0), (2, 'x,"y"', math.nan), (3, "", 1e7), (4, " \\ ", None)])
     assert [text for (text,) in encode(rows, "csv").collect()] == [

@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from flowscope.models import setups
 from flowscope.operators.curves import Curve
-from flowscope.operators.partitioning import MIN_ROWS_PER_TASK, spread
+from flowscope.operators.partitioning import MIN_ROWS_PER_TASK, laid_out, spread
+from flowscope.plans.experiments import Holdout
 from flowscope.queries import datasets, detectors, messages, scoring
+from flowscope.session import overriding
 from tests.comparing import physical_plan
 
 
@@ -45,8 +49,8 @@ def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow, wide = (spark.range(cores * MIN_ROWS_PER_TASK, numPartitions=n) for n in (1, cores))
     tiny = spark.range(10, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert spread(wide) is wide and spread(tiny) is tiny
+    assert spread(narrow, narrow.count()).rdd.getNumPartitions() == cores
+    assert spread(wide, wide.count()) is wide and spread(tiny, 10) is tiny
 
 
 def test_a_long_curve_is_summed_range_by_range(spark):
@@ -54,3 +58,33 @@ def test_a_long_curve_is_summed_range_by_range(spark):
     plan = physical_plan(Curve.exact(scores, ["grp"], rows_per_range=50).rates())
     windows_over_scores = re.findall(r"windowspecdefinition\(([^()]*?)threshold", plan)
     assert windows_over_scores and all("_range" in keys for keys in windows_over_scores)
+
+
+def test_a_layout_spreads_copies_and_ignores_where_rows_came_from(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS value")
+    first, second = (laid_out(rows.repartition(n), 6).selectExpr("*", "spark_partition_id() p") for n in (1, 5))
+    assert first.collect() == second.collect() and first.count() == 60_000
+    assert first.where("value = -1").distinct().count() > 3
+
+
+def test_thinning_a_curve_shuffles_no_raw_scores(table):
+    scores = table("detector string, label int, score double", [("a", 1, 0.5), ("a", 0, 0.2)])
+    with (
+        overriding(scores.sparkSession, "spark.sql.autoBroadcastJoinThreshold", -1),
+        mock.patch.object(Curve, "exact", lambda ranked, by: physical_plan(ranked)),
+    ):
+        assert "hashpartitioning" not in Curve.thinned(scores, ["detector"])
+
+
+@pytest.mark.parametrize("job", [Holdout.learning_curve, lambda held: held.across_groups("site")])
+def test_experiments_with_many_fits_read_their_source_once(spark, job):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    flows = spark.range(400, numPartitions=1)
+    flows = flows.selectExpr("id AS flow_id", "id % 5 AS site", "id AS x", "int(id > 99) AS label")
+    holdout = Holdout(flows.mapInArrow(counted, flows.schema), setups.decision_tree(["x"], max_depth=1))
+    assert job(holdout).count() in (3, 25) and reads.value == 1

@@ -9,6 +9,8 @@ from flowscope.queries import (
     detectors_sql,
     exact_trees,
     exact_trees_sql,
+    imported,
+    imported_sql,
     messages,
     messages_sql,
     replays,
@@ -62,6 +64,11 @@ SQL_BY_QUERY = {
     scoring.compare_models: scoring_sql.MODEL_AGREEMENT,
     scoring.confident_mistakes: scoring_sql.SUREST_MISTAKES,
     scoring.alerts_by_source: scoring_sql.SOURCE_ALERTS,
+    scoring.explain_alerts: scoring_sql.ALERT_REASONS,
+    scoring.permutation_importances: scoring_sql.ACCURACY_DROPS,
+    imported.evaluate_saved_pipeline: imported_sql.PIPELINE_EVALUATION,
+    imported.score_imported_models: imported_sql.PIPELINE_VERDICTS,
+    imported.score_stream_imported: imported_sql.TOPIC_FAMILIES,
     detectors.confusion_matrix: detectors_sql.CONFUSION_MATRIX,
     detectors.confusion_cells: detectors_sql.CONFUSION_CELLS,
     detectors.accuracy_and_weighted_f1: detectors_sql.ACCURACY_AND_WEIGHTED_F1,

@@ -58,18 +58,15 @@ def test_csv_types_follow_all_values(spark, tmp_path):
     assert rows.count() == 2 and rows.first()["seen, first"] == datetime(2025, 3, 9, 2, 30, 0, 1)
 
 
-def test_lines_become_one_file_each_unless_they_are_too_many(spark, table, tmp_path):
-    short, long = ["id,note", "1,a"], ["id,note", *(f"{no},b" for no in range(24))]
+def test_lines_become_one_file_each_however_many_they_are(spark, table, tmp_path):
+    short, long = ["id,note", "", "1,a"], ["id,note", *(f"{no},b" for no in range(250_000))]
     path = tmp_path / "exports.csv"
-    lines = table(LINES, (numbered(1, *long) + numbered(2, *short))[::-1])
-    csv_files.write_files(lines, str(path), max_lines=10)
+    csv_files.write_files(table(LINES, (numbered(1, *long) + numbered(2, *short))[::-1]), str(path))
 
-    def pieces(file_id):
-        files = sorted(path.glob(f"piece={file_id}-*/part-*"))
-        return [file.read_text().splitlines() for file in files]
+    def files(file_id):
+        return [file.read_text().splitlines() for file in path.glob(f"file_id={file_id}/part-*")]
 
-    assert pieces(1) == [long[:10], long[10:20], long[20:]]
-    assert pieces(2) == [short]
+    assert (files(1), files(2)) == ([long], [short])
     assert csv_files.header_of(csv_files.read_lines(spark, str(path))) == ["id", "note"]
 
 
@@ -121,3 +118,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_header_of_any_spelling_is_skipped_on_request(spark, tmp_path, multiline):
+    note = ' a,"b" \\' + "\r\n\r\n" * multiline
+    path, layout = tmp_path / "foreign.csv", csv_files.CsvLayout(header=True, multiline=multiline)
+    path.mkdir()
+    for no in (1, 2):
+        quoted = note.replace('"', '""')
+        (path / f"part{no}").write_text(f'Nr.,REMARK\n{no},"{quoted}"\n\n3,#\n', newline="")
+    expected = [(1, note), (2, note), (3, "#"), (3, "#")]
+    assert_same_rows(datasets.read_dataset(spark, str(path), SCHEMA, layout).collect(), expected)
+
+    stream = datasets.stream_dataset(spark, str(path), SCHEMA, layout=layout)
+    sinks.to_table(stream, str(tmp_path / "table")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")).collect(), expected)

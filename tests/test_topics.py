@@ -7,10 +7,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flowscope.operators.sampling import limit_rows
 from flowscope.plans.archive import archive_topic
-from flowscope.plans.replay import replay
+from flowscope.plans.replay import forward_files, replay
+from flowscope.sources.filesystem import Folder
 from flowscope.sources.topics import FolderBroker, KafkaBroker, connect
+from flowscope.streaming import sinks
 from tests.brute_force import keyed_hash
 from tests.comparing import assert_same_rows
 
@@ -144,3 +148,50 @@ def test_a_replay_with_a_wrong_option_publishes_nothing(spark, dataset, broker,
     with pytest.raises(ValueError):
         replay(spark, str(dataset), broker, "flows", **mistake)
     assert deliveries(broker) == []
+
+
+@pytest.mark.parametrize("with_replacement", [False, True])
+def test_a_stopped_paced_replay_goes_on_without_repeats(
+    spark, dataset, broker, tmp_path, with_replacement
+):
+    options = {"batch_size": 2, "delay": 0, "with_replacement": with_replacement}
+    undisturbed = FolderBroker.create(spark, str(tmp_path / "undisturbed"))
+    replay(spark, str(dataset), undisturbed, "flows", **options)
+
+    def dying_publisher(topic):
+        def deliver(messages, delivery_id):
+            FolderBroker.publisher(broker, topic)(messages, delivery_id)
+            if len(deliveries(broker)) == 3:
+                raise KeyboardInterrupt
+
+        return deliver
+
+    options["checkpoint"] = str(tmp_path / "progress")
+    with mock.patch.object(broker, "publisher", dying_publisher), pytest.raises(KeyboardInterrupt):
+        replay(spark, str(dataset), broker, "flows", **options)
+    with pytest.raises(ValueError, match="batch size"):
+        replay(spark, str(dataset), broker, "flows", **options | {"batch_size": 3})
+    for _ in range(2):
+        replay(spark, str(dataset), broker, "flows", **options)
+        assert deliveries(broker) == deliveries(undisturbed)
+
+
+def test_a_paced_replay_lists_the_log_once(spark, dataset, broker):
+    with mock.patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listing:
+        replay(spark, str(dataset), broker, "flows", batch_size=2, delay=0)
+    assert (len(deliveries(broker)), listing.call_count) == (5, 1)
+
+
+def test_a_limit_holds_across_the_deliveries_of_a_stream(spark, dataset, broker, tmp_path):
+    schema, checkpoint = StructType.fromDDL("id int, label int"), str(tmp_path / "progress")
+    for no in range(3):
+        job = forward_files(spark, str(dataset), broker, "flows", schema, checkpoint, limit=13)
+        job.awaitTermination()
+        (dataset / f"more{no}").write_text("77,0\n" * 5)
+    assert deliveries(broker) == [[f"{no},1" for no in range(10)], 3 * ["77,0"]]
+
+
+def test_a_stream_limited_to_five_rows_writes_five(spark, dataset, tmp_path):
+    limited = limit_rows(spark.readStream.text(str(dataset)), 5)
+    sinks.to_table(limited, str(tmp_path / "table")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 5

@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest import mock
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,18 +14,21 @@ from pyspark.ml.feature import (
     RFormula,
     SQLTransformer,
     StandardScaler,
+    StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
 
-from flowscope.models import setups
+from flowscope.models import guards, setups, training
 from flowscope.models.classifier import SCORE_COLUMNS
 from flowscope.models.conversion import as_tree_store, export_trees
 from flowscope.models.loading import load_model
 from flowscope.models.training import NothingToLearn, fit
 from flowscope.plans.evaluate import Evaluation, evaluate
 from flowscope.plans.train import train
-from tests.comparing import assert_same_rows
+from flowscope.queries.training import train_custom_setup
+from flowscope.streaming import sinks
+from tests.comparing import assert_same_rows, physical_plan
 
 COLUMNS = "id int, size int, rate double, site string, verdict int, family string"
 N_CLEAN = 300
@@ -175,13 +179,14 @@ def test_an_exported_model_scores_like_the_original(spark, rows, tmp_path, build
 
 
 def test_a_model_with_preparation_cannot_be_exported(spark, rows):
-    setup = setups.with_text_label(setups.decision_tree(["rate"], categories=["site"]), "family")
+    tree = setups.decision_tree(["rate"], categories=["site"], max_bins=64)
+    setup = setups.with_text_label(tree, "family")
     with pytest.raises(ValueError, match="plain columns"):
         as_tree_store(spark, fit(setup, rows).model, "families")
 
 
 def test_many_missing_and_new_categories_are_all_scored(table, rows):
-    classifier = DecisionTreeClassifier(labelCol="verdict")
+    classifier = DecisionTreeClassifier(labelCol="verdict", maxBins=64)
     model = fit(setups.over_features(classifier, ["rate", "size"], ["site", "size"]), rows).model
     later = table(COLUMNS, [(1, 9, 9.0, "new", 1, None), (2, 77, 0.0, None, 0, None)])
     assert [row.prediction for row in model.score(later).collect()] == [1, 0]
@@ -203,15 +208,120 @@ def test_columns_are_found_whatever_their_case(rows):
     assert fit(setup, rows.toDF(*map(str.upper, rows.columns)), n_classes=2).n_rows == N_CLEAN
 
 
-def test_a_fit_that_has_to_spread_its_input_is_repeatable(spark):
+def test_a_fit_does_not_depend_on_how_its_input_is_partitioned(spark):
     rows = spark.range(30_000, numPartitions=1).selectExpr(
         "rand(1) AS x", "rand(2) AS y", "int(rand(1) + rand(3) > 1) AS label"
     )
     setup = setups.random_forest(["x", "y"], n_trees=3, max_depth=3)
-    first, second = (fit(setup, rows).model.score(rows.limit(200)).collect() for _ in range(2))
+    models = (fit(setup, layout).model for layout in (rows, rows.repartition(11)))
+    first, second = (model.score(rows.limit(200)).collect() for model in models)
     assert first == second
 
 
 def test_fitting_on_no_usable_row_says_so(rows):
     with pytest.raises(NothingToLearn):
         fit(tree_setup(), rows.where("id < 0"))
+
+
+@pytest.fixture
+def fit_inputs():
+    """The tables that are laid out for a fit during the test."""
+    with mock.patch.object(training, "laid_out", side_effect=training.laid_out) as layout:
+        yield lambda: [call.args[0] for call in layout.call_args_list]
+
+
+def test_a_stage_that_handles_nulls_fits_and_scores_the_rows_that_mllib_does(
+    spark, rows, dataset, tmp_path
+):
+    fill = "SELECT *, int(site IS NOT NULL) AS has_site, coalesce(size, 0) AS filled FROM __THIS__"
+    tree = setups.over_features(DecisionTreeClassifier(labelCol="verdict"), ["has_site", "filled"])
+    result = fit(Pipeline(stages=[SQLTransformer(statement=fill), *tree.getStages()]), rows)
+    assert result.n_rows == rows.where("verdict >= 0").count()
+
+    by_mllib = result.model.pipeline.transform(rows).selectExpr("id", "int(prediction)").collect()
+    assert_same_rows(result.model.score(rows).select("id", "prediction").collect(), by_mllib)
+    stream = result.model.score(spark.readStream.schema(rows.schema).parquet(dataset))
+    sinks.to_table(stream.select("id", "prediction"), str(tmp_path / "live")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "live")).collect(), by_mllib)
+
+
+def test_a_derived_input_is_screened_after_it_is_made(rows):
+    derive = SQLTransformer(statement="SELECT *, try_divide(rate, size) AS speed FROM __THIS__")
+    tree = setups.over_features(DecisionTreeClassifier(labelCol="verdict"), ["speed"])
+    model = fit(Pipeline(stages=[derive, *tree.getStages()]), rows).model
+    n_usable = rows.where("size > 0 AND rate < 99").count()
+    assert model.score(rows).count() == n_usable
+    kept = model.score(rows, "keep").selectExpr("count(*)", "count(prediction)").first()
+    assert kept == (rows.count(), n_usable)
+
+
+def test_a_formula_over_all_columns_skips_dirty_rows(rows):
+    setup = Pipeline(stages=[RFormula(formula="verdict ~ ."), DecisionTreeClassifier()])
+    result = fit(setup, rows.select("size", "rate", "verdict"))
+    assert (result.n_rows, result.model.score(rows).count()) == (N_CLEAN, N_CLEAN + 2)
+
+
+def test_features_may_come_ready_made_as_a_vector_or_an_array(rows):
+    assembler = VectorAssembler(inputCols=["rate", "size"], outputCol="features")
+    vectors = assembler.setHandleInvalid("keep").transform(rows).select("features", "verdict")
+    result = fit(Pipeline(stages=[DecisionTreeClassifier(labelCol="verdict")]), vectors)
+    scored = result.model.score(vectors)
+    assert (result.n_rows, scored.count()) == (N_CLEAN, rows.count())
+    assert_same_rows(result.model.score(scored).collect(), scored.collect())
+
+
+def test_renumbered_labels_are_evaluated_as_mllib_does(rows):
+    mostly_attacks = rows.where("id >= 0").selectExpr("rate", "size", "1 - verdict AS label")
+    tree = setups.over_features(DecisionTreeClassifier(labelCol="class_no"), ["rate"])
+    indexer = StringIndexer(inputCol="label", outputCol="class_no")
+    model = fit(Pipeline(stages=[indexer, *tree.getStages()]), mostly_attacks).model
+    assert (model.class_names, model.benign_class) == (["1", "0"], 1)
+
+    metrics = Evaluation(model, mostly_attacks).metrics().first()
+    scored = model.pipeline.transform(mostly_attacks)
+    names = {"accuracy": "accuracy", "weighted_f1": "f1", "tpr_class0": "truePositiveRateByLabel"}
+    for ours, theirs in names.items():
+        evaluator = MulticlassClassificationEvaluator(labelCol="class_no", metricName=theirs)
+        assert metrics[ours] == pytest.approx(evaluator.evaluate(scored))
+    by_mllib = BinaryClassificationEvaluator(labelCol="class_no").evaluate(scored)
+    assert metrics.roc_raw == pytest.approx(by_mllib)
+    assert metrics.fn + metrics.tp == mostly_attacks.where("label = 1").count()
+
+
+def test_a_flow_called_benign_raises_no_alert_wherever_that_class_stands(rows):
+    renamed = rows.replace("dos", "backdoor", "family")
+    model = fit(setups.with_text_label(tree_setup(), "family"), renamed).model
+    assert model.class_names == ["backdoor", "benign", "scan"]
+    found = model.score(renamed.dropna()).select("family", model.is_alert(), model.p_attack())
+    expected = [("backdoor", True, 1.0), ("benign", False, 0.0), ("scan", True, 1.0)]
+    assert_same_rows(found.distinct().collect(), expected)
+
+
+def test_the_evaluation_job_reports_importances_and_a_preview(spark, rows, dataset):
+    shown = []
+    evaluate(spark, fit(tree_setup(), rows).model, dataset, show=shown.append)
+    importances, preview = (text.splitlines() for text in shown)
+    assert sorted(line.split()[0] for line in importances[2:]) == ["rate", "size"]
+    assert preview[1] == "features | probability | prediction | label" and len(preview[2:]) == 20
+
+
+def test_a_search_over_fifty_categories_keeps_copies_in_one_fold(rows, fit_inputs):
+    flows = rows.selectExpr("id AS flow_id", "rate", "size", "site", "verdict AS label")
+    tree = setups.decision_tree(["rate", "size"], categories=["site"], max_bins=64)
+    result = fit(setups.grid_search(tree, {"maxDepth": [0, 3]}).setNumFolds(2), flows.union(flows))
+    assert [candidate.is_best for candidate in result.candidates] == [False, True]
+    (examples,) = fit_inputs()
+    assert examples.groupBy(examples.columns).count().where("count % 2 = 1").isEmpty()
+
+
+def test_too_many_categories_are_refused_before_they_are_collected(rows, monkeypatch):
+    monkeypatch.setattr(guards, "MAX_CATEGORIES", 49)
+    setup = setups.over_features(LogisticRegression(labelCol="verdict"), ["rate"], ["site"])
+    with pytest.raises(ValueError, match="site has 50 categories"):
+        fit(setup, rows)
+
+
+def test_a_search_over_a_whole_pipeline_reads_only_its_columns(spark, small_dir, fit_inputs):
+    train_custom_setup(spark, small_dir)
+    (examples,) = fit_inputs()
+    assert "capture" in physical_plan(examples) and "app_info" not in physical_plan(examples)
