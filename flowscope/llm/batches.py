@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of adjoining items starts, followed by where the last one ends."""
@@ -27,7 +29,7 @@ def bounded_slices(lengths: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def in_steps(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
+def in_steps(batches: Iterable[pa.RecordBatch], name: str, limit: int) -> Batches:
     """Recut batches into the ``bounded_slices`` of one of their columns."""
     for batch in batches:
         for part in bounded_slices(lengths_of(batch[name]), limit):
@@ -49,7 +51,7 @@ def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """Recut batches that are sorted by an integer key, so that no key lies in two of them."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

@@ -2,7 +2,7 @@
 
 import hashlib
 import itertools
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flowscope.llm.batches import in_steps
+from flowscope.llm.batches import Batches, in_steps
 from flowscope.llm.chat_template import ChatTemplate
 from flowscope.llm.skew import broadcast_if_small
 from flowscope.llm.storage import store
@@ -61,7 +61,7 @@ def format_conversations(
     are ignored, and an empty table gives an empty one.
     """
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def render(batches: Batches) -> Iterator[dict]:
         for (conv_id, section), rows in _groups(batches, "conv_id", "section"):
             for piece, own in enumerate(_up_to(rows, chars_per_piece, turns_per_section)):
                 text, parsed = template.round_trip([(row["role"], row["text"]) for row in own])
@@ -73,12 +73,9 @@ def format_conversations(
         "turn",
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
-    return (
-        _with_sections(turns, turns_per_section)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .mapInArrow(lambda batches: _batched(render(batches), _PIECES), from_arrow_schema(_PIECES))
-    )
+    sections = _with_sections(turns, turns_per_section).repartition("conv_id", "section")
+    order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text"]
+    return _map_rows(sections.sortWithinPartitions(order), render, _PIECES)
 
 
 def read_back(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -90,15 +87,12 @@ def read_back(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) -> Dat
     which holds one of them at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def digest(batches: Batches) -> Iterator[dict]:
         for conv_id, rows in _groups(batches, "conv_id"):
             yield {"conv_id": conv_id, **_digests(rows, template)}
 
-    return (
-        pieces.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "piece")
-        .mapInArrow(lambda batches: _batched(digest(batches), _DIGESTS), from_arrow_schema(_DIGESTS))
-    )
+    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
+    return _map_rows(in_order, digest, _DIGESTS)
 
 
 def _with_sections(turns: DataFrame, turns_per_section: int) -> DataFrame:
@@ -113,7 +107,8 @@ def _with_sections(turns: DataFrame, turns_per_section: int) -> DataFrame:
     huge = broadcast_if_small(store(extents.where("n_sections > 1")))
     numbered = F.floor((number - F.col("first")) / F.col("width") * F.col("n_sections"))
     section = F.coalesce(numbered, "n_sections", F.lit(0)).alias("section")
-    return turns.join(huge, "conversation", "left").select("conv_id", section, "turn", "role", "text")
+    turns = turns.join(huge, "conversation", "left")
+    return turns.select("conv_id", section, "turn", "role", "text")
 
 
 def _digests(pieces: Iterable[dict], template: ChatTemplate) -> dict:
@@ -131,7 +126,7 @@ def _digests(pieces: Iterable[dict], template: ChatTemplate) -> dict:
     return {**counts, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
 
 
-def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
+def _groups(batches: Batches, *keys: str) -> Iterator[tuple]:
     """Each key of sorted batches with its rows, which are read only as they are used."""
     steps = in_steps(batches, "text", _BYTES_PER_STEP)
     return itertools.groupby((row for step in steps for row in step.to_pylist()), itemgetter(*keys))
@@ -150,6 +145,11 @@ def _up_to(rows: Iterable[dict], max_chars: int, max_rows: int) -> Iterator[list
         yield held
 
 
-def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for held in _up_to(rows, _BYTES_PER_STEP, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(held, schema)
+def _map_rows(table: DataFrame, make_rows: Callable, schema: pa.Schema) -> DataFrame:
+    """Turn each partition's batches into new rows, which are sent back in bounded batches."""
+
+    def in_batches(batches: Batches) -> Batches:
+        for held in _up_to(make_rows(batches), _BYTES_PER_STEP, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    return table.mapInArrow(in_batches, from_arrow_schema(schema))

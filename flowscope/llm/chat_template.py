@@ -51,7 +51,7 @@ class ChatTemplate:
         self._characters = {f"&#{ord(character)};": character for character in reserved}
         self._control = re.compile(_any_of(controls))
         self._reference = re.compile(_any_of(self._characters))
-        # What is escaped at each attempt: nothing, the start of each conflict, all that is reserved.
+        # The attempts escape nothing, then the start of each conflict, then all that is reserved.
         conflict = f"(?s)(?={_any_of([*controls, *self._characters])})."
         self._escapes = [None, re.compile(conflict), re.compile(_any_of(reserved))]
 
@@ -65,7 +65,9 @@ class ChatTemplate:
             text = "".join(rendered)
             if (parsed := self._recovered(text, turns)) is not None:
                 return text, parsed
-            conflicting = [no for no in conflicting if not self._recovered(rendered[no], [turns[no]])]
+            conflicting = [
+                no for no in conflicting if not self._recovered(rendered[no], [turns[no]])
+            ]
         raise ValueError("The template's control strings collide with its own escapes")
 
     def parse(self, text: str) -> list[ParsedTurn]:

@@ -5,14 +5,12 @@ parent's parent and lets every task merge the links that it holds. Links are onl
 by child, and a child leaves a merge with one link, so no hub fills a task.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.batches import whole_groups
+from flowscope.llm.batches import Batches, whole_groups
 from flowscope.llm.skew import look_up
 from flowscope.llm.storage import store
 
@@ -59,7 +57,7 @@ def _roots(links: DataFrame) -> DataFrame:
         links = links.select("child", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_links(batches: Batches) -> Batches:
     for links in whole_groups(batches, "child"):
         child, parent = spanning_stars(links["child"].to_numpy(), links["parent"].to_numpy())
         yield pa.record_batch({"child": child, "parent": parent})

@@ -139,7 +139,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _meetings(distinct: DataFrame, values_per_tile: int) -> DataFrame:
-    """Deal vectors of each length into tiles, and send each to its tile's ``low``-``high`` pairs."""
+    """Deal vectors of each length into tiles, and send each to all pairs with its tile."""
     vectors = distinct.select("node", "n_rows", "vector", F.size("vector").alias("n_values"))
     n_tiles = F.ceil(F.sum("n_values") / values_per_tile).alias("n_tiles")
     tiling = broadcast_if_small(store(vectors.groupBy("n_values").agg(n_tiles)))
@@ -155,7 +155,7 @@ def _meetings(distinct: DataFrame, values_per_tile: int) -> DataFrame:
 
 
 def _compare_tiles(vectors: pa.Table, low: int, high: int, min_cosine: float) -> pa.Table:
-    """For each linked node of two tiles, the rows that it links to and the smallest node reached."""
+    """For each linked node of two tiles, its linked rows and the smallest node it reaches."""
     nodes, n_rows, tiles = (vectors[name].to_numpy() for name in ("node", "n_rows", "tile"))
     values = vectors["vector"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     n_links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))

@@ -8,7 +8,6 @@ text with a billion copies costs each task a single entry.
 
 import functools
 import math
-from collections.abc import Iterator
 from typing import Literal
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.batches import concatenated, packed
+from flowscope.llm.batches import Batches, concatenated, packed
 from flowscope.llm.documents import text_bytes
 from flowscope.llm.skew import look_up, shuffle_partitions
 from flowscope.llm.storage import store
@@ -70,13 +69,14 @@ def exact_duplicates(
 def repeated_keys(
     entries: DataFrame, fan_in: int = FAN_IN, entries_per_merge: int = ENTRIES_PER_MERGE
 ) -> DataFrame:
-    """Each ``key`` (digest and witness) that occurs twice, with its smallest ``id`` and ``n_rows``."""
+    """Each repeated ``key`` (digest and witness), with its smallest ``id`` and ``n_rows``."""
     if fan_in < 2:
         raise ValueError("A merge needs at least two runs")
     wanted = math.ceil(entries.count() / entries_per_merge)
     n_holders = max(wanted, shuffle_partitions(entries.sparkSession))
     # Dealing by id spreads the copies of one text, and sizes the first runs whatever the files are.
-    entries = entries.repartition(n_holders, "id", "key").withColumn("holder", F.spark_partition_id())
+    entries = entries.repartition(n_holders, "id", "key")
+    entries = entries.withColumn("holder", F.spark_partition_id())
 
     fan_ins = _fan_ins(n_holders, fan_in)
     first = functools.partial(_first_runs, fan_in=fan_ins[0])
@@ -97,7 +97,7 @@ def _fan_ins(n_holders: int, fan_in: int) -> list[int]:
     return [even] * n_levels
 
 
-def _first_runs(batches: Iterator[pa.RecordBatch], fan_in: int) -> Iterator[pa.RecordBatch]:
+def _first_runs(batches: Batches, fan_in: int) -> Batches:
     runs, holder = [], None
     for batch in batches:
         run = np.empty(len(batch), _ENTRY)
@@ -131,7 +131,7 @@ def _merged_runs(received: pa.Table) -> np.ndarray:
 
 
 def _merged(entries: np.ndarray) -> np.ndarray:
-    """One sorted run with an entry per key. NumPy's stable sort merges the runs that it is given."""
+    """One sorted run with an entry per key. NumPy's stable sort merges presorted runs."""
     entries = entries[np.argsort(entries["key"], kind="stable")]
     starts = np.flatnonzero(np.r_[True, entries["key"][1:] != entries["key"][:-1]])
     run = entries[starts]

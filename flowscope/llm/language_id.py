@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.batches import concatenated, lengths_of, offsets_of
+from flowscope.llm.batches import Batches, concatenated, lengths_of, offsets_of
 from flowscope.llm.documents import text_bytes, whole_text
 from flowscope.llm.skew import most_frequent
 from flowscope.llm.storage import store
@@ -102,7 +102,7 @@ def fit(examples: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) ->
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}")
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_grams(batches: Batches) -> Batches:
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
@@ -138,7 +138,8 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     one of the three names are replaced, and an empty table stays empty.
     """
     verdict = _verdict(models)
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "bits_per_byte")})
+    names = ("lang_pred", "score", "bits_per_byte")
+    return docs.withColumns({name: verdict[name] for name in names})
 
 
 def keep_identified(
@@ -147,7 +148,7 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     max_bits_per_byte: float = MAX_BITS_PER_BYTE,
 ) -> DataFrame:
-    """Keep, unchanged, the rows that ``identify`` places clearly in one of the learned languages."""
+    """Keep, unchanged, the rows that ``identify`` places clearly in a learned language."""
     verdict = _verdict(models)
     return docs.where((verdict.score >= min_score) & (verdict.bits_per_byte < max_bits_per_byte))
 
@@ -176,7 +177,7 @@ def _judged(texts: pa.Array, models: LanguageModels) -> pa.StructArray:
 def _gram_steps(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The gram that ends at each byte of the texts, in steps of bounded size.
 
-    With each step come the numbers of the texts in it, and where in the step each one's part starts.
+    With each step come the numbers of the texts in it, and where each one's part starts.
     """
     data, lengths = concatenated(texts), lengths_of(texts)
     offsets = offsets_of(lengths)

@@ -13,8 +13,8 @@ under any partitioning, and a leaf of any size can be spread over many tasks.
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.batches import in_steps, lengths_of, offsets_of, whole_groups
+from flowscope.llm.batches import Batches, in_steps, lengths_of, offsets_of, whole_groups
 from flowscope.llm.documents import identity, text_bytes, with_decisions
 from flowscope.llm.skew import broadcast_if_small, look_up
 from flowscope.llm.storage import store
@@ -130,7 +130,7 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree, max_leaf_tokens: int)
     """Store ``doc``, ``line_no`` and ``template`` of every line that is not blank."""
     texts = docs.select(identity(), text_bytes().alias("text"))
     lines = texts.mapInArrow(
-        lambda batches: _place_lines(batches, tree),
+        partial(_place_lines, tree),
         f"doc {texts.schema['doc'].dataType.simpleString()}, "
         "line_no int, n_tokens int, leaf long, line long",
     )
@@ -141,12 +141,12 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree, max_leaf_tokens: int)
     # A small leaf goes to one task, which finishes it. A large one is dealt out line by line.
     variants = store(
         texts.select("text")
-        .mapInArrow(lambda batches: _list_variants(batches, tree), _VARIANT_COLUMNS)
+        .mapInArrow(partial(_list_variants, tree), _VARIANT_COLUMNS)
         .join(large_leaves, "leaf", "left")
         .withColumn("shard", F.when(F.col("is_large"), F.col("line")).otherwise(F.col("leaf")))
         .repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(lambda batches: _finish_small(batches, tree), f"{_VARIANT_COLUMNS}, template long")
+        .mapInArrow(partial(_finish_small, tree), f"{_VARIANT_COLUMNS}, template long")
     )
     columns = ["line", "n_rows", "template"]
     large = _finish_large(variants.where("template IS NULL"), tree)
@@ -155,7 +155,7 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree, max_leaf_tokens: int)
     return store(lines.selectExpr("doc", "line_no", "coalesce(template, line) AS template"))
 
 
-def _place_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
+def _place_lines(tree: TemplateTree, batches: Batches) -> Batches:
     for docs in in_steps(batches, "text", _BYTES_PER_STEP):
         placed = [
             (row_no, line_no, len(tokens), *tree.keys(tokens))
@@ -169,9 +169,7 @@ def _place_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Itera
         yield pa.record_batch({"doc": docs["doc"].take(row_nos), **sizes, **keys})
 
 
-def _list_variants(
-    batches: Iterator[pa.RecordBatch], tree: TemplateTree
-) -> Iterator[pa.RecordBatch]:
+def _list_variants(tree: TemplateTree, batches: Batches) -> Batches:
     """The distinct lines of each step, with their counts and a hash for each token."""
     for docs in in_steps(batches, "text", _BYTES_PER_STEP):
         counts, lengths, hashes = Counter(), [], []
@@ -192,7 +190,7 @@ def _list_variants(
         yield pa.record_batch(variants)
 
 
-def _finish_small(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
+def _finish_small(tree: TemplateTree, batches: Batches) -> Batches:
     """The generalised lines of small leaves, and the distinct lines of large ones without template."""
     shards = whole_groups(in_steps(batches, "tokens", _TOKENS_PER_STEP), "shard")
     for variants in map(_distinct, shards):
@@ -211,12 +209,12 @@ def _finish_small(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iter
 def _finish_large(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """``line``, ``n_rows`` and ``template``, with supports that are counted across tasks."""
 
-    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def generalise(batches: Batches) -> Batches:
         for lines in batches:
             templates = tree.templates(lines, lines["supports"].flatten().to_numpy())
             yield lines.select(["line", "n_rows"]).append_column("template", templates)
 
-    cells = variants.select("leaf", "line", "n_rows", F.posexplode("tokens").alias("place", "token"))
+    cells = variants.select("*", F.posexplode("tokens").alias("place", "token"))
     cells = cells.select("line", "n_rows", F.struct("leaf", "place", "token").alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
     supported = F.struct("cell.place", "cell.token", F.coalesce("support", F.lit(1)).alias("n"))

@@ -116,7 +116,8 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     everything = Window.partitionBy(F.lit(0))
     by_name = everything.orderBy(F.asc_nulls_last("origin.source"))
     weight = _weight(recipe, F.col("origin.source"), F.row_number().over(by_name) - 1)
-    sources = sources.withColumns({"weight": weight, "cap": F.col("source_size") * recipe.max_epochs})
+    cap = F.col("source_size") * recipe.max_epochs
+    sources = sources.withColumns({"weight": weight, "cap": cap})
 
     # Sources reach their caps in this order. Supposing the wrong ones capped gives too low a level.
     filling = everything.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "origin")

@@ -26,12 +26,14 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFra
 
     The table's ``weight`` column says how many of the rows have each key. A key is hot if it has
     more than one ``MAX_BROADCAST_ROWS``-th of the total weight, so fewer keys than that can be.
-    Those are broadcast and their rows stay where they are; the other rows take a shuffle join.
+    Those are broadcast, and their rows stay where they are, as do rows with a null key. The other
+    rows take a shuffle join.
     """
     total = table.agg(F.sum(weight)).first()[0] or 0
     hot = table.where(F.col(weight) > max(total / MAX_BROADCAST_ROWS, _MIN_HOT_ROWS))
-    others = rows.join(F.broadcast(hot.select(key)), key, "anti")
-    return rows.join(F.broadcast(hot), key).unionByName(others.join(table, key, "left"))
+    in_place = rows.join(F.broadcast(hot), key, "left").where(F.isnotnull(weight) | F.isnull(key))
+    others = rows.where(F.isnotnull(key)).join(F.broadcast(hot.select(key)), key, "anti")
+    return in_place.unionByName(others.join(table, key, "left"))
 
 
 def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:

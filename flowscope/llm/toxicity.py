@@ -161,7 +161,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return store(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
-def _token_odds(examples: DataFrame, limit: int, prior_strength: float, penalty: float) -> TokenOdds:
+def _token_odds(examples: DataFrame, limit: int, prior: float, penalty: float) -> TokenOdds:
     counts = (
         examples.select("toxic", F.explode_outer(F.array_distinct(_tokens())).alias("token"))
         .where(F.octet_length("token") <= _MAX_TOKEN_BYTES)
@@ -171,7 +171,7 @@ def _token_odds(examples: DataFrame, limit: int, prior_strength: float, penalty:
     kept = most_frequent(store(counts), limit).toArrow()
     n_toxic = kept["n_toxic"].to_numpy()
     n_clean = kept["n"].to_numpy() - n_toxic
-    return TokenOdds(kept["token"].combine_chunks(), n_toxic, n_clean, prior_strength, penalty)
+    return TokenOdds(kept["token"].combine_chunks(), n_toxic, n_clean, prior, penalty)
 
 
 def _scan(odds: TokenOdds, tokens: Column, own_label: Column) -> Column:
@@ -184,7 +184,8 @@ def _scan(odds: TokenOdds, tokens: Column, own_label: Column) -> Column:
         scores = np.stack([odds.scores(label) for label in (0, 1, None)])
         rows = own_labels.fill_null(2).to_numpy()
         parts = bounded_slices(lengths_of(texts), _TOKENS_PER_STEP)
-        return pa.concat_arrays([_scanned(texts[at], odds.tokens, scores, rows[at]) for at in parts])
+        scanned = [_scanned(texts[part], odds.tokens, scores, rows[part]) for part in parts]
+        return pa.concat_arrays(scanned)
 
     return scan(tokens, own_label.cast("int"))
 

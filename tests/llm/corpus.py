@@ -19,7 +19,8 @@ CLASHING_NAMES = (
 def prose(seed: int, n_words: int, letters: str = "aehinorst") -> str:
     """Random words over an alphabet."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(n_words))
+    return " ".join(words)
 
 
 ODD_DOCUMENTS = [

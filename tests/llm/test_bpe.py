@@ -48,7 +48,8 @@ def test_shared_and_rare_words_fold_alike(documents, vocabulary, library_encode,
     chance = random.Random(0)
     texts = ["".join(chance.choices(FRAGMENTS, k=no % 40)) for no in range(600)]
     encoded = bpe.encode(documents(texts), vocabulary, max_shared_words)
-    found = encoded.select("token_ids", vocabulary.decode(F.col("token_ids")).alias("text")).collect()
+    decoded = vocabulary.decode(F.col("token_ids")).alias("text")
+    found = encoded.select("token_ids", decoded).collect()
     assert found == [(library_encode(text), text.encode()) for text in texts]
 
 

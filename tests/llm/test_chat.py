@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_sql
 from tests.llm.corpus import with_clashing_columns
 
 COLUMNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = [*"<[&#;/s>]\né😀", "</s>", "<s>", "[INST]", "[/INST]", "[END]", "[/ROLE]", "&#60;", "&#38;"]
+FRAGMENTS = [*"<[&#;/s>]\né😀", *"</s> <s> [INST] [/INST] [END] [/ROLE] &#60; &#38;".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | TEXTS
 

@@ -53,11 +53,12 @@ def test_the_threshold_is_decided_in_double_precision(table):
 
 def test_odd_rows(table):
     unusable = 2 * [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    usable = [(20, [1e300, 1e300]), (21, [5e-324, 5e-324]), (21, [5e-324, 5e-324]), (None, [1.0, 1.1])]
+    usable = [(20, [1e300, 1e300]), (None, [1.0, 1.1])] + 2 * [(21, [5e-324, 5e-324])]
     rows = [*enumerate(unusable), *usable, (22, [1.0, 1.0, 0.0]), (None, [-1.0, -1.0])]
     expected = [(no, 0, no, True) for no in (*range(len(unusable)), 22, None)]
     expected += [(vec_id, 3, 20, vec_id == 20) for vec_id, _ in usable]
-    assert_same_rows(similar_vectors(with_clashing_columns(table(COLUMNS, rows))).collect(), expected)
+    found = similar_vectors(with_clashing_columns(table(COLUMNS, rows)))
+    assert_same_rows(found.collect(), expected)
 
 
 def test_an_empty_table(table):

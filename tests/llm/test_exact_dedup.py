@@ -17,7 +17,8 @@ def plain_groups(docs, choose):
 
 
 def test_the_query_matches_its_sql(spark, medium_dir):
-    assert_matches_sql(queries.exact_copies(spark, medium_dir), queries_sql.EXACT_COPIES, medium_dir)
+    found = queries.exact_copies(spark, medium_dir)
+    assert_matches_sql(found, queries_sql.EXACT_COPIES, medium_dir)
 
 
 @pytest.mark.parametrize("keep, choose", [("smallest", min), ("largest", max)])

@@ -45,7 +45,7 @@ def cleaned(docs, **options):
 def test_lines_go_by_their_template_and_prose_stays(documents):
     # Bylines that are made up for the test.
     places = {"ann": "oslo", "bo": "lima", "cy": "rome"}
-    bodies = [f"It was {prose(no, 9)}\n\n{no} {no + 1} {no + 2}\ntwice {name}" for no, name in enumerate(places)]
+    bodies = [f"It was {prose(no, 9)}\n\n{no} {no + 1} {no + 2}" for no in range(3)]
     bodies[0] += "\nshared by two" * 3
     bodies[1] += "\nshared by two"
     texts = [
@@ -76,7 +76,8 @@ def test_sample_documents_match_the_plain_version(sample_documents):
 def test_odd_rows(odd_documents):
     untouched = without_recurring_lines(odd_documents).select("row.*")
     assert_same_rows(untouched.collect(), odd_documents.collect())
-    expected = [(doc_id, "" if text == prose(1, 40) else text) for doc_id, text, *_ in ODD_DOCUMENTS]
+    shared = prose(1, 40)
+    expected = [(doc_id, "" if text == shared else text) for doc_id, text, *_ in ODD_DOCUMENTS]
     assert_same_rows([row[:2] for row in cleaned(odd_documents, min_docs=2)], expected)
 
 

@@ -24,7 +24,7 @@ def plain_targets(sizes):
 
 
 def assert_meets_targets(found, docs):
-    words = [(doc_id, len((text or "").encode().split()), source) for doc_id, text, _, source in docs]
+    words = [(no, len((text or "").encode().split()), source) for no, text, _, source in docs]
     assert_same_rows([(row.doc_id, row.size, row.source) for row in found], words)
     by_source = defaultdict(list)
     for row in found:
@@ -32,7 +32,8 @@ def assert_meets_targets(found, docs):
     sizes = {name: sum(row.size for row in rows) for name, rows in by_source.items()}
     for name, target in plain_targets(sizes).items():
         rows = by_source[name]
-        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in rows)
+        ((source_size, its_target),) = {(row.source_size, row.target) for row in rows}
+        assert (source_size, its_target) == (sizes[name], pytest.approx(target))
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
         epochs = target / max(sizes[name], 1)
         assert {row.copies for row in rows if row.size} <= {math.floor(epochs), math.ceil(epochs)}

@@ -9,7 +9,8 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, table):
     footer, story = "\nshare this note here", prose(50, 3000)
     rows = [(no, prose(no, 50) + footer, "en", "news") for no in (10, 11, 12)]
     rows += [(no, prose(40, 50), "en", "news") for no in (20, 21, 22)]
-    rows += [(30, story, "en", "books"), (31, f"so {story}", "en", "web"), (40, "1 + 2", "en", "web")]
+    rows += [(30, story, "en", "books"), (31, f"so {story}", "en", "web")]
+    rows += [(40, "1 + 2", "en", "web")]
     docs = with_clashing_columns(table(DOCUMENT_COLUMNS, [*ODD_DOCUMENTS, *rows]))
 
     outputs, layout = [docs.collect()], docs.dtypes

@@ -37,8 +37,8 @@ def test_a_lookup_leaves_the_rows_of_a_hot_key_spread_out(spark):
     rows = spark.range(3000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     counts = rows.where("key < 2000").groupBy("key").count()
     with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        found = look_up(rows, counts, "key", "count").selectExpr("*", "spark_partition_id() AS task")
-        found = found.collect()
+        found = look_up(rows, counts, "key", "count")
+        found = found.selectExpr("*", "spark_partition_id() AS task").collect()
     assert_same_rows([row[:3] for row in found], rows.join(counts, "key", "left").collect())
     assert len({row.task for row in found if row.key == -1}) == 6
 

@@ -43,7 +43,8 @@ def test_reputation_is_shared_within_a_domain_and_needs_evidence(table):
 
 def test_the_bound_is_the_quantile_of_the_posterior(table):
     shapes = [(a, b) for a in (0.01, 1.0, 3.0, 40.0, 1e6) for b in (1.0, 2.0, 25.0, 1e6)]
-    bounds = table("a double, b double", shapes).select(beta_lower_bound(F.col("a"), F.col("b"), 0.95))
+    bound = beta_lower_bound(F.col("a"), F.col("b"), 0.95)
+    bounds = table("a double, b double", shapes).select(bound)
     drawn = [np.quantile(np.random.default_rng(0).beta(a, b, 200_000), 0.05) for a, b in shapes]
     assert [bound for (bound,) in bounds.collect()] == pytest.approx(drawn, abs=0.015)
 
