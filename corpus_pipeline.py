@@ -32,7 +32,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     cleaned = line_dedup.without_recurring_lines(docs, keep_first=True)
     has_words = F.col("row.text").rlike(WORD_PATTERN)
-    return cleaned.where((F.col("n_dropped") == 0) | has_words).select("row.*")
+    kept = cleaned.where((F.col("n_dropped") == 0) | has_words).select("row.*")
+    if "n_chars" not in kept.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
