@@ -70,8 +70,8 @@ class PipelineClassifier(Classifier):
             as_array("probabilityCol").alias("probability"),
             column(self.classifier.getPredictionCol()).cast("int").alias("prediction"),
         )
-        for unscored in refused:
-            result = result.unionByName(unscored.select(carried(unscored)), allowMissingColumns=True)
+        for part in refused:
+            result = result.unionByName(part.select(carried(part)), allowMissingColumns=True)
         return result
 
     def feature_names(self, rows: DataFrame) -> list[str]:
@@ -130,7 +130,7 @@ class PipelineClassifier(Classifier):
         return rows, refused
 
     def _as_input(self, rows: DataFrame) -> DataFrame:
-        """Drop what an earlier model left in the way, and turn ready-made features into a vector."""
+        """Drop what an earlier model left in the way, and make a vector of ready features."""
         made = {name for stage in self.pipeline.stages for name in stages.declared_outputs(stage)}
         rows, features = rows.drop(*made), self.classifier.getFeaturesCol()
         if dict(rows.dtypes).get(features, "").startswith("array"):

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from flowscope.functions.columns import array_literal, column, is_floating, quoted, usable_sql
+from flowscope.functions.columns import array_literal, column, is_floating, usable_sql
 
 _INPUT_PARAMS = ("inputCol", "inputCols", "featuresCol")
 _OUTPUT_PARAMS = ("outputCol", "outputCols", "rawPredictionCol", "probabilityCol", "predictionCol")
@@ -90,7 +90,8 @@ def declared_inputs(stage: Params, rows: DataFrame) -> list[str]:
 
 def declared_outputs(stage: Params) -> list[str]:
     """The columns that a stage names as those it adds. SQL names none."""
-    return param_values(stage, *(["featuresCol"] if isinstance(stage, _FORMULAS) else _OUTPUT_PARAMS))
+    params = ["featuresCol"] if isinstance(stage, _FORMULAS) else _OUTPUT_PARAMS
+    return param_values(stage, *params)
 
 
 def accepted_by(stage: Params, rows: DataFrame) -> Column | None:

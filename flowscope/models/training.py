@@ -97,8 +97,9 @@ def possible_inputs(setup: Setup, rows: DataFrame) -> list[str]:
     steps = pipeline_of(setup).getStages()
     if not all(map(stages.declared_outputs, steps)):
         return rows.columns
-    declared = (name for step in steps for name in stages.declared_inputs(step, rows))
-    read = {name.lower() for name in (*declared, stages.label_column(steps), *_training_columns(setup))}
+    declared = [name for step in steps for name in stages.declared_inputs(step, rows)]
+    declared += [stages.label_column(steps), *_training_columns(setup)]
+    read = {name.lower() for name in declared}
     return [name for name in rows.columns if name.lower() in read]
 
 
@@ -138,7 +139,7 @@ def _prepare(setup: Setup, rows: DataFrame) -> tuple[list[Transformer], DataFram
     preparation = Pipeline(stages=steps).fit(rows)
     wanted = [quoted(name) for name in _training_columns(setup)]
     if _must_search_whole_pipeline(setup):
-        read = stages.columns_behind(lambda blank: preparation.transform(blank).select(wanted), rows)
+        read = stages.columns_behind(lambda raw: preparation.transform(raw).select(wanted), rows)
         applied, estimator = [], Pipeline(stages=[*steps, classifier])
         columns = [quoted(name) for name in read]
     else:
@@ -154,7 +155,7 @@ def _prepare(setup: Setup, rows: DataFrame) -> tuple[list[Transformer], DataFram
 
 
 def _fold(search: CrossValidator, key: list[str]) -> Column:
-    """A fold by the hash of the key, so that a flow is never tested on a model that saw its copy."""
+    """A fold by the hash of the key, so that no flow is tested on a model that saw its copy."""
     number = F.pmod(F.xxhash64(F.lit(search.getSeed()), *key), search.getNumFolds())
     return number.cast("int").alias(_FOLD)
 

@@ -13,7 +13,7 @@ _COPIES_PER_LOT = 1_000
 
 
 def spread(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Repartition rows that would leave cores idle. Only for work whose result ignores the layout."""
+    """Repartition rows that would leave cores idle, for work whose result ignores the layout."""
     wanted = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
     # A shuffle pays only if it at least doubles the tasks.
     return rows.repartition(wanted) if wanted >= 2 * max(rows.rdd.getNumPartitions(), 1) else rows

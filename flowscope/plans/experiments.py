@@ -95,7 +95,7 @@ class Holdout:
         return spark.read.parquet(results.path)
 
     def _stored_by(self, part: Column, *keep: str) -> DataFrame:
-        """Read the dataset once, into a folder for each ``_part`` and side ``_is_test`` of the split.
+        """Read the dataset once, into a folder for each ``_part`` and each side, ``_is_test``.
 
         Every fit then reads only its own folders.
         """
@@ -142,7 +142,7 @@ class Holdout:
 
 
 def _verdicts_of_all(fits: Mapping[object, Fit], rows: DataFrame, name_column: str) -> DataFrame:
-    """Score the rows by all models in one pass: a row per model, with ``n_train`` and its verdict."""
+    """Score the rows by all models in one pass: a row per model, with ``n_train`` and verdict."""
     models = {f"model{no}": result.model for no, result in enumerate(fits.values())}
     verdicts = (
         F.struct(

@@ -88,7 +88,8 @@ def replay(
     checkpoint = checkpoint or scratch_path(spark, "replay-progress")
     pacer, publish = Pacer(delay), broker.publisher(topic)
     numbered = NumberedRows(rows, order, f"{checkpoint}/order")
-    for batch, delivery_id in _open_batches(numbered, limit, batch_size, Progress(spark, checkpoint)):
+    progress = Progress(spark, checkpoint)
+    for batch, delivery_id in _open_batches(numbered, limit, batch_size, progress):
         pacer.wait()
         publish(messages(batch), delivery_id)
 
@@ -120,7 +121,7 @@ def forward_files(
 def _open_batches(
     order: NumberedRows, limit: int, size: int, progress: Progress
 ) -> Iterator[tuple[DataFrame, str]]:
-    """Each unfinished batch with its fixed delivery id. Asking for the next marks it as finished."""
+    """Each unfinished batch with its fixed delivery id. Asking for the next marks it as done."""
     replay_id = progress.decide("id", lambda: uuid.uuid4().hex)
     if progress.decide("batch-size", lambda: size) != size:
         raise ValueError("A replay must go on with the batch size that it began with")

@@ -14,7 +14,7 @@ from flowscope.sources.schemas import load_schema
 
 
 def named_predictions(model: str | Classifier, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, probabilities, class number and label of each row that a model scores."""
+    """The ``keep`` columns, probabilities, class number and label of each scored row."""
     model = load_model(rows.sparkSession, model)
     label = predicted_name(model).alias("predicted_label")
     return model.score(rows).select(*keep, "probability", "prediction", label)

@@ -55,4 +55,5 @@ def score_stream_imported(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, model, tables.broker(), "flows_csv", tables.schema(), output=output, keep=keep
     ).awaitTermination()
     scores = ("features", "probability", "prediction")
-    return spark.read.parquet(output).select("partition_no", "msg_offset", FLOW_KEY, *scores, *verdict)
+    predictions = spark.read.parquet(output)
+    return predictions.select("partition_no", "msg_offset", FLOW_KEY, *scores, *verdict)

@@ -14,7 +14,7 @@ _IMPUTED = """
 
 
 def _renumbered(model: str, rows: str, names: str) -> str:
-    """A model's scores, also of infinite inputs, with classes in the order of the list ``names``."""
+    """A model's scores, also of infinite inputs, with classes in the order of ``names``."""
     return f"""(
         SELECT * REPLACE (own AS probability, best - 1 AS prediction, names[best] AS predicted_name)
         FROM (

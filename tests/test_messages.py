@@ -87,7 +87,8 @@ def test_doubles_take_the_fewest_digits(table):
         1e-100: "1.0E-100",
         0.002: "0.002",
     }
-    rows = table("b string, c double", [('"c":1.9999999999999998E23', value) for value in spellings])
+    decoy = '"c":1.9999999999999998E23'
+    rows = table("b string, c double", [(decoy, value) for value in spellings])
     as_csv, as_json = ([text for (text,) in encode(rows, kind).collect()] for kind in DAMAGED)
     assert as_csv == [f'"""c"":1.9999999999999998E23",{text}' for text in spellings.values()]
     start = r'{"b":"\"c\":1.9999999999999998E23","c":'

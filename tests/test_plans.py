@@ -62,7 +62,8 @@ def test_a_long_curve_is_summed_range_by_range(spark):
 
 def test_a_layout_spreads_copies_and_ignores_where_rows_came_from(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS value")
-    first, second = (laid_out(rows.repartition(n), 6).selectExpr("*", "spark_partition_id() p") for n in (1, 5))
+    layouts = (laid_out(rows.repartition(n), 6) for n in (1, 5))
+    first, second = (layout.selectExpr("*", "spark_partition_id()") for layout in layouts)
     assert first.collect() == second.collect() and first.count() == 60_000
     assert first.where("value = -1").distinct().count() > 3
 
@@ -86,5 +87,6 @@ def test_experiments_with_many_fits_read_their_source_once(spark, job):
 
     flows = spark.range(400, numPartitions=1)
     flows = flows.selectExpr("id AS flow_id", "id % 5 AS site", "id AS x", "int(id > 99) AS label")
-    holdout = Holdout(flows.mapInArrow(counted, flows.schema), setups.decision_tree(["x"], max_depth=1))
+    stump = setups.decision_tree(["x"], max_depth=1)
+    holdout = Holdout(flows.mapInArrow(counted, flows.schema), stump)
     assert job(holdout).count() in (3, 25) and reads.value == 1
