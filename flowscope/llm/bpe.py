@@ -12,6 +12,7 @@ than shuffling the corpus to meet them. Texts therefore never move between execu
 
 import base64
 import functools
+import io
 import math
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -19,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,9 +130,11 @@ def encode(
 
     @F.arrow_udf("array<struct<ids: array<int>, then: string>>")
     def known_stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = pq.ParquetFile(pa.BufferReader(shared.value)).read(use_threads=False)
+        known = [column.combine_chunks() for column in table.columns]
         for texts in batches:
             for part in bounded_slices(lengths_of(texts), _WORDS_PER_STEP):
-                yield _known_stretches(texts[part], *shared.value)
+                yield _known_stretches(texts[part], *known)
 
     def completed(stretch: Column) -> Column:
         with_rare_word = F.concat(stretch.ids, vocabulary.fold(stretch.then))
@@ -182,14 +186,17 @@ def _after(merge: Column, codes: Column) -> Column:
     return _state(F.coalesce(merged, text), merge.isNull())
 
 
-def _fold_distinct(words: DataFrame, vocabulary: Vocabulary, limit: int) -> list[pa.Array]:
-    """The most frequent distinct words, of bounded number and length, and their token ids."""
+def _fold_distinct(words: DataFrame, vocabulary: Vocabulary, limit: int) -> bytes:
+    """The most frequent words, of bounded number and length, with their ids, as a Parquet file."""
     short = words.toDF("word").where(F.octet_length("word").between(1, _MAX_SHARED_WORD_BYTES))
     counts = store(short.groupBy("word").agg(F.count("*").alias("n")))
     frequent = most_frequent(counts, limit).select("word")
-    frequent = frequent.repartition(shuffle_partitions(words.sparkSession))
-    folded = frequent.select("word", vocabulary.fold(F.col("word")).alias("ids")).toArrow()
-    return [column.combine_chunks() for column in folded.columns]
+    # With no shuffle left in it, the plan that holds the rank map is made and logged only once.
+    frequent = store(frequent.repartition(shuffle_partitions(words.sparkSession)))
+    folded = frequent.select("word", vocabulary.fold(F.col("word")).alias("ids"))
+    file = io.BytesIO()
+    pq.write_table(folded.toArrow(), file, compression="zstd", use_dictionary=False)
+    return file.getvalue()
 
 
 def _known_stretches(texts: pa.ListArray, known: pa.Array, known_ids: pa.ListArray) -> pa.Array:
