@@ -123,6 +123,9 @@ def encode(
     Null and empty texts have no tokens. Every row keeps its place and its other columns, so
     repeated rows are encoded alike and an empty table stays empty. An earlier ``token_ids`` is
     replaced. ``max_shared_words`` bounds a broadcast and never changes the result.
+
+    Texts of any length take time in proportion to it. One word takes its length times the number
+    of different merges in it, and equal ranks merge from the left.
     """
     words = vocabulary.words(whole_text())
     shared = _fold_distinct(docs.select(F.explode_outer(words)), vocabulary, max_shared_words)

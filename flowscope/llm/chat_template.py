@@ -50,7 +50,7 @@ class ChatTemplate:
         reserved = sorted({"&", *(control[0] for control in controls)})
         self._characters = {f"&#{ord(character)};": character for character in reserved}
         self._control = re.compile(_any_of(controls))
-        self._reference = re.compile(_any_of(self._characters))
+        self._escaped = re.compile(_any_of(self._characters))
         # The attempts escape nothing, then the start of each conflict, then all that is reserved.
         conflict = f"(?s)(?={_any_of([*controls, *self._characters])})."
         self._escapes = [None, re.compile(conflict), re.compile(_any_of(reserved))]
@@ -99,7 +99,7 @@ class ChatTemplate:
 
     def unescape(self, content: str) -> str:
         """The text that a stretch of content stands for."""
-        return self._reference.sub(lambda found: self._characters[found[0]], content)
+        return self._escaped.sub(lambda found: self._characters[found[0]], content)
 
     def _render(self, role: str, text: str, escape: re.Pattern | None) -> str:
         def escaped(content: str) -> str:

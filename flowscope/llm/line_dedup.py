@@ -98,10 +98,11 @@ def without_recurring_lines(
     then ``n_lines`` and ``n_dropped``. With ``keep_first``, the document with the smallest id keeps
     its lines of each template, so that a text with many copies does not vanish altogether.
 
-    Lines end at line feeds. Blank lines always stay, and a null text stays null and has no lines.
-    Rows of equal id and text count as one document, and a null id comes after all others. An empty
-    table gives an empty one. ``max_leaf_tokens`` is the most that one task counts alone, and never
-    changes the result.
+    Lines end at line feeds and may have any length. Blank lines always stay, and a null text stays
+    null and has no lines. Rows of equal id and text count as one document, rows that tie on the
+    smallest id all count as first, and a null id comes after all others. An empty table gives an
+    empty one. ``max_leaf_tokens`` is the most that one task counts alone, and never changes the
+    result.
     """
     lines = _templated_lines(docs, tree, max_leaf_tokens)
     templates = lines.groupBy("template").agg(

@@ -61,8 +61,9 @@ def mixture(docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> D
     misses its target by at most half of one document.
 
     Null is a source of its own. A null or blank text has no words and is not taken. Repeated rows
-    each count. ``quality`` defaults to ``text_quality``, and is raised to ``MIN_QUALITY`` where it
-    is lower, null or not finite. Further columns are ignored; an empty table gives an empty one.
+    each count, and equal keys go by id. ``quality`` defaults to ``text_quality``, and is raised to
+    ``MIN_QUALITY`` where it is lower, null or not finite. Further columns are ignored, and an empty
+    table gives an empty one.
     """
     return _decided(docs, recipe, quality).select(
         "doc.doc.doc_id",

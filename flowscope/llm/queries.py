@@ -20,6 +20,8 @@ from flowscope.llm import (
     toxicity,
     url_filter,
 )
+from flowscope.llm.skew import look_up
+from flowscope.llm.storage import store
 from flowscope.llm.url_filter import Rule
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -119,9 +121,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = pages.select("page_id", "url", number.try_cast("long").alias("doc_id"))
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     outcomes = labels.agg(F.expr("max(greatest(toxic = 1, quality = 0)) AS is_bad"))
-    linked = pages.where("doc_id IS NOT NULL").join(outcomes, "doc_id", "left")
-    pages = linked.unionByName(pages.where("doc_id IS NULL"), allowMissingColumns=True)
-    return url_filter.judge(pages, URL_RULES)
+    linked = store(pages.groupBy("doc_id").count().join(outcomes, "doc_id", "left"))
+    return url_filter.judge(look_up(pages, linked, "doc_id", "count"), URL_RULES)
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:

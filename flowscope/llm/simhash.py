@@ -42,9 +42,10 @@ def near_duplicates(
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Gives one row per input row: ``doc_id``, ``fingerprint`` in hex, ``component_id`` (the smallest
-    id in the group) and ``kept``. Null and blank texts have fingerprint zero and link like any
-    other. Repeated rows are repeated in the result, and a null id names a group only if it has no
-    other. Further columns are ignored, and an empty table gives an empty one.
+    id in the group) and ``kept``. Texts of any length are hashed whole, and a bit whose votes tie
+    is 0. Null and blank texts have fingerprint zero and link like any other. Repeated rows are
+    repeated in the result, and a null id names a group only if it has no other. Further columns
+    are ignored, and an empty table gives an empty one.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc.doc_id",
