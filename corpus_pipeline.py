@@ -4,6 +4,9 @@ Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes all that its predecessor kept. Results are written as Parquet under
 ``spark.checkpoint.dir`` in between, so a lost executor never repeats an earlier stage.
+
+All stages read texts whole and turn an empty table into an empty one. All but the last hand on the
+columns that they were given, whatever their names.
 """
 
 import argparse
@@ -20,7 +23,11 @@ from flowscope.sources.scratch import remove_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus labels."""
+    """Drop the documents that are not clearly in one of the languages that the corpus labels.
+
+    Null texts, texts without a letter and ties between languages go. A null ``lang`` only keeps a
+    row from being learned from, and repeated rows share their fate.
+    """
     return language_id.keep_identified(docs, language_id.fit(docs.where(~is_held_out())))
 
 
@@ -28,7 +35,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop recurring lines, and the documents that had no others.
 
     The first document with a template keeps it. Otherwise a text with three copies would be gone
-    before the next stage could keep one of them.
+    before the next stage could keep one of them. Null and blank texts pass unchanged, and repeated
+    rows count as one document.
     """
     cleaned = line_dedup.without_recurring_lines(docs, keep_first=True)
     has_words = F.col("row.text").rlike(WORD_PATTERN)
@@ -39,17 +47,26 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Repeated rows are copies, and so are all null and blank texts. A null id comes last.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Null is a source of its own, texts without words go, and repeated rows each count.
+    """
     return mixing.mix(docs, RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and confirm that they decode to it."""
+    """Replace each text by its token ids, and confirm that they decode to it.
+
+    Every row gives one row, repeated ones too. A null text is empty and has no tokens.
+    """
     vocabulary = load_vocabulary()
     ids = F.col("token_ids")
     return bpe.encode(docs, vocabulary).select(
