@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowscope.functions.columns import array_literal
 from flowscope.operators.ordering import ROWS_PER_RANGE, running_totals
 from flowscope.operators.validation import feature_array
+from flowscope.sources.scratch import materialize
 
 # Costs within this relative distance are equal, so rounding never decides between two splits.
 COST_TOLERANCE = 1e-12
@@ -48,6 +49,7 @@ def best_splits(
         values, ["feature_no"], "cut", ["rows", "attacks"], rows_per_range=rows_per_range
     )
     candidates = sides.where("running_rows < total_rows").withColumn("split_cost", split_cost())
+    candidates = materialize(candidates)
     # One cost per feature.
     lowest = dict(candidates.groupBy("feature_no").min("split_cost").collect())
     lowest_by_no = array_literal([lowest.get(no) for no in range(len(features))], "double")

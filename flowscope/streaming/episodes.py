@@ -63,7 +63,8 @@ class AlertEpisodes(Monitor):
         )
         # An episode's end only ever moves on, so this cannot hide the newer of two stored rows.
         (earliest,) = reach.agg(F.min("reach_from").cast("string")).first()
-        recent = self._table.read(f"last_at >= TIMESTAMP_NTZ '{earliest}'" if earliest else "false")
+        is_recent = f"last_at >= TIMESTAMP_NTZ '{earliest}'" if earliest else "false"
+        recent = self._table.read(is_recent, among=reach.select("src_addr"))
         return (
             recent.join(reach, "src_addr")
             .where("n_alerts > 0 AND last_at >= reach_from AND first_at <= reach_to")

@@ -40,14 +40,17 @@ class KeyedTable:
         """The latest batch in the table, or -1."""
         return max((last for _, last in self._live().values()), default=-1)
 
-    def read(self, where: str = "true") -> DataFrame:
+    def read(self, where: str = "true", among: DataFrame | None = None) -> DataFrame:
         """The current row of every key. At least one batch must have been written.
 
         ``where`` is applied to the stored rows before they are merged, so it can skip whole files.
+        ``among`` narrows them further to those that match one of its rows of key columns.
         """
         if not (live := self._live()):
             raise LookupError(f"No batch has been written to {self.path}")
         rows = self._read(list(live)).where(where)
+        if among is not None:
+            rows = rows.join(among, among.columns, "semi")
         return (self._merge(rows) if len(live) > 1 else rows).drop("batch_no")
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
