@@ -192,7 +192,7 @@ def _list_variants(tree: TemplateTree, batches: Batches) -> Batches:
 
 
 def _finish_small(tree: TemplateTree, batches: Batches) -> Batches:
-    """The generalised lines of small leaves, and the distinct lines of large ones without template."""
+    """The generalised lines of small leaves, and the distinct, unfinished lines of large ones."""
     shards = whole_groups(in_steps(batches, "tokens", _TOKENS_PER_STEP), "shard")
     for variants in map(_distinct, shards):
         large = variants.filter(variants["is_large"]).drop_columns("is_large")

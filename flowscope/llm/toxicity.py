@@ -10,7 +10,6 @@ drowned by a long text, and a long clean text gains nothing by its length.
 
 import dataclasses
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
