@@ -53,9 +53,7 @@ def format_record(schema: StructType, text_format: str, *, json_nulls: bool = Fa
     fields = {name: column(name) for name in schema.names}
     doubles = [field.name for field in schema if isinstance(field.dataType, DoubleType)]
     if text_format == "csv":
-        for name in doubles:
-            usual = fields[name].cast("string")
-            fields[name] = F.coalesce(_shorter_spelling(fields[name]), usual).alias(name)
+        fields |= {name: _shortest_spelling(fields[name]).alias(name) for name in doubles}
         return F.to_csv(F.struct(*fields.values()), CSV_OPTIONS)
 
     options = {**_JSON_OPTIONS, "ignoreNullFields": str(not json_nulls).lower()}
@@ -64,7 +62,7 @@ def format_record(schema: StructType, text_format: str, *, json_nulls: bool = Fa
         # Quotes inside JSON text are escaped, so a key with its value can stand nowhere else.
         key, usual = F.lit(f"{json.dumps(name, ensure_ascii=False)}:"), fields[name].cast("string")
         wrong = F.when(_may_be_too_long(fields[name]), F.concat(key, usual)).otherwise("")
-        text = F.replace(text, wrong, F.concat_ws("", key, _shorter_spelling(fields[name])))
+        text = F.replace(text, wrong, F.concat_ws("", key, _shortest_spelling(fields[name])))
     return text
 
 
@@ -92,17 +90,22 @@ def _may_be_too_long(value: Column) -> Column:
     return size.between(2.0**53, sys.float_info.max) | ((size > 0) & (size < 1e-3))
 
 
-def _shorter_spelling(value: Column) -> Column:
-    """The shortest E notation that reads back equal; null where Java's own spelling is shortest."""
+def _shortest_spelling(value: Column) -> Column:
+    """A double with the fewest digits that read back equal, in Java's notation."""
 
     def spelled(decimals: Column) -> Column:
         return F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("E")), value)
 
     spellings = F.transform(F.sequence(F.lit(0), F.lit(16)), spelled)
+    # Doubles lie further apart above a power of two, so there 16 digits may do only if rounded up.
+    digits, exponent = (F.substring_index(spelled(F.lit(15)), "E", side) for side in (1, -1))
+    raised = digits.cast("decimal(16, 15)") + F.signum(value).cast("int") * F.expr("1E-15BD")
+    spellings = F.array_insert(spellings, 17, F.concat_ws("E", raised.cast("string"), exponent))
     shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == value), 0)
     # From 2E+07 to 2.0E7.
     with_point = F.regexp_replace(shortest, r"^(-?\d)E", "$1.0E")
-    return F.when(_may_be_too_long(value), F.regexp_replace(with_point, r"E\+?(-?)0*", "E$1"))
+    tidied = F.regexp_replace(with_point, r"E\+?(-?)0*", "E$1")
+    return F.coalesce(F.when(_may_be_too_long(value), tidied), value.cast("string"))
 
 
 def _parse_csv(text: Column, schema: StructType) -> Column:

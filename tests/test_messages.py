@@ -82,6 +82,7 @@ def test_doubles_take_the_fewest_digits(table):
         1e23: "1.0E23",
         -2.82879384806159e17: "-2.82879384806159E17",
         2.0**-25: "2.9802322387695312E-8",
+        -(2.0**-1017): "-7.120236347223045E-307",
         1.7976931348623157e308: "1.7976931348623157E308",
         5e-324: "5.0E-324",
         1e-100: "1.0E-100",
