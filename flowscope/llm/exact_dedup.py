@@ -76,7 +76,7 @@ def repeated_keys(
     n_holders = max(wanted, shuffle_partitions(entries.sparkSession))
     # Dealing by id spreads the copies of one text, and sizes the first runs whatever the files are.
     entries = entries.repartition(n_holders, "id", "key")
-    entries = entries.withColumn("holder", F.spark_partition_id())
+    entries = entries.withColumn("holder", F.spark_partition_id() % n_holders)
 
     fan_ins = _fan_ins(n_holders, fan_in)
     first = functools.partial(_first_runs, fan_in=fan_ins[0])
