@@ -13,6 +13,7 @@ than shuffling the corpus to meet them. Texts therefore never move between execu
 import base64
 import functools
 import io
+import json
 import math
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -26,10 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import array_literal
-from flowscope.llm.batches import bounded_slices, lengths_of, offsets_of
+from flowscope.llm.batches import Batches, bounded_slices, lengths_of, offsets_of
 from flowscope.llm.documents import whole_text
 from flowscope.llm.skew import most_frequent, shuffle_partitions
 from flowscope.llm.storage import store
+from flowscope.session import overriding
 
 # The pattern that cuts text into words for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,7 +71,19 @@ class Vocabulary:
         """The matches of the split pattern, each of which is encoded on its own."""
         return F.regexp_extract_all(text, F.lit(_java_pattern(self.split_pattern)), 0)
 
-    def fold(self, word: Column) -> Column:
+    def folding(self, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+        """The expression that ``use`` builds, given the fold from a word to its token ids.
+
+        The rank map is bound outermost, because Spark copies a literal's text once for each level
+        above it whenever it describes a plan.
+        """
+        return _once(self._rank_map(), lambda ranks: use(lambda word: self._fold(word, ranks)))
+
+    def decode(self, ids: Column) -> Column:
+        """The bytes that token ids stand for. Null gives null, and an unknown id is an error."""
+        return concatenate_pieces(ids, self.pieces)
+
+    def _fold(self, word: Column, rank_map: Column) -> Column:
         """The token ids of one word that is not empty."""
         # Latin-1 gives each byte the character of the same number.
         characters = F.decode(word.cast("binary"), "ISO-8859-1")
@@ -77,7 +91,7 @@ class Vocabulary:
 
         def step(state: Column, _: Column) -> Column:
             codes = state.codes
-            merged = _once(self._lowest_merge(codes), lambda merge: _after(merge, codes))
+            merged = _once(_lowest_merge(codes, rank_map), lambda merge: _after(merge, codes))
             return F.when(state.done, state).otherwise(merged)
 
         def ids(state: Column) -> Column:
@@ -87,21 +101,6 @@ class Vocabulary:
         enough_steps = F.array_repeat(F.lit(0), F.octet_length(word))
         return F.aggregate(enough_steps, _state(codes, F.lit(False)), step, ids)
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for. Null gives null, and an unknown id is an error."""
-        return concatenate_pieces(ids, self.pieces)
-
-    def _lowest_merge(self, codes: Column) -> Column:
-        """The entry of lowest rank among all neighbouring pairs; null if none of them merge."""
-
-        def entry_at(place: Column) -> Column:
-            pair = F.substring(codes, place, 2 * _CODE_BYTES)
-            return self._rank_map[F.xxhash64(pair).bitwiseAND(_N_MAPS - 1)][pair]
-
-        places = F.sequence(F.lit(1), F.length(codes), F.lit(_CODE_BYTES))
-        return F.array_min(F.transform(places, entry_at))
-
-    @functools.cached_property
     def _rank_map(self) -> Column:
         """From the codes of a pair to its entry: the code of its rank, and then the pair again.
 
@@ -112,7 +111,8 @@ class Vocabulary:
             pair = _code(left) + _code(right)
             map_no = xxhash.xxh64_intdigest(pair.encode(), _SPARK_HASH_SEED) % _N_MAPS
             maps[map_no][pair] = _code(rank) + pair
-        return array_literal(maps, "map<string, string>").cast("array<map<binary, string>>")
+        spelled = F.lit(json.dumps(maps, ensure_ascii=False, separators=(",", ":")))
+        return F.from_json(spelled, "array<map<string, string>>").cast("array<map<binary, string>>")
 
 
 def encode(
@@ -133,17 +133,20 @@ def encode(
 
     @F.arrow_udf("array<struct<ids: array<int>, then: string>>")
     def known_stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pq.ParquetFile(pa.BufferReader(shared.value)).read(use_threads=False)
-        known = [column.combine_chunks() for column in table.columns]
+        known = _known_words(shared.value)
         for texts in batches:
             for part in bounded_slices(lengths_of(texts), _WORDS_PER_STEP):
                 yield _known_stretches(texts[part], *known)
 
-    def completed(stretch: Column) -> Column:
-        with_rare_word = F.concat(stretch.ids, vocabulary.fold(stretch.then))
-        return F.when(stretch.then.isNull(), stretch.ids).otherwise(with_rare_word)
+    def all_ids(fold: Callable[[Column], Column]) -> Column:
+        def completed(stretch: Column) -> Column:
+            with_rare_word = F.concat(stretch.ids, fold(stretch.then))
+            return F.when(stretch.then.isNull(), stretch.ids).otherwise(with_rare_word)
+
+        return F.flatten(F.transform("token_ids", completed))
 
-    return docs.withColumn("token_ids", F.flatten(F.transform(known_stretches(words), completed)))
+    partly_known = docs.withColumn("token_ids", known_stretches(words))
+    return partly_known.withColumn("token_ids", vocabulary.folding(all_ids))
 
 
 def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
@@ -178,6 +181,17 @@ def _state(codes: Column, done: Column) -> Column:
     return F.struct(codes.cast("binary").alias("codes"), done.alias("done"))
 
 
+def _lowest_merge(codes: Column, rank_map: Column) -> Column:
+    """The entry of lowest rank among all neighbouring pairs; null if none of them merge."""
+
+    def entry_at(place: Column) -> Column:
+        pair = F.substring(codes, place, 2 * _CODE_BYTES)
+        return rank_map[F.xxhash64(pair).bitwiseAND(_N_MAPS - 1)][pair]
+
+    places = F.sequence(F.lit(1), F.length(codes), F.lit(_CODE_BYTES))
+    return F.array_min(F.transform(places, entry_at))
+
+
 def _after(merge: Column, codes: Column) -> Column:
     """The state once a merge is applied wherever it fits, from left to right.
 
@@ -189,17 +203,35 @@ def _after(merge: Column, codes: Column) -> Column:
     return _state(F.coalesce(merged, text), merge.isNull())
 
 
-def _fold_distinct(words: DataFrame, vocabulary: Vocabulary, limit: int) -> bytes:
-    """The most frequent words, of bounded number and length, with their ids, as a Parquet file."""
+def _fold_distinct(words: DataFrame, vocabulary: Vocabulary, limit: int) -> list[bytes]:
+    """The most frequent words, of bounded number and length, with their ids, as Parquet files."""
     short = words.toDF("word").where(F.octet_length("word").between(1, _MAX_SHARED_WORD_BYTES))
     counts = store(short.groupBy("word").agg(F.count("*").alias("n")))
     frequent = most_frequent(counts, limit).select("word")
-    # With no shuffle left in it, the plan that holds the rank map is made and logged only once.
+    # With no shuffle left in it, the plan that holds the rank map is made only once.
     frequent = store(frequent.repartition(shuffle_partitions(words.sparkSession)))
-    folded = frequent.select("word", vocabulary.fold(F.col("word")).alias("ids"))
-    file = io.BytesIO()
-    pq.write_table(folded.toArrow(), file, compression="zstd", use_dictionary=False)
-    return file.getvalue()
+    folded = frequent.withColumn("ids", vocabulary.folding(lambda fold: fold(F.col("word"))))
+    # Otherwise Spark spells out the rank map in its accounts of the plan, and keeps those texts.
+    with (
+        overriding(words.sparkSession, "spark.sql.debug.maxToStringFields", 1),
+        overriding(words.sparkSession, "spark.sql.ui.explainMode", "simple"),
+    ):
+        return [row.file for row in folded.mapInArrow(_compressed, "file binary").collect()]
+
+
+def _compressed(batches: Batches) -> Batches:
+    for batch in batches:
+        file = io.BytesIO()
+        pq.write_table(pa.table(batch), file, compression="zstd", use_dictionary=False)
+        yield pa.record_batch({"file": [file.getvalue()]})
+
+
+def _known_words(files: Sequence[bytes]) -> list[pa.Array]:
+    """The words in the files, and their ids."""
+    tables = [pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False) for file in files]
+    if not tables:
+        return [pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))]
+    return [column.combine_chunks() for column in pa.concat_tables(tables).columns]
 
 
 def _known_stretches(texts: pa.ListArray, known: pa.Array, known_ids: pa.ListArray) -> pa.Array:
