@@ -16,12 +16,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.functions.columns import array_literal
 from flowscope.llm.components import label_components
 from flowscope.llm.documents import identity, text_bytes, with_decisions
 from flowscope.llm.skew import look_up, shuffle_partitions
 from flowscope.llm.storage import store
 from flowscope.session import overriding
+from flowscope.sources.reports import report_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -122,26 +122,28 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 def _visits(visitors: DataFrame, reach: int) -> DataFrame:
     """Send each ``visitor`` to its cells, and there to every ``anchor`` within ``reach`` bits."""
-    routes_by_syndrome, flips_by_route = _routes(reach)
-    visitor = F.col("visitor")
-    routes = array_literal(routes_by_syndrome, "array<int>")[_syndrome(visitor)]
-    flips = array_literal(flips_by_route, "array<bigint>")[F.col("route")]
+    spark, visitor = visitors.sparkSession, F.col("visitor")
+    # The table's size is fixed by the reach: 43,745 bit masks for a reach of 3, and 679,121 for 4.
+    routes = report_table(spark, _routes(reach), "route int, syndrome int, flips array<bigint>")
+    starts = routes.select("route", "syndrome", F.col("flips")[0].alias("flip"))
     # Fingerprints lie in few, small files, so they are spread out before they multiply.
     return (
-        visitors.repartition(shuffle_partitions(visitors.sparkSession), visitor)
-        .select(visitor, F.explode(routes).alias("route"))
-        .select("*", _cell(visitor.bitwiseXOR(flips[0])))
+        visitors.repartition(shuffle_partitions(spark), visitor)
+        .withColumn("syndrome", _syndrome(visitor))
+        .join(F.broadcast(starts), "syndrome")
+        .select(visitor, "route", _cell(visitor.bitwiseXOR(F.col("flip"))))
         .repartition("cell")
-        .select(visitor, "cell", F.explode(flips).alias("flip"))
+        .join(F.broadcast(routes), "route")
+        .select(visitor, "cell", F.explode("flips").alias("flip"))
         .select(visitor, "cell", visitor.bitwiseXOR(F.col("flip")).alias("anchor"))
     )
 
 
-def _routes(reach: int) -> tuple[list[list[int]], list[list[int]]]:
+def _routes(reach: int) -> list[tuple[int, int, list[int]]]:
     """The sets of at most ``reach`` bits whose flipping turns a value into an anchor.
 
     A set does so for the values that share its syndrome. Those that also lead into the same cell
-    form a route. Returns the route numbers of each syndrome, and the bit masks of each route.
+    form a route. Returns the number, the syndrome and the bit masks of each route.
     """
     routes = defaultdict(list)
     for n_flips in range(reach + 1):
@@ -152,10 +154,7 @@ def _routes(reach: int) -> tuple[list[list[int]], list[list[int]]]:
                 mask |= 1 << position
             signed = int.from_bytes(mask.to_bytes(8), signed=True)
             routes[syndrome, mask & _CELL_MASK].append(signed)
-    by_syndrome = [[] for _ in range(_BITS)]
-    for route_no, (syndrome, _) in enumerate(routes):
-        by_syndrome[syndrome].append(route_no)
-    return by_syndrome, list(routes.values())
+    return [(no, syndrome, masks) for no, ((syndrome, _), masks) in enumerate(routes.items())]
 
 
 def _syndrome(value: Column) -> Column:
