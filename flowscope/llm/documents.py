@@ -27,5 +27,6 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, key: Column | None = N
 
     The original columns travel in the struct ``row``, so their names cannot clash with others.
     """
-    key = identity() if key is None else key
+    # With keys of exactly one type, later steps by ``doc`` reuse the partitioning of the join.
+    key = (identity() if key is None else key).cast(decisions.schema["doc"].dataType)
     return docs.select(key.alias("doc"), F.struct("*").alias("row")).join(decisions, "doc", "left")
