@@ -39,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_SHARED_WORDS = 1_000_000
 
 _MAX_SHARED_WORD_BYTES = 32
+_LONG_WORD_BYTES = 32
 _WORDS_PER_STEP = 1_500_000
 _FIRST_CODE_POINT = 0x10000
 _CODE_BYTES = 4
@@ -57,6 +58,7 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._byte_codes = "".join(_code(ranks[bytes([byte])]) for byte in range(256))
         self._merges = {_halves(piece, ranks): ranks[piece] for piece in ranks if len(piece) > 1}
+        self._inner_pairs = _inner_pairs(self.pieces)
 
     @classmethod
     def load(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -85,8 +87,33 @@ class Vocabulary:
 
     def _fold(self, word: Column, rank_map: Column) -> Column:
         """The token ids of one word that is not empty."""
+        parts = _once(word.cast("binary"), self._independent_parts)
+        return F.flatten(F.transform(parts, lambda part: self._fold_part(part, rank_map)))
+
+    def _independent_parts(self, word: Column) -> Column:
+        """A long word cut between all bytes that no token has side by side.
+
+        No merge can cross such a cut, so the parts get the same tokens as the word in one piece.
+        """
+        masks, length = array_literal(self._inner_pairs, "bigint"), F.length(word)
+
+        def is_cut(place: Column) -> Column:
+            pair = F.conv(F.hex(F.substring(word, place, 2)), 16, 10).cast("int")
+            return _once(pair, lambda no: F.bit_get(masks[F.shiftright(no, 6)], no % 64) == 0)
+
+        def parts(stops: Column) -> Column:
+            def part(stop: Column, no: Column) -> Column:
+                start = F.zeroifnull(F.get(stops, no - 1))
+                return F.substring(word, start + 1, stop - start)
+
+            return F.transform(stops, part)
+
+        stops = F.concat(F.filter(F.sequence(F.lit(1), length - 1), is_cut), F.array(length))
+        return F.when(length > _LONG_WORD_BYTES, _once(stops, parts)).otherwise(F.array(word))
+
+    def _fold_part(self, part: Column, rank_map: Column) -> Column:
         # Latin-1 gives each byte the character of the same number.
-        characters = F.decode(word.cast("binary"), "ISO-8859-1")
+        characters = F.decode(part, "ISO-8859-1")
         codes = F.translate(characters, bytes(range(256)).decode("latin-1"), self._byte_codes)
 
         def step(state: Column, _: Column) -> Column:
@@ -98,7 +125,7 @@ class Vocabulary:
             codes = F.split(state.codes.cast("string"), "")
             return F.transform(codes, lambda code: F.ascii(code) - _FIRST_CODE_POINT)
 
-        enough_steps = F.array_repeat(F.lit(0), F.octet_length(word))
+        enough_steps = F.array_repeat(F.lit(0), F.length(part))
         return F.aggregate(enough_steps, _state(codes, F.lit(False)), step, ids)
 
     def _rank_map(self) -> Column:
@@ -124,8 +151,9 @@ def encode(
     repeated rows are encoded alike and an empty table stays empty. An earlier ``token_ids`` is
     replaced. ``max_shared_words`` bounds a broadcast and never changes the result.
 
-    Texts of any length take time in proportion to it. One word takes its length times the number
-    of different merges in it, and equal ranks merge from the left.
+    Texts of any length take time in proportion to it. A long word is cut where no token can span,
+    and each part takes its length times its number of different merges. Equal ranks merge from the
+    left.
     """
     words = vocabulary.words(whole_text())
     shared = _fold_distinct(docs.select(F.explode_outer(words)), vocabulary, max_shared_words)
@@ -168,6 +196,14 @@ def _halves(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
     return ranks[piece[: cuts[1]]], ranks[piece[cuts[1] :]]
 
 
+def _inner_pairs(pieces: Sequence[bytes]) -> list[int]:
+    """For each of the 65,536 pairs of bytes, whether a token has it, as bits of 64-bit masks."""
+    is_inner = np.zeros(2**16, bool)
+    pairs = {left << 8 | right for piece in pieces for left, right in zip(piece, piece[1:])}
+    is_inner[list(pairs)] = True
+    return np.packbits(is_inner, bitorder="little").view("<i8").tolist()
+
+
 def _code(token: int) -> str:
     return chr(_FIRST_CODE_POINT + token)
 

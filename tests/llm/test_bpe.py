@@ -1,5 +1,6 @@
 import hashlib
 import random
+import string
 import struct
 
 import pytest
@@ -53,6 +54,20 @@ def test_shared_and_rare_words_fold_alike(documents, vocabulary, library_encode,
     assert found == [(library_encode(text), text.encode()) for text in texts]
 
 
+def test_long_words_get_the_same_tokens_part_by_part(documents, vocabulary, library_encode):
+    chance = random.Random(1)
+    han = "".join(map(chr, range(0x4E00, 0x9FA0)))
+    alphabets = {string.ascii_letters: 100_000, string.ascii_lowercase: 20_000, han: 20_000}
+    alphabets |= {string.punctuation: 20_000, "😀🙂\x00": 2_000, "acgt": 2_000}
+    texts = [
+        "".join(chance.choices(alphabet, k=length))
+        for alphabet, longest in alphabets.items()
+        for length in (32, 33, 34, longest)
+    ]
+    found = bpe.encode(documents(texts), vocabulary).collect()
+    assert [row.token_ids for row in found] == [library_encode(text) for text in texts]
+
+
 def test_odd_rows(odd_documents, vocabulary, library_encode):
     encoded = bpe.encode(odd_documents, vocabulary)
     assert encoded.columns == odd_documents.columns
