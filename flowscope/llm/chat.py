@@ -25,6 +25,7 @@ _PIECES = pa.schema(
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "piece": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
     }
@@ -39,6 +40,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PIECES_OR_DIGESTS = pa.unify_schemas([_PIECES, _DIGESTS])
 
 
 def format_conversations(
@@ -53,8 +55,8 @@ def format_conversations(
 
     Gives ``conv_id``, ``section``, ``piece``, the formatted ``text``, and ``loss_spans``: the code
     points of that text, from ``start`` up to ``stop``, that the trained roles say. An ordinary
-    conversation is one row. A huge one is cut between turns, into sections for different tasks and
-    pieces of bounded size, whose texts in that order make up the whole.
+    conversation is one row, marked ``is_whole``. A huge one is cut between turns, into sections for
+    different tasks and pieces of bounded size, whose texts in that order make up the whole.
 
     A null role or text is empty. Turns go by number, with null last, and ties by role and text.
     Repeated rows are repeated turns, and rows without an id are one conversation. Further columns
@@ -62,11 +64,13 @@ def format_conversations(
     """
 
     def render(batches: Batches) -> Iterator[dict]:
-        for (conv_id, section), rows in _groups(batches, "conv_id", "section"):
-            for piece, own in enumerate(_up_to(rows, chars_per_piece, turns_per_section)):
+        for (conv_id, section, is_huge), rows in _groups(batches, "conv_id", "section", "is_huge"):
+            pieces = itertools.chain(_up_to(rows, chars_per_piece, turns_per_section), [None])
+            for piece, (own, following) in enumerate(itertools.pairwise(pieces)):
+                is_whole = not is_huge and piece == 0 and following is None
                 text, parsed = template.round_trip([(row["role"], row["text"]) for row in own])
                 spans = [(turn.start, turn.stop) for turn in parsed if turn.role in trained_roles]
-                yield dict(zip(_PIECES.names, (conv_id, section, piece, text, spans)))
+                yield dict(zip(_PIECES.names, (conv_id, section, piece, is_whole, text, spans)))
 
     turns = turns.select(
         F.col("conv_id").cast("long"),
@@ -83,16 +87,23 @@ def read_back(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) -> Dat
 
     Gives ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed for
     each turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
-    ``formatted_chars``. A digest is sequential, so a conversation's pieces stream through one task,
-    which holds one of them at a time.
+    ``formatted_chars``. A whole conversation is read where it lies. A digest is sequential, so the
+    pieces of a cut one stream through one task, which holds a few of them at a time.
     """
 
-    def digest(batches: Batches) -> Iterator[dict]:
-        for conv_id, rows in _groups(batches, "conv_id"):
-            yield {"conv_id": conv_id, **_digests(rows, template)}
+    def digest_whole(batches: Batches) -> Iterator[dict]:
+        for row in _rows(batches):
+            if row["is_whole"]:
+                row = {"conv_id": row["conv_id"], "is_whole": True, **_digests([row], template)}
+            yield row
 
-    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return _map_rows(in_order, digest, _DIGESTS)
+    def digest_cut(batches: Batches) -> Iterator[dict]:
+        for (conv_id, is_whole), rows in _groups(batches, "conv_id", "is_whole"):
+            yield from rows if is_whole else [{"conv_id": conv_id, **_digests(rows, template)}]
+
+    rows = _map_rows(pieces, digest_whole, _PIECES_OR_DIGESTS)
+    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
+    return _map_rows(in_order, digest_cut, _DIGESTS)
 
 
 def _with_sections(turns: DataFrame, turns_per_section: int) -> DataFrame:
@@ -108,7 +119,8 @@ def _with_sections(turns: DataFrame, turns_per_section: int) -> DataFrame:
     numbered = F.floor((number - F.col("first")) / F.col("width") * F.col("n_sections"))
     section = F.coalesce(numbered, "n_sections", F.lit(0)).alias("section")
     turns = turns.join(huge, "conversation", "left")
-    return turns.select("conv_id", section, "turn", "role", "text")
+    is_huge = F.isnotnull("n_sections").alias("is_huge")
+    return turns.select("conv_id", section, is_huge, "turn", "role", "text")
 
 
 def _digests(pieces: Iterable[dict], template: ChatTemplate) -> dict:
@@ -126,10 +138,14 @@ def _digests(pieces: Iterable[dict], template: ChatTemplate) -> dict:
     return {**counts, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
 
 
+def _rows(batches: Batches) -> Iterator[dict]:
+    for step in in_steps(batches, "text", _BYTES_PER_STEP):
+        yield from step.to_pylist()
+
+
 def _groups(batches: Batches, *keys: str) -> Iterator[tuple]:
     """Each key of sorted batches with its rows, which are read only as they are used."""
-    steps = in_steps(batches, "text", _BYTES_PER_STEP)
-    return itertools.groupby((row for step in steps for row in step.to_pylist()), itemgetter(*keys))
+    return itertools.groupby(_rows(batches), itemgetter(*keys))
 
 
 def _up_to(rows: Iterable[dict], max_chars: int, max_rows: int) -> Iterator[list[dict]]:
@@ -137,7 +153,7 @@ def _up_to(rows: Iterable[dict], max_chars: int, max_rows: int) -> Iterator[list
     held, n_chars = [], 0
     for row in rows:
         held.append(row)
-        n_chars += len(row.get("text", ""))
+        n_chars += len(row.get("text") or "")
         if n_chars >= max_chars or len(held) >= max_rows:
             yield held
             held, n_chars = [], 0

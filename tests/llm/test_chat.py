@@ -59,5 +59,16 @@ def test_odd_rows_and_a_huge_conversation(table, tmp_path):
     assert_matches_sql(found, queries_sql.CONVERSATION_DIGESTS, str(tmp_path))
 
 
+def test_only_a_conversation_in_one_piece_is_whole(table):
+    rows = [(1, 0, "user", "short"), (2, 0, "user", "long " * 50)]
+    rows += [(3, no, "user", "long " * 50) for no in range(2)]
+    rows += [(4, no, "user", "many") for no in range(6)]
+    pieces = format_conversations(table(COLUMNS, rows), turns_per_section=3, chars_per_piece=100)
+    found = sorted(pieces.select("conv_id", "is_whole").collect())
+    assert found == [(1, True), (2, True), (3, False), (3, False), (4, False), (4, False)]
+    counts = read_back(pieces.repartition(5)).select("conv_id", "n_turns")
+    assert dict(counts.collect()) == {1: 1, 2: 1, 3: 2, 4: 6}
+
+
 def test_an_empty_table(table):
     assert read_back(format_conversations(table(COLUMNS, []))).collect() == []
