@@ -5,9 +5,24 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session names its own size.
+
+    Each task holds several copies of a batch outside the JVM's heap, and whole texts fill Spark's
+    default of 64 MB. The setting is read when a result is computed, so it stays in the session.
+    It never changes a result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of adjoining items starts, followed by where the last one ends."""

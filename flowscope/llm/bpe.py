@@ -27,7 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowscope.functions.columns import array_literal
-from flowscope.llm.batches import Batches, bounded_slices, lengths_of, offsets_of
+from flowscope.llm.batches import (
+    Batches,
+    bounded_slices,
+    lengths_of,
+    offsets_of,
+    prefer_small_batches,
+)
 from flowscope.llm.documents import whole_text
 from flowscope.llm.skew import most_frequent, shuffle_partitions
 from flowscope.llm.storage import store
@@ -155,6 +161,7 @@ def encode(
     and each part takes its length times its number of different merges. Equal ranks merge from the
     left.
     """
+    prefer_small_batches(docs.sparkSession)
     words = vocabulary.words(whole_text())
     shared = _fold_distinct(docs.select(F.explode_outer(words)), vocabulary, max_shared_words)
     shared = docs.sparkSession.sparkContext.broadcast(shared)
@@ -273,7 +280,7 @@ def _known_words(files: Sequence[bytes]) -> list[pa.Array]:
 def _known_stretches(texts: pa.ListArray, known: pa.Array, known_ids: pa.ListArray) -> pa.Array:
     """Cut each list of words after every unknown one: the ids up to it, and ``then`` the word."""
     words = texts.flatten()
-    ids = known_ids.take(pc.index_in(words, value_set=known))
+    ids = known_ids.take(_places(words, known))
     unknown = ids.is_null().to_numpy(zero_copy_only=False)
     text_bounds = offsets_of(lengths_of(texts))
     cuts = np.union1d(text_bounds, np.flatnonzero(unknown) + 1)
@@ -286,6 +293,18 @@ def _known_stretches(texts: pa.ListArray, known: pa.Array, known_ids: pa.ListArr
     return pa.ListArray.from_arrays(offsets, pa.record_batch(stretches).to_struct_array())
 
 
+def _places(words: pa.Array, known: pa.Array) -> pa.Array:
+    """Each word's position among the known ones, or null.
+
+    Arrow builds its hash table anew for each call, so it is given the smaller side: a batch's
+    distinct words.
+    """
+    distinct = words.dictionary_encode()
+    places = pc.indices_nonzero(pc.is_in(known, value_set=distinct.dictionary))
+    of_distinct = places.take(pc.index_in(distinct.dictionary, value_set=known.take(places)))
+    return of_distinct.take(distinct.indices)
+
+
 @functools.cache
 def _java_pattern(pattern: str) -> str:
     """Give a pattern Unicode's white space, and the letters and numbers newer than the JVM."""

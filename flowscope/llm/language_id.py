@@ -17,7 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.batches import Batches, concatenated, lengths_of, offsets_of
+from flowscope.llm.batches import (
+    Batches,
+    concatenated,
+    lengths_of,
+    offsets_of,
+    prefer_small_batches,
+)
 from flowscope.llm.documents import text_bytes, whole_text
 from flowscope.llm.skew import most_frequent
 from flowscope.llm.storage import store
@@ -113,6 +119,7 @@ def fit(examples: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES) ->
     def summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
+    prefer_small_batches(examples.sparkSession)
     labelled = examples.where("lang IS NOT NULL").select("lang", text_bytes().alias("text"))
     longest = summed(labelled.mapInArrow(count_grams, "lang string, gram long, n long"))
     endings = F.array(*(F.col("gram").bitwiseAND(_mask(no + 1)) for no in range(order + 1)))
@@ -137,6 +144,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     score 0 and no bit rate, as is every text if no language was learned. Columns that already have
     one of the three names are replaced, and an empty table stays empty.
     """
+    prefer_small_batches(docs.sparkSession)
     verdict = _verdict(models)
     names = ("lang_pred", "score", "bits_per_byte")
     return docs.withColumns({name: verdict[name] for name in names})
@@ -149,6 +157,7 @@ def keep_identified(
     max_bits_per_byte: float = MAX_BITS_PER_BYTE,
 ) -> DataFrame:
     """Keep, unchanged, the rows that ``identify`` places clearly in a learned language."""
+    prefer_small_batches(docs.sparkSession)
     verdict = _verdict(models)
     return docs.where((verdict.score >= min_score) & (verdict.bits_per_byte < max_bits_per_byte))
 

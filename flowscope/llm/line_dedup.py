@@ -22,7 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.batches import Batches, in_steps, lengths_of, offsets_of, whole_groups
+from flowscope.llm.batches import (
+    Batches,
+    in_steps,
+    lengths_of,
+    offsets_of,
+    prefer_small_batches,
+    whole_groups,
+)
 from flowscope.llm.documents import identity, text_bytes, with_decisions
 from flowscope.llm.skew import broadcast_if_small, look_up
 from flowscope.llm.storage import store
@@ -104,6 +111,7 @@ def without_recurring_lines(
     empty one. ``max_leaf_tokens`` is the most that one task counts alone, and never changes the
     result.
     """
+    prefer_small_batches(docs.sparkSession)
     lines = _templated_lines(docs, tree, max_leaf_tokens)
     templates = lines.groupBy("template").agg(
         F.count_distinct("doc").alias("n_docs"),

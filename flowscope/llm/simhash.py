@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowscope.llm.batches import prefer_small_batches
 from flowscope.llm.components import label_components
 from flowscope.llm.documents import identity, text_bytes, with_decisions
 from flowscope.llm.skew import look_up, shuffle_partitions
@@ -111,6 +112,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
+    prefer_small_batches(docs.sparkSession)
     rows = store(docs.select(identity(), fingerprints(text_bytes()).alias("node")))
     nodes = rows.groupBy("node").agg(
         F.min("doc.doc_id").alias("first_id"), F.count("*").alias("n_rows")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowscope.llm.batches import bounded_slices, lengths_of, offsets_of
+from flowscope.llm.batches import bounded_slices, lengths_of, offsets_of, prefer_small_batches
 from flowscope.llm.documents import whole_text
 from flowscope.llm.skew import most_frequent
 from flowscope.llm.storage import store
@@ -89,6 +89,7 @@ def fit(
     Calibration scores each example as if it had not been counted. Without examples of both labels,
     all texts get the same score, which is below one half unless the examples are toxic.
     """
+    prefer_small_batches(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
     odds = _token_odds(examples, max_vocabulary, prior_strength, token_penalty)
     scan = _scan(odds, _tokens(), F.col("toxic"))
@@ -119,6 +120,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty text has no passages and the lowest score. Further columns are ignored, and an empty
     table gives an empty one.
     """
+    prefer_small_batches(docs.sparkSession)
     scans = docs.select("doc_id", _scan(model.odds, _tokens(), F.lit(None)).alias("scan"))
     found = scans.select("doc_id", _passages(F.col("scan"), model).alias("passages"))
     logit = model.intercept + model.slope * _evidence(F.col("passages"))

@@ -5,8 +5,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from flowscope.llm.batches import bounded_slices, whole_groups
+from flowscope.llm.batches import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    bounded_slices,
+    prefer_small_batches,
+    whole_groups,
+)
 from flowscope.llm.components import label_components, spanning_stars
 from flowscope.llm.skew import look_up, most_frequent
 from flowscope.session import overriding
@@ -60,3 +67,22 @@ def test_batches_are_recut_between_keys_and_by_length():
         slice(2, 3),
         slice(3, 5),
     ]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.repeat(len(texts), len(texts))
+
+    session = spark.newSession()
+    prefer_small_batches(session)
+    text = F.repeat(F.col("id").cast("string"), BATCH_BYTES // 2)
+    sizes = session.range(6, numPartitions=1).select(batch_rows(text))
+    assert sizes.collect() == 6 * [(2,)]
+
+
+def test_a_batch_size_that_the_session_names_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "123456")
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "123456"
