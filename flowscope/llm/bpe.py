@@ -11,7 +11,6 @@ than shuffling the corpus to meet them. Texts therefore never move between execu
 """
 
 import base64
-import functools
 import io
 import json
 import math
@@ -30,6 +29,7 @@ from flowscope.functions.columns import array_literal
 from flowscope.llm.batches import (
     Batches,
     bounded_slices,
+    in_steps,
     lengths_of,
     offsets_of,
     prefer_small_batches,
@@ -37,16 +37,16 @@ from flowscope.llm.batches import (
 from flowscope.llm.documents import whole_text
 from flowscope.llm.skew import most_frequent, shuffle_partitions
 from flowscope.llm.storage import store
+from flowscope.llm.word_splitting import split_words
 from flowscope.session import overriding
 
-# The pattern that cuts text into words for the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+Splitter = Callable[[pa.Array], pa.ListArray]
 
 MAX_SHARED_WORDS = 1_000_000
 
 _MAX_SHARED_WORD_BYTES = 32
 _LONG_WORD_BYTES = 32
-_WORDS_PER_STEP = 1_500_000
+_BYTES_PER_STEP = 5_000_000
 _FIRST_CODE_POINT = 0x10000
 _CODE_BYTES = 4
 _N_MAPS = 2**14
@@ -54,11 +54,14 @@ _SPARK_HASH_SEED = 42
 
 
 class Vocabulary:
-    """The byte strings of a BPE vocabulary in order of rank, which is also their token id."""
+    """The byte strings of a BPE vocabulary in order of rank, which is also their token id.
 
-    def __init__(self, pieces: Sequence[bytes], split_pattern: str = SPLIT_PATTERN):
+    ``split`` cuts an array of texts into the lists of words that are encoded one by one.
+    """
+
+    def __init__(self, pieces: Sequence[bytes], split: Splitter = split_words):
         self.pieces = list(pieces)
-        self.split_pattern = split_pattern
+        self.split = split
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
@@ -67,17 +70,13 @@ class Vocabulary:
         self._inner_pairs = _inner_pairs(self.pieces)
 
     @classmethod
-    def load(cls, path: str | Path, split_pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def load(cls, path: str | Path, split: Splitter = split_words) -> "Vocabulary":
         """Read a rank file, in which each line has a token in Base64 and its rank."""
         entries = map(bytes.split, Path(path).read_bytes().splitlines())
         by_rank = {int(rank): base64.b64decode(token) for token, rank in entries}
         if sorted(by_rank) != list(range(len(by_rank))):
             raise ValueError(f"The ranks in {path} must count from 0 without gaps")
-        return cls([by_rank[rank] for rank in range(len(by_rank))], split_pattern)
-
-    def words(self, text: Column) -> Column:
-        """The matches of the split pattern, each of which is encoded on its own."""
-        return F.regexp_extract_all(text, F.lit(_java_pattern(self.split_pattern)), 0)
+        return cls([by_rank[rank] for rank in range(len(by_rank))], split)
 
     def folding(self, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
         """The expression that ``use`` builds, given the fold from a word to its token ids.
@@ -155,23 +154,24 @@ def encode(
 
     Null and empty texts have no tokens. Every row keeps its place and its other columns, so
     repeated rows are encoded alike and an empty table stays empty. An earlier ``token_ids`` is
-    replaced. ``max_shared_words`` bounds a broadcast and never changes the result.
+    replaced, and bytes that are not UTF-8 are read as U+FFFD. ``max_shared_words`` bounds a
+    broadcast and never changes the result.
 
     Texts of any length take time in proportion to it. A long word is cut where no token can span,
     and each part takes its length times its number of different merges. Equal ranks merge from the
     left.
     """
     prefer_small_batches(docs.sparkSession)
-    words = vocabulary.words(whole_text())
-    shared = _fold_distinct(docs.select(F.explode_outer(words)), vocabulary, max_shared_words)
+    text, split = F.make_valid_utf8(whole_text()).alias("text"), vocabulary.split
+    shared = _fold_distinct(_word_counts(docs.select(text), split), vocabulary, max_shared_words)
     shared = docs.sparkSession.sparkContext.broadcast(shared)
 
     @F.arrow_udf("array<struct<ids: array<int>, then: string>>")
     def known_stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _known_words(shared.value)
         for texts in batches:
-            for part in bounded_slices(lengths_of(texts), _WORDS_PER_STEP):
-                yield _known_stretches(texts[part], *known)
+            for part in bounded_slices(lengths_of(texts), _BYTES_PER_STEP):
+                yield _known_stretches(split(texts[part]), *known)
 
     def all_ids(fold: Callable[[Column], Column]) -> Column:
         def completed(stretch: Column) -> Column:
@@ -180,7 +180,7 @@ def encode(
 
         return F.flatten(F.transform("token_ids", completed))
 
-    partly_known = docs.withColumn("token_ids", known_stretches(words))
+    partly_known = docs.withColumn("token_ids", known_stretches(text))
     return partly_known.withColumn("token_ids", vocabulary.folding(all_ids))
 
 
@@ -246,18 +246,29 @@ def _after(merge: Column, codes: Column) -> Column:
     return _state(F.coalesce(merged, text), merge.isNull())
 
 
-def _fold_distinct(words: DataFrame, vocabulary: Vocabulary, limit: int) -> list[bytes]:
-    """The most frequent words, of bounded number and length, with their ids, as Parquet files."""
-    short = words.toDF("word").where(F.octet_length("word").between(1, _MAX_SHARED_WORD_BYTES))
-    counts = store(short.groupBy("word").agg(F.count("*").alias("n")))
+def _word_counts(texts: DataFrame, split: Splitter) -> DataFrame:
+    """Store each distinct ``word`` that is short enough to be shared, with its count ``n``."""
+
+    def count_words(batches: Batches) -> Batches:
+        for step in in_steps(batches, "text", _BYTES_PER_STEP):
+            words, counts = pc.value_counts(split(step["text"]).flatten()).flatten()
+            is_short = lengths_of(words) <= _MAX_SHARED_WORD_BYTES
+            yield pa.record_batch({"word": words, "n": counts}).filter(is_short)
+
+    by_step = texts.mapInArrow(count_words, "word string, n long")
+    return store(by_step.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _fold_distinct(counts: DataFrame, vocabulary: Vocabulary, limit: int) -> list[bytes]:
+    """At most ``limit`` of the most frequent words with their ids, as Parquet files."""
     frequent = most_frequent(counts, limit).select("word")
     # With no shuffle left in it, the plan that holds the rank map is made only once.
-    frequent = store(frequent.repartition(shuffle_partitions(words.sparkSession)))
+    frequent = store(frequent.repartition(shuffle_partitions(counts.sparkSession)))
     folded = frequent.withColumn("ids", vocabulary.folding(lambda fold: fold(F.col("word"))))
     # Otherwise Spark spells out the rank map in its accounts of the plan, and keeps those texts.
     with (
-        overriding(words.sparkSession, "spark.sql.debug.maxToStringFields", 1),
-        overriding(words.sparkSession, "spark.sql.ui.explainMode", "simple"),
+        overriding(counts.sparkSession, "spark.sql.debug.maxToStringFields", 1),
+        overriding(counts.sparkSession, "spark.sql.ui.explainMode", "simple"),
     ):
         return [row.file for row in folded.mapInArrow(_compressed, "file binary").collect()]
 
@@ -303,16 +314,3 @@ def _places(words: pa.Array, known: pa.Array) -> pa.Array:
     places = pc.indices_nonzero(pc.is_in(known, value_set=distinct.dictionary))
     of_distinct = places.take(pc.index_in(distinct.dictionary, value_set=known.take(places)))
     return of_distinct.take(distinct.indices)
-
-
-@functools.cache
-def _java_pattern(pattern: str) -> str:
-    """Give a pattern Unicode's white space, and the letters and numbers newer than the JVM."""
-    code_points = np.r_[0:0xD800, 0xE000:0x40000]
-    characters = pa.array(map(chr, code_points.tolist()), pa.string())
-    for name, is_member in ((r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric)):
-        members = code_points[is_member(characters).to_numpy(zero_copy_only=False)]
-        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
-        ranges = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
-        pattern = pattern.replace(name, rf"[{name}[\p{{Cn}}&&[{ranges}]]]")
-    return f"(?U){pattern}"

@@ -8,6 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from flowscope.llm import bpe, queries
+from flowscope.llm.word_splitting import SPLIT_PATTERN
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.corpus import ODD_DOCUMENTS
 
@@ -26,7 +27,7 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library_encode(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    settings = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **settings).encode_ordinary
 
 
@@ -75,6 +76,13 @@ def test_odd_rows(odd_documents, vocabulary, library_encode):
     assert [row.token_ids for row in encoded.collect()] == expected
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement(table, vocabulary, library_encode):
+    # Corrupted on purpose for the test.
+    docs = table("data string", [["61ff2062"]]).selectExpr("string(unhex(data)) AS text")
+    found = bpe.encode(docs, vocabulary).select("token_ids").first()
+    assert found.token_ids == library_encode("a\ufffd b")
+
+
 def test_pieces_that_are_not_whole_characters_decode_to_their_bytes(table, vocabulary):
     ids = [vocabulary.pieces.index(piece) for piece in (b"\xff", b"\xe4", b"a")]
     rows = table("ids array<int>", [[ids], [None], [[]]])
