@@ -6,16 +6,20 @@ expression engine would make an object of every word, which costs more than enco
 """
 
 import functools
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowscope.llm.batches import bounded_slices, concatenated, lengths_of, offsets_of
+from flowscope.llm.batches import concatenated, lengths_of, offsets_of
 
 # The pattern that cuts text into words for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BYTES_PER_STEP = 2**18
+
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 # The code points with Unicode's White_Space property.
@@ -24,30 +28,51 @@ _WHITE_SPACE = [
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 ]
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_BYTES_PER_STEP = 2**18
 
+# Where white space follows a printable character, neither side has a say in the other's words.
+_SAFE_CUT = re.compile(rb"(?<=[!-~])\s")
 
-def split_words(texts: pa.Array) -> pa.ListArray:
-    """The matches of ``SPLIT_PATTERN`` in each text of valid UTF-8; none for null or empty ones."""
-    parts = [_split(texts[part]) for part in bounded_slices(lengths_of(texts), _BYTES_PER_STEP)]
-    return pa.chunked_array(parts, pa.list_(pa.string())).combine_chunks()
 
+def split_words(texts: pa.Array, bytes_per_step: int = BYTES_PER_STEP) -> pa.ListArray:
+    """The matches of ``SPLIT_PATTERN`` in each text of valid UTF-8; none for null or empty ones.
 
-def _split(texts: pa.Array) -> pa.ListArray:
-    data = concatenated(texts.fill_null(""))
-    characters = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
-    byte_offsets = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-    text_bounds = np.searchsorted(byte_offsets, offsets_of(lengths_of(texts)))
+    ``bytes_per_step`` sizes the working memory, also within a long text, and changes no result.
+    """
+    data, text_bounds = concatenated(texts.fill_null("")), offsets_of(lengths_of(texts))
+    starts = []
+    for start, stop in _steps(data, text_bounds, bytes_per_step):
+        inner = text_bounds[slice(*np.searchsorted(text_bounds, [start, stop]))]
+        own = _word_starts(data[start:stop], np.r_[start, inner, stop] - start)
+        starts.append((own + start).astype(np.int32))
 
-    word_bounds = _word_bounds(characters, text_bounds)
-    buffers = map(pa.py_buffer, (byte_offsets[word_bounds].astype(np.int32), data))
+    word_bounds = np.concatenate([*starts, [len(data)]], dtype=np.int32)
+    buffers = map(pa.py_buffer, (word_bounds, data))
     words = pa.StringArray.from_buffers(len(word_bounds) - 1, *buffers)
-    first_words = np.searchsorted(word_bounds, text_bounds).astype(np.int32)
-    return pa.ListArray.from_arrays(first_words, words)
+    first_words = np.searchsorted(word_bounds, text_bounds.astype(np.int32))
+    return pa.ListArray.from_arrays(first_words.astype(np.int32), words)
+
+
+def _steps(data: np.ndarray, text_bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Stretches of ``size`` bytes, each extended to the end of its text or to a safe cut."""
+    start = 0
+    while start < len(data):
+        earliest = min(start + size, len(data))
+        text_end = int(text_bounds[np.searchsorted(text_bounds, earliest)])
+        cut = _SAFE_CUT.search(data, earliest, text_end)
+        stop = cut.start() if cut else text_end
+        yield start, stop
+        start = stop
+
+
+def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The byte at which each word of adjoining texts starts."""
+    characters = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
+    first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+    return first_bytes[_first_characters(characters, np.searchsorted(first_bytes, text_bounds))]
 
 
-def _word_bounds(characters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where each word of adjoining texts starts, followed by where the last one ends."""
+def _first_characters(characters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The places among the code points of adjoining texts at which a word starts."""
     kinds = _kinds().take(characters)
     is_start = np.zeros(len(characters) + 1, bool)
     is_start[text_bounds] = True
@@ -65,7 +90,7 @@ def _word_bounds(characters: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         for place, character in enumerate(contraction):
             found = found[characters[found + place] == ord(character)]
         is_start[found + 1], is_start[found + len(contraction)] = False, True
-    return np.flatnonzero(is_start)
+    return np.flatnonzero(is_start[:-1])
 
 
 @functools.cache

@@ -9,20 +9,22 @@ from hypothesis import strategies as st
 from flowscope.llm.word_splitting import SPLIT_PATTERN, split_words
 
 
-def assert_split_like_the_pattern(texts):
+def assert_split_like_the_pattern(texts, **options):
     expected = [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
-    assert split_words(pa.array(texts, pa.string())).to_pylist() == expected
+    assert split_words(pa.array(texts, pa.string()), **options).to_pylist() == expected
 
 
 def test_every_short_text_over_the_characters_that_matter():
-    combinations = (itertools.product("'sl1. \n　", repeat=length) for length in range(6))
-    assert_split_like_the_pattern(list(map("".join, itertools.chain(*combinations))))
+    combinations = (itertools.product("'sl1. \n\u3000", repeat=length) for length in range(6))
+    texts = list(map("".join, itertools.chain(*combinations)))
+    assert_split_like_the_pattern(texts)
+    assert_split_like_the_pattern(["".join(texts)], bytes_per_step=50)
 
 
-@settings(deadline=None)
-@given(st.lists(st.none() | st.text("'''strevmld  \t\x1c\xa0é٣中😀", max_size=12)))
-def test_no_word_reaches_into_the_next_text(texts):
-    assert_split_like_the_pattern(texts)
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text("'strevmld \t\x1c\xa0é٣中😀")), st.integers(1, 50))
+def test_words_depend_on_neither_other_texts_nor_the_step(texts, bytes_per_step):
+    assert_split_like_the_pattern(texts, bytes_per_step=bytes_per_step)
 
 
 def test_every_contraction_whole_and_cut_between_texts():
