@@ -7,6 +7,7 @@ and line breaks survive the trip. The one loss is that CSV reads empty text back
 import json
 import sys
 import urllib.parse
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,15 +67,30 @@ def format_record(schema: StructType, text_format: str, *, json_nulls: bool = Fa
     return text
 
 
-def parse_record(text: Column, schema: StructType, text_format: str) -> Column:
+def parse_record(
+    text: Column, schema: StructType, text_format: str, only: Sequence[str] = ()
+) -> Column:
     """Read text as a struct, binding CSV fields by position and JSON keys by exact name.
 
     Never fails: a value that is missing or does not fit its type is null and the others stay.
     Text that is null, or is not one whole JSON object, gives a record without any value.
+
+    With ``only``, the struct has just those fields, in that order. JSON then skips all other keys,
+    and CSV stops at the last field that is wanted.
     """
     check_format(text_format)
-    parse = _parse_csv if text_format == "csv" else _parse_json
-    return parse(text, schema.toNullable())
+    schema = schema.toNullable()
+    wanted = StructType([schema[name] for name in only]) if only else schema
+    if text_format == "json":
+        return _parse_json(text, wanted)
+    if not only:
+        return _parse_csv(text, schema)
+
+    def narrowed(record: Column) -> Column:
+        return F.struct(*(record[name].alias(name) for name in only))
+
+    leading = schema[: max(map(schema.names.index, only)) + 1]
+    return F.transform(F.array(_parse_csv(text, leading)), narrowed)[0]
 
 
 def parse_time(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Conversion between typed records and the messages that carry them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +15,24 @@ def encode(records: DataFrame, text_format: str, *, json_nulls: bool = False) ->
     return records.select(text.alias("payload"))
 
 
-def decode(messages: DataFrame, schema: StructType, formats: str | Mapping[str, str]) -> DataFrame:
+def decode(
+    messages: DataFrame,
+    schema: StructType,
+    formats: str | Mapping[str, str],
+    only: Sequence[str] = (),
+) -> DataFrame:
     """Add the schema's fields, as read from each message's ``payload``. No message is dropped.
 
-    ``formats`` is one format for all messages, or the format of each ``topic``.
+    ``formats`` is one format for all messages, or the format of each ``topic``. Spark cannot
+    prune what a parser reads, so name the fields in ``only`` if not all are needed.
     """
     text = F.col("payload").cast("string")
     if isinstance(formats, str):
-        record = parse_record(text, schema, formats)
+        record = parse_record(text, schema, formats, only)
     else:
         record = F.coalesce(
             *(
-                F.when(F.col("topic") == topic, parse_record(text, schema, text_format))
+                F.when(F.col("topic") == topic, parse_record(text, schema, text_format, only))
                 for topic, text_format in formats.items()
             )
         )

@@ -80,7 +80,7 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far live traffic has moved from the dataset in each feature; it needs no labels."""
     tables = Tables(spark, data_dir)
-    dataset, live = measured(tables.flows()), measured(tables.feed().read())
+    dataset, live = measured(tables.flows()), measured(tables.feed().read(only=FEATURES))
     return profiling.feature_drift(dataset, live, FEATURES)
 
 

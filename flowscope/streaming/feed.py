@@ -36,13 +36,13 @@ class Feed:
         check_format(text_format)
         return cls(connect(spark, brokers), {topic: text_format}, load_schema(spark, schema))
 
-    def read(self) -> DataFrame:
-        """The messages so far, each with its decoded fields."""
-        return decode(self.broker.read(*self.formats), self.schema, self.formats)
+    def read(self, only: Sequence[str] = ()) -> DataFrame:
+        """The messages so far, each with all its decoded fields or ``only`` the named ones."""
+        return decode(self.broker.read(*self.formats), self.schema, self.formats, only)
 
-    def stream(self) -> DataFrame:
-        """All messages from the earliest on, each with its decoded fields."""
-        return decode(self.broker.stream(*self.formats), self.schema, self.formats)
+    def stream(self, only: Sequence[str] = ()) -> DataFrame:
+        """All messages from the earliest on, decoded as by ``read``."""
+        return decode(self.broker.stream(*self.formats), self.schema, self.formats, only)
 
     def scored_by(self, model: Classifier) -> DataFrame:
         """The stream of the messages that the model can score, with their scores."""

@@ -153,3 +153,21 @@ def test_filters_do_not_make_spark_parse_a_message_again(spark):
     messages = spark.range(1).selectExpr("string(id) AS payload")
     valid = filter_required(decode(messages, SCHEMA, "json"), SCHEMA).where("c > 0")
     assert physical_plan(valid).count("from_json") == 1
+
+
+@pytest.mark.parametrize("only", [["a"], ["b"], ["c", "a"]])
+def test_chosen_fields_read_as_they_do_in_the_whole_record(table, only):
+    rows = [(topic, text) for topic, texts in DAMAGED.items() for text in texts]
+    formats = {topic: topic for topic in DAMAGED}
+    found = decode(table("topic string, payload string", rows), SCHEMA, formats, only)
+    assert found.columns == ["topic", "payload", *only]
+    places = [SCHEMA.names.index(name) for name in only]
+    expected = [(topic, text, *(DAMAGED[topic][text][no] for no in places)) for topic, text in rows]
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("text_format", DAMAGED)
+def test_the_parser_is_not_asked_for_later_fields(spark, text_format):
+    messages = spark.range(1).selectExpr("string(id) AS payload")
+    assert "DoubleType" in physical_plan(decode(messages, SCHEMA, text_format))
+    assert "DoubleType" not in physical_plan(decode(messages, SCHEMA, text_format, ["b"]))
