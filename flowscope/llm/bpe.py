@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding, with distinct words folded by Spark's higher-order functions.
 
 A word is held as a byte array with a four-byte *code* for each of its tokens, at first one token
 per byte. ``aggregate`` folds merges over it: each step looks all neighbouring pairs up in a literal
@@ -6,16 +6,20 @@ rank map and joins those of the lowest rank. A code is the UTF-8 of one characte
 rank and ``replace`` can only match whole ones.
 
 Distinct words are folded once and shared with all tasks, as many as ``max_shared_words`` allows.
-The rarest ones beyond that are folded where they stand, by the same expression, which costs less
-than shuffling the corpus to meet them. Texts therefore never move between executors.
+The rarest ones beyond that get the same merges where they stand, which costs less than shuffling
+the corpus to meet them. Texts therefore never move between executors.
+
+Spark interprets a lambda once per element. The work that grows with the corpus, which is merging
+rare words and decoding, is therefore done on whole Arrow batches.
 """
 
 import base64
 import io
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +28,12 @@ import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from flowscope.functions.columns import array_literal
 from flowscope.llm.batches import (
     Batches,
     bounded_slices,
+    concatenated,
     in_steps,
     lengths_of,
     offsets_of,
@@ -37,20 +42,24 @@ from flowscope.llm.batches import (
 from flowscope.llm.documents import whole_text
 from flowscope.llm.skew import most_frequent, shuffle_partitions
 from flowscope.llm.storage import store
+from flowscope.llm.word_merging import MergeTable
 from flowscope.llm.word_splitting import split_words
 from flowscope.session import overriding
 
 Splitter = Callable[[pa.Array], pa.ListArray]
+Values = TypeVar("Values", Column, pa.Array)
 
 MAX_SHARED_WORDS = 1_000_000
 
 _MAX_SHARED_WORD_BYTES = 32
-_LONG_WORD_BYTES = 32
 _BYTES_PER_STEP = 5_000_000
+_IDS_PER_STEP = 2**18
 _FIRST_CODE_POINT = 0x10000
 _CODE_BYTES = 4
 _N_MAPS = 2**14
 _SPARK_HASH_SEED = 42
+_KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SHARED_COLUMNS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
 class Vocabulary:
@@ -62,12 +71,13 @@ class Vocabulary:
     def __init__(self, pieces: Sequence[bytes], split: Splitter = split_words):
         self.pieces = list(pieces)
         self.split = split
+        self._piece_array = pa.array(self.pieces, pa.binary())
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._byte_codes = "".join(_code(ranks[bytes([byte])]) for byte in range(256))
         self._merges = {_halves(piece, ranks): ranks[piece] for piece in ranks if len(piece) > 1}
-        self._inner_pairs = _inner_pairs(self.pieces)
+        self.merge_table = MergeTable(ranks, self._merges)
 
     @classmethod
     def load(cls, path: str | Path, split: Splitter = split_words) -> "Vocabulary":
@@ -86,39 +96,14 @@ class Vocabulary:
         """
         return _once(self._rank_map(), lambda ranks: use(lambda word: self._fold(word, ranks)))
 
-    def decode(self, ids: Column) -> Column:
+    def decode(self, ids: Values) -> Values:
         """The bytes that token ids stand for. Null gives null, and an unknown id is an error."""
-        return concatenate_pieces(ids, self.pieces)
+        return concatenate_pieces(ids, self._piece_array)
 
     def _fold(self, word: Column, rank_map: Column) -> Column:
         """The token ids of one word that is not empty."""
-        parts = _once(word.cast("binary"), self._independent_parts)
-        return F.flatten(F.transform(parts, lambda part: self._fold_part(part, rank_map)))
-
-    def _independent_parts(self, word: Column) -> Column:
-        """A long word cut between all bytes that no token has side by side.
-
-        No merge can cross such a cut, so the parts get the same tokens as the word in one piece.
-        """
-        masks, length = array_literal(self._inner_pairs, "bigint"), F.length(word)
-
-        def is_cut(place: Column) -> Column:
-            pair = F.conv(F.hex(F.substring(word, place, 2)), 16, 10).cast("int")
-            return _once(pair, lambda no: F.bit_get(masks[F.shiftright(no, 6)], no % 64) == 0)
-
-        def parts(stops: Column) -> Column:
-            def part(stop: Column, no: Column) -> Column:
-                start = F.zeroifnull(F.get(stops, no - 1))
-                return F.substring(word, start + 1, stop - start)
-
-            return F.transform(stops, part)
-
-        stops = F.concat(F.filter(F.sequence(F.lit(1), length - 1), is_cut), F.array(length))
-        return F.when(length > _LONG_WORD_BYTES, _once(stops, parts)).otherwise(F.array(word))
-
-    def _fold_part(self, part: Column, rank_map: Column) -> Column:
         # Latin-1 gives each byte the character of the same number.
-        characters = F.decode(part, "ISO-8859-1")
+        characters = F.decode(word.cast("binary"), "ISO-8859-1")
         codes = F.translate(characters, bytes(range(256)).decode("latin-1"), self._byte_codes)
 
         def step(state: Column, _: Column) -> Column:
@@ -130,7 +115,7 @@ class Vocabulary:
             codes = F.split(state.codes.cast("string"), "")
             return F.transform(codes, lambda code: F.ascii(code) - _FIRST_CODE_POINT)
 
-        enough_steps = F.array_repeat(F.lit(0), F.length(part))
+        enough_steps = F.array_repeat(F.lit(0), F.octet_length(word))
         return F.aggregate(enough_steps, _state(codes, F.lit(False)), step, ids)
 
     def _rank_map(self) -> Column:
@@ -148,7 +133,11 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, max_shared_words: int = MAX_SHARED_WORDS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    max_shared_words: int = MAX_SHARED_WORDS,
+    *,
+    from_ids: Mapping[str, Callable[[pa.Array], pa.Array]] | None = None,
 ) -> DataFrame:
     """Add ``token_ids``, the encoding of each row's whole ``text``, without special tokens.
 
@@ -157,6 +146,9 @@ def encode(
     replaced, and bytes that are not UTF-8 are read as U+FFFD. ``max_shared_words`` bounds a
     broadcast and never changes the result.
 
+    ``from_ids`` names further binary columns, each made from a batch of ids by a function such as
+    ``vocabulary.decode``. Making them afterwards takes a second Python worker for every task.
+
     Texts of any length take time in proportion to it. A long word is cut where no token can span,
     and each part takes its length times its number of different merges. Equal ranks merge from the
     left.
@@ -165,31 +157,47 @@ def encode(
     text, split = F.make_valid_utf8(whole_text()).alias("text"), vocabulary.split
     shared = _fold_distinct(_word_counts(docs.select(text), split), vocabulary, max_shared_words)
     shared = docs.sparkSession.sparkContext.broadcast(shared)
-
-    @F.arrow_udf("array<struct<ids: array<int>, then: string>>")
-    def known_stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _known_words(shared.value)
+    merge_table, from_ids = vocabulary.merge_table, from_ids or {}
+    added = StructType().add("token_ids", ArrayType(IntegerType()))
+    for name in from_ids:
+        added.add(name, BinaryType())
+
+    def with_derived(ids: pa.ListArray) -> Iterator[pa.Array]:
+        for part in bounded_slices(lengths_of(ids), _IDS_PER_STEP):
+            columns = [ids[part], *(derive(ids[part]) for derive in from_ids.values())]
+            yield pa.StructArray.from_arrays(columns, added.names)
+
+    @F.arrow_udf(added)
+    def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _KnownWords(shared.value)
         for texts in batches:
             for part in bounded_slices(lengths_of(texts), _BYTES_PER_STEP):
-                yield _known_stretches(split(texts[part]), *known)
+                yield from with_derived(_token_ids(split(texts[part]), known, merge_table))
 
-    def all_ids(fold: Callable[[Column], Column]) -> Column:
-        def completed(stretch: Column) -> Column:
-            with_rare_word = F.concat(stretch.ids, fold(stretch.then))
-            return F.when(stretch.then.isNull(), stretch.ids).otherwise(with_rare_word)
+    tokens = tokenized(text)
+    return docs.withColumns({name: tokens[name] for name in added.names})
 
-        return F.flatten(F.transform("token_ids", completed))
 
-    partly_known = docs.withColumn("token_ids", known_stretches(text))
-    return partly_known.withColumn("token_ids", vocabulary.folding(all_ids))
+def concatenate_pieces(ids: Values, pieces: Sequence[bytes] | pa.Array) -> Values:
+    """Replace each id by the piece at that position and join them into one binary value.
 
+    The lists of ids are a column, or an Arrow batch inside a task, and the result is likewise.
+    """
+    table = pa.array(pieces, pa.binary())
 
-def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """Replace each id by the piece at that position and join them into one binary value."""
-    table = array_literal([base64.b64encode(piece).decode() for piece in pieces], "binary")
-    # Only strings can be joined in linear time. The casts neither check nor change a byte.
-    table = table.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: table[token]), "").cast("binary")
+    def joined_pieces(lists: pa.Array) -> pa.Array:
+        return _joined(lists, table)
+
+    if isinstance(ids, pa.Array):
+        return joined_pieces(ids)
+    return F.arrow_udf(joined_pieces, "binary")(ids)
+
+
+def _joined(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    _, offsets, data = pieces.take(ids.flatten()).buffers()
+    bounds = np.frombuffer(offsets, np.int32)[offsets_of(lengths_of(ids))]
+    joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data])
+    return pc.if_else(ids.is_valid(), joined, None) if ids.null_count else joined
 
 
 def _halves(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
@@ -203,14 +211,6 @@ def _halves(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
     return ranks[piece[: cuts[1]]], ranks[piece[cuts[1] :]]
 
 
-def _inner_pairs(pieces: Sequence[bytes]) -> list[int]:
-    """For each of the 65,536 pairs of bytes, whether a token has it, as bits of 64-bit masks."""
-    is_inner = np.zeros(2**16, bool)
-    pairs = {left << 8 | right for piece in pieces for left, right in zip(piece, piece[1:])}
-    is_inner[list(pairs)] = True
-    return np.packbits(is_inner, bitorder="little").view("<i8").tolist()
-
-
 def _code(token: int) -> str:
     return chr(_FIRST_CODE_POINT + token)
 
@@ -280,37 +280,43 @@ def _compressed(batches: Batches) -> Batches:
         yield pa.record_batch({"file": [file.getvalue()]})
 
 
-def _known_words(files: Sequence[bytes]) -> list[pa.Array]:
-    """The words in the files, and their ids."""
-    tables = [pq.ParquetFile(pa.BufferReader(file)).read(use_threads=False) for file in files]
-    if not tables:
-        return [pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))]
-    return [column.combine_chunks() for column in pa.concat_tables(tables).columns]
-
-
-def _known_stretches(texts: pa.ListArray, known: pa.Array, known_ids: pa.ListArray) -> pa.Array:
-    """Cut each list of words after every unknown one: the ids up to it, and ``then`` the word."""
-    words = texts.flatten()
-    ids = known_ids.take(_places(words, known))
-    unknown = ids.is_null().to_numpy(zero_copy_only=False)
-    text_bounds = offsets_of(lengths_of(texts))
-    cuts = np.union1d(text_bounds, np.flatnonzero(unknown) + 1)
-    last_words = cuts[1:] - 1
-    stretches = {
-        "ids": pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values),
-        "then": words.take(pa.array(last_words, mask=~unknown[last_words])),
-    }
-    offsets = np.searchsorted(cuts, text_bounds).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.record_batch(stretches).to_struct_array())
-
-
-def _places(words: pa.Array, known: pa.Array) -> pa.Array:
-    """Each word's position among the known ones, or null.
-
-    Arrow builds its hash table anew for each call, so it is given the smaller side: a batch's
-    distinct words.
-    """
-    distinct = words.dictionary_encode()
-    places = pc.indices_nonzero(pc.is_in(known, value_set=distinct.dictionary))
-    of_distinct = places.take(pc.index_in(distinct.dictionary, value_set=known.take(places)))
-    return of_distinct.take(distinct.indices)
+class _KnownWords:
+    """The shared words with their ids, read from Parquet files and indexed once for a task."""
+
+    def __init__(self, files: Sequence[bytes]):
+        # With the empty word, which has no ids, every search has an entry to end at.
+        tables = [pa.table({"word": [""], "ids": [[]]}, _SHARED_COLUMNS)]
+        for file in map(pq.ParquetFile, map(pa.BufferReader, files)):
+            tables.append(file.read(use_threads=False).cast(_SHARED_COLUMNS))
+        self._words, self._ids = (column.combine_chunks() for column in pa.concat_tables(tables))
+        keys = _search_keys(self._words)
+        self._order = np.argsort(keys).astype(np.int32)
+        self._keys = keys[self._order]
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids; null unless its key leads to that very word."""
+        keys = _search_keys(words)
+        in_order, places = np.argsort(keys), np.empty(len(keys), np.int32)
+        places[in_order] = self._order.take(self._keys.searchsorted(keys[in_order]), mode="clip")
+        return self._ids.take(pc.if_else(pc.equal(self._words.take(places), words), places, None))
+
+
+def _search_keys(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of its first and last eight bytes."""
+    data, lengths = np.pad(concatenated(words), (0, 8)), lengths_of(words)
+    eights = np.ndarray(len(data) - 7, ">u8", data, strides=1)
+    starts, beyond = offsets_of(lengths)[:-1], 8 * np.maximum(8 - lengths, 0).astype(np.uint64)
+    head, tail = eights[starts] >> beyond, eights[starts + np.maximum(lengths - 8, 0)] >> beyond
+    return (head * _KEY_FACTOR + tail) * _KEY_FACTOR + lengths.astype(np.uint64)
+
+
+def _token_ids(texts: pa.ListArray, known: _KnownWords, merge_table: MergeTable) -> pa.ListArray:
+    """The ids of each list of words. A word that is not known is merged once for all of them."""
+    words = texts.flatten().dictionary_encode()
+    found = known.ids_of(words.dictionary)
+    rare = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+    merged = merge_table.encode(words.dictionary.take(rare))
+    places = np.arange(len(found))
+    places[rare] = len(found) + np.arange(len(rare))
+    ids = pa.concat_arrays([found, merged]).take(places).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(lengths_of(texts))), ids.values)

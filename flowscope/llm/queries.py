@@ -6,6 +6,7 @@ The folder holds ``documents``, their ``labels``, ``embeddings`` and ``pages``,
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,14 +82,17 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    ids = F.col("token_ids")
-    as_uint32 = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
+    as_uint32 = pa.array([token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))])
+    from_ids = {
+        "packed_ids": lambda ids: bpe.concatenate_pieces(ids, as_uint32),
+        "decoded": vocabulary.decode,
+    }
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, from_ids=from_ids)
     return encoded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.concatenate_pieces(ids, as_uint32), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -3,8 +3,10 @@ import random
 import string
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowscope.llm import bpe, queries
@@ -69,6 +71,39 @@ def test_long_words_get_the_same_tokens_part_by_part(documents, vocabulary, libr
     assert [row.token_ids for row in found] == [library_encode(text) for text in texts]
 
 
+def test_the_pass_over_the_texts_encodes_once_and_interprets_no_lambda(spark, documents, tmp_path):
+    documents(["one text", "and another"]).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = physical_plan(queries.token_round_trip(spark, str(tmp_path)))
+    steps = [plan.count(name) for name in ("lambdafunction", "ArrowEvalPython (", "tokenized(")]
+    assert steps == [0, 1, 1]
+
+
+@pytest.mark.parametrize("bytes_per_step", [1, 100, 100_000])
+def test_a_batch_of_words_merges_equal_ranks_from_the_left(
+    vocabulary, library_encode, bytes_per_step
+):
+    units = ("a", "ab", "aab", " ", ".", "0", "中", "😀")
+    words = [unit * n for n in (*range(20), 1001) for unit in units]
+    found = vocabulary.merge_table.encode(pa.array(["skipped", *words])[1:], bytes_per_step)
+    assert found.to_pylist() == [library_encode(word) for word in words]
+
+
+def test_words_that_differ_only_in_their_middle_keep_their_own_ids(
+    documents, vocabulary, library_encode
+):
+    texts = [f"internat{letter}onalised" for letter in "aeiou"]
+    found = bpe.encode(documents(texts), vocabulary).collect()
+    assert [row.token_ids for row in found] == [library_encode(text) for text in texts]
+
+
+def test_null_ids_are_left_out_and_unknown_ones_refused(table):
+    joined = bpe.concatenate_pieces(F.col("ids"), [b"a", b"bc"])
+    assert table("ids array<int>", [[[1, None, 0]]]).select(joined).first()[0] == b"bca"
+    for unknown in (2, -1):
+        with pytest.raises(PySparkException, match="out of bounds"):
+            table("ids array<int>", [[[unknown]]]).select(joined).collect()
+
+
 def test_odd_rows(odd_documents, vocabulary, library_encode):
     encoded = bpe.encode(odd_documents, vocabulary)
     assert encoded.columns == odd_documents.columns
