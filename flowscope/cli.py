@@ -138,7 +138,7 @@ def _model_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     add("-f", "--folds", type=int, help="folds of a search (default: 2)")
     add("-p", "--parallelism", type=int, help="fits at a time in a search (default: 1)")
     add("--classes", dest="n_classes", type=int, help="skip labels of this number or more")
-    add("--partitions", type=int, help="tasks of a fit, about one per million rows (default: 8)")
+    add("--partitions", type=int, help="tasks of a fit (default: one per 250,000 rows, at least 8)")
 
     add = command("export", export_trees, "Save a tree or forest as node tables").add_argument
     add("model", help="a saved MLlib pipeline")

@@ -1,5 +1,6 @@
 """Fitting setups with MLlib."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,9 +20,10 @@ from flowscope.sources.reports import report_table
 from flowscope.sources.scratch import cached
 
 # MLlib samples split candidates and bootstrap weights per partition, so their number is part of
-# what defines a model, like the seed. Allow about one partition per million rows.
+# what defines a model, like the seed. Unless it is given, it follows from the row count alone.
 PARTITIONS_SETTING = "spark.flowscope.fit.partitions"
 DEFAULT_PARTITIONS = 8
+ROWS_PER_PARTITION = 250_000
 
 _FOLD = "_fold"
 _TRAINING_PARAMS = ("featuresCol", "labelCol", "weightCol", "validationIndicatorCol", "foldCol")
@@ -109,15 +111,16 @@ def fit(
     """Fit a setup on its usable rows. Of a search, the winner is refitted on all of them.
 
     The rows are dealt by their content into ``partitions`` tasks, by default as many as
-    ``PARTITIONS_SETTING`` says. The same rows, seed and number give the same model on any cluster.
+    ``PARTITIONS_SETTING`` says. Without either there is one for every ``ROWS_PER_PARTITION`` rows,
+    and at least ``DEFAULT_PARTITIONS``. The same rows, seed and number give the same model on any
+    cluster.
     """
     rows = usable_rows(setup, rows, n_classes)
     if rows.isEmpty():
         raise NothingToLearn("No row has both a label and usable inputs")
 
-    default = rows.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS))
     preparation, examples, estimator = _prepare(setup, rows)
-    with cached(laid_out(examples, partitions or int(default))) as examples:
+    with cached(laid_out(examples, partitions or _partitions_for(examples))) as examples:
         if not (n_rows := examples.count()):
             raise NothingToLearn("The setup's stages leave no row with usable inputs")
         fitted = estimator.fit(examples)
@@ -130,6 +133,13 @@ def fit(
     return Fit(PipelineClassifier(rows.sparkSession, pipeline), n_rows, candidates)
 
 
+def _partitions_for(examples: DataFrame) -> int:
+    """The session's number of partitions for a fit, or enough to keep each task's share bounded."""
+    if chosen := examples.sparkSession.conf.get(PARTITIONS_SETTING, None):
+        return int(chosen)
+    return max(DEFAULT_PARTITIONS, math.ceil(examples.count() / ROWS_PER_PARTITION))
+
+
 def _prepare(setup: Setup, rows: DataFrame) -> tuple[list[Transformer], DataFrame, Estimator]:
     """Split a setup into stages that are applied once, their output, and what is left to fit.
 

@@ -218,6 +218,22 @@ def test_a_fit_does_not_depend_on_how_its_input_is_partitioned(spark):
     assert first == second
 
 
+@pytest.mark.parametrize(
+    ("rows_per_partition", "setting", "argument", "expected"),
+    [(28, None, None, 11), (1000, None, None, 8), (28, "3", None, 3), (28, "3", 2, 2)],
+)
+def test_a_fit_gets_more_tasks_with_more_rows_unless_their_number_is_given(
+    spark, rows, monkeypatch, request, rows_per_partition, setting, argument, expected
+):
+    monkeypatch.setattr(training, "ROWS_PER_PARTITION", rows_per_partition)
+    if setting:
+        spark.conf.set(training.PARTITIONS_SETTING, setting)
+        request.addfinalizer(lambda: spark.conf.unset(training.PARTITIONS_SETTING))
+    with mock.patch.object(training, "laid_out", side_effect=training.laid_out) as layout:
+        assert fit(tree_setup(), rows, partitions=argument).n_rows == N_CLEAN
+    assert layout.call_args.args[1] == expected
+
+
 def test_fitting_on_no_usable_row_says_so(rows):
     with pytest.raises(NothingToLearn):
         fit(tree_setup(), rows.where("id < 0"))
