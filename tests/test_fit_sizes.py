@@ -12,6 +12,7 @@ ROWS_PER_TASK = 40
 QUERIES = [
     queries.train_boosted_trees,
     queries.train_cross_validated,
+    queries.feature_importances,
 ]
 
 
