@@ -13,6 +13,7 @@ QUERIES = [
     queries.train_boosted_trees,
     queries.train_cross_validated,
     queries.feature_importances,
+    queries.model_summary,
 ]
 
 
