@@ -14,6 +14,7 @@ QUERIES = [
     queries.train_cross_validated,
     queries.feature_importances,
     queries.model_summary,
+    queries.score_saved_model,
 ]
 
 
