@@ -15,6 +15,7 @@ QUERIES = [
     queries.feature_importances,
     queries.model_summary,
     queries.score_saved_model,
+    queries.train_model,
 ]
 
 
