@@ -16,6 +16,7 @@ QUERIES = [
     queries.model_summary,
     queries.score_saved_model,
     queries.train_model,
+    queries.train_then_score_stream,
 ]
 
 
