@@ -17,6 +17,7 @@ QUERIES = [
     queries.score_saved_model,
     queries.train_model,
     queries.train_then_score_stream,
+    queries.train_logistic,
 ]
 
 
