@@ -69,13 +69,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = load_vocabulary()
     ids = F.col("token_ids")
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, vocabulary, from_ids={"decoded": vocabulary.decode}).select(
         "doc_id",
         "lang",
         "source",
         F.size(ids).cast("long").alias("n_tokens"),
         ids,
-        (vocabulary.decode(ids) == text_bytes()).alias("decodes_to_text"),
+        (F.col("decoded") == text_bytes()).alias("decodes_to_text"),
     )
 
 

@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from flowscope.llm.storage import store
+from tests.comparing import physical_plan
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_DOCUMENTS, prose, with_clashing_columns
 
 
@@ -29,6 +30,14 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, table):
     assert encoded == mixed and all(row.decodes_to_text for row in outputs[-1])
 
 
+def test_tokenising_has_a_small_plan_with_one_python_step(spark, documents):
+    tokens = corpus_pipeline.tokenize(spark, store(documents(["one text", None])), "unused")
+    plan = physical_plan(tokens)
+    n_characters, n_python_steps = len(plan), plan.count("ArrowEvalPython (")
+    assert n_characters < 10_000 and n_python_steps == 1
+    assert [row.decodes_to_text for row in tokens.collect()] == [True, True]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, no_documents, tmp_path):
     no_documents.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
